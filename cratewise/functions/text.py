@@ -34,24 +34,27 @@ def clean_text(col: Column | str) -> Column:
     return F.when(s != "", s)
 
 
-def parse_date(col: Column | str) -> Column:
-    """Date from ``yyyy-mm-dd`` or ``m/d/yyyy`` text; anything else is null."""
-    s = clean_text(col)
+def parse_date(col: Column | str, cleaned: bool = False) -> Column:
+    """Date from ``yyyy-mm-dd`` or ``m/d/yyyy`` text; anything else is null.
+
+    ``cleaned`` says the input is already stripped text, which keeps the plan small.
+    """
+    s = _c(col) if cleaned else clean_text(col)
     return F.coalesce(
         F.when(s.rlike(_ISO_DATE), F.try_to_date(s, "yyyy-M-d")),
         F.when(s.rlike(_US_DATE), F.try_to_date(s, "M/d/yyyy")),
     )
 
 
-def parse_number(col: Column | str) -> Column:
+def parse_number(col: Column | str, cleaned: bool = False) -> Column:
     """Double from decimal text such as ``480`` or ``480.0``; junk such as ``n/a`` is null."""
-    s = clean_text(col)
+    s = _c(col) if cleaned else clean_text(col)
     return F.when(s.rlike(_DECIMAL), s.try_cast("double"))
 
 
-def parse_timestamp_ntz(col: Column | str) -> Column:
+def parse_timestamp_ntz(col: Column | str, cleaned: bool = False) -> Column:
     """Zone-less timestamp from ``yyyy-mm-dd hh:mm:ss`` text, else null."""
-    s = clean_text(col)
+    s = _c(col) if cleaned else clean_text(col)
     return F.when(
         s.rlike(_DATETIME),
         F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"),

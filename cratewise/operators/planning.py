@@ -215,14 +215,19 @@ def alert_revenue(allocation: DataFrame) -> DataFrame:
                     rn(F.col("_s")).cast("bigint").alias("TotalRevenueSaved")))
 
 
-def pending_inbound_daily(star: StarSchema) -> DataFrame:
-    """Unreceived inbound per planning site, commodity and delivery day, with its vendors."""
+def pending_inbound_lines(star: StarSchema) -> DataFrame:
+    """Inbound lines at planning sites with a positive unreceived quantity (``_pending``)."""
     pending = F.col("ExpectedQty") - F.coalesce(F.col("ReceivedQty"), F.lit(0.0))
     ib = star.fact_inbound.withColumn("_pending", pending).filter(F.col("_pending") > 0)
     return (ib.join(mpl_sites(star), "LocationKey")
             .join(star.dim_product.select("SKUKey", "Commodity"), "SKUKey")
             .filter(F.col("Commodity").isNotNull())
-            .join(star.dim_vendor.select("VendorKey", "VendorName"), "VendorKey", "left")
+            .join(star.dim_vendor.select("VendorKey", "VendorName"), "VendorKey", "left"))
+
+
+def pending_inbound_daily(star: StarSchema) -> DataFrame:
+    """Unreceived inbound per planning site, commodity and delivery day, with its vendors."""
+    return (pending_inbound_lines(star)
             .groupBy("LocationCode", "Commodity", "DeliveryDateKey")
             .agg(exact_sum("_pending").alias("Inbound"),
                  sorted_distinct_join("VendorName").alias("InboundVendors"))

@@ -139,18 +139,27 @@ def _block_label_cells(cells: DataFrame, blocks: DataFrame) -> DataFrame:
                        ["report_file", "StartRow"], "left")
 
 
-def planning_sku_map(cells: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
-    """Raw item code → finished code and description; the first block by file, row wins."""
-    blocks = planning_blocks(cells) if blocks is None else blocks
+def block_labels(cells: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Raw code, finished code (default the raw code) and description of every block."""
     labelled = _block_label_cells(cells, blocks)
     described = F.regexp_extract("_label", _LABEL_DESCRIPTION, 1)
-    per_block = labelled.select(
+    return labelled.select(
         "report_file", "StartRow",
         F.col("RawCode").alias("RawSKUCode"),
         F.coalesce(clean_text("_fin"), F.col("RawCode")).alias("FinSKUCode"),
         F.when(F.col("_label").rlike(_LABEL_DESCRIPTION), described)
         .otherwise(F.col("_label")).alias("ProductDescription"),
     )
+
+
+def planning_sku_map(cells: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
+    """Raw item code → finished code and description; the first block by file, row wins."""
+    blocks = planning_blocks(cells) if blocks is None else blocks
+    return first_block_per_item(block_labels(cells, blocks))
+
+
+def first_block_per_item(per_block: DataFrame) -> DataFrame:
+    """One row per raw code: the block that comes first by report file, then start row."""
     order = F.struct("report_file", "StartRow")
     first = F.min_by(F.struct("FinSKUCode", "ProductDescription"), order)
     return (per_block.groupBy("RawSKUCode").agg(first.alias("_first"))

@@ -50,57 +50,95 @@ def _split(typed: DataFrame, item: str, date: str, date_raw: str) -> tuple[DataF
     return good, bad
 
 
+def _stripped(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """Copies collapsed, every text cell stripped once (blank → null)."""
+    return raw.dropDuplicates(["report_file", "report_row"]).select(
+        "report_file", F.col("report_row").cast("int").alias("report_row"),
+        *[clean_text(c).alias(c) for c in columns])
+
+
+INBOUND_LINE_KEY = ["PONumber", "SKUCode", "LocationCode", "DeliveryDate"]
+SALES_LINE_KEY = ["SalesOrderNumber", "SKUCode", "LocationCode", "ShipmentDate"]
+
+
 def clean_inbound_report(raw: DataFrame) -> Staged:
     """Stage inbound PO report rows: one version of each PO line, bad rows quarantined."""
-    typed = raw.dropDuplicates(["report_file", "report_row"]).select(
-        "report_file",
-        F.col("report_row").cast("int").alias("report_row"),
-        parse_date("delivery_date").alias("DeliveryDate"),
-        clean_text("delivery_date").alias("_date_text"),
-        clean_text("location").alias("LocationCode"),
-        clean_text("po_number").alias("PONumber"),
-        clean_text("vendor_code").alias("VendorCode"),
-        clean_text("vendor").alias("VendorName"),
-        clean_text("item_no").alias("SKUCode"),
-        clean_text("description").alias("ProductDescription"),
-        clean_text("commodity").alias("Commodity"),
-        clean_text("color").alias("Color"),
-        parse_number("expected_qty").alias("ExpectedQty"),
-        parse_number("received_quantity").alias("ReceivedQty"),
-        clean_text("status").alias("ReceiptStatus"),
-        parse_timestamp_ntz("time_received").alias("TimeReceived"),
+    staged = stage_inbound_rows(raw)
+    return Staged(latest_inbound(staged.clean), staged.quarantine)
+
+
+def latest_inbound(rows: DataFrame) -> DataFrame:
+    """Typed inbound rows reduced to the newest report of each PO line."""
+    return _latest_version(rows, INBOUND_LINE_KEY)
+
+
+def latest_sales(rows: DataFrame) -> DataFrame:
+    """Typed sales rows reduced to the newest report of each order line."""
+    return _latest_version(rows, SALES_LINE_KEY)
+
+
+def stage_inbound_rows(raw: DataFrame) -> Staged:
+    """Typed inbound rows and their quarantine, before any cross-file versioning.
+
+    Works on a stream as well as on a table (the copy removal is a stateful de-duplication
+    on a stream).
+    """
+    text = _stripped(raw, ["delivery_date", "location", "po_number", "vendor_code", "vendor", "item_no",
+                           "description", "commodity", "color", "expected_qty", "status",
+                           "received_quantity", "time_received"])
+    typed = text.select(
+        "report_file", "report_row",
+        parse_date("delivery_date", cleaned=True).alias("DeliveryDate"),
+        F.col("delivery_date").alias("_date_text"),
+        F.col("location").alias("LocationCode"),
+        F.col("po_number").alias("PONumber"),
+        F.col("vendor_code").alias("VendorCode"),
+        F.col("vendor").alias("VendorName"),
+        F.col("item_no").alias("SKUCode"),
+        F.col("description").alias("ProductDescription"),
+        F.col("commodity").alias("Commodity"),
+        F.col("color").alias("Color"),
+        parse_number("expected_qty", cleaned=True).alias("ExpectedQty"),
+        parse_number("received_quantity", cleaned=True).alias("ReceivedQty"),
+        F.col("status").alias("ReceiptStatus"),
+        parse_timestamp_ntz("time_received", cleaned=True).alias("TimeReceived"),
     )
     good, bad = _split(typed, "SKUCode", "DeliveryDate", "_date_text")
-    clean = _latest_version(good.drop("_date_text"),
-                            ["PONumber", "SKUCode", "LocationCode", "DeliveryDate"])
-    return Staged(clean, bad)
+    return Staged(good.drop("_date_text"), bad)
 
 
 def clean_sales_report(raw: DataFrame) -> Staged:
     """Stage sales report rows with the allocated flag; latest version of each order line."""
-    nfa = clean_text("not_fully_allocated")
-    typed = raw.dropDuplicates(["report_file", "report_row"]).select(
-        "report_file",
-        F.col("report_row").cast("int").alias("report_row"),
-        clean_text("shipping_location").alias("LocationCode"),
-        clean_text("vendor_name").alias("VendorName"),
-        parse_date("shipment_date").alias("ShipmentDate"),
-        clean_text("shipment_date").alias("_date_text"),
-        parse_date("ready_date").alias("ReadyDate"),
-        clean_text("customer_sales_type").alias("SalesType"),
-        clean_text("source_id").alias("SalesOrderNumber"),
-        clean_text("destination_name").alias("CustomerName"),
-        clean_text("dest_ship_to_code").alias("ShipToCode"),
-        clean_text("item_no").alias("SKUCode"),
-        clean_text("description").alias("ProductDescription"),
-        clean_text("description_2").alias("Commodity"),
-        parse_number("original_quantity").alias("OriginalQty"),
-        parse_number("finished_quantity").alias("FinishedQty"),
-        parse_number("outstanding_quantity").alias("OutstandingQty"),
-        parse_number("unit_price").alias("UnitPrice"),
-        F.coalesce(F.upper(nfa) == F.lit("NO"), F.lit(False)).alias("AllocatedFlag"),
+    staged = stage_sales_rows(raw)
+    return Staged(latest_sales(staged.clean), staged.quarantine)
+
+
+def stage_sales_rows(raw: DataFrame) -> Staged:
+    """Typed sales rows and their quarantine, before any cross-file versioning."""
+    text = _stripped(raw, ["shipping_location", "vendor_name", "shipment_date", "ready_date",
+                           "customer_sales_type", "source_id", "destination_name", "dest_ship_to_code",
+                           "item_no", "description", "description_2", "original_quantity",
+                           "finished_quantity", "outstanding_quantity", "unit_price",
+                           "not_fully_allocated"])
+    typed = text.select(
+        "report_file", "report_row",
+        F.col("shipping_location").alias("LocationCode"),
+        F.col("vendor_name").alias("VendorName"),
+        parse_date("shipment_date", cleaned=True).alias("ShipmentDate"),
+        F.col("shipment_date").alias("_date_text"),
+        parse_date("ready_date", cleaned=True).alias("ReadyDate"),
+        F.col("customer_sales_type").alias("SalesType"),
+        F.col("source_id").alias("SalesOrderNumber"),
+        F.col("destination_name").alias("CustomerName"),
+        F.col("dest_ship_to_code").alias("ShipToCode"),
+        F.col("item_no").alias("SKUCode"),
+        F.col("description").alias("ProductDescription"),
+        F.col("description_2").alias("Commodity"),
+        parse_number("original_quantity", cleaned=True).alias("OriginalQty"),
+        parse_number("finished_quantity", cleaned=True).alias("FinishedQty"),
+        parse_number("outstanding_quantity", cleaned=True).alias("OutstandingQty"),
+        parse_number("unit_price", cleaned=True).alias("UnitPrice"),
+        F.coalesce(F.upper("not_fully_allocated") == F.lit("NO"), F.lit(False)).alias("AllocatedFlag"),
     )
     good, bad = _split(typed, "SKUCode", "ShipmentDate", "_date_text")
-    clean = _latest_version(good.drop("_date_text"),
-                            ["SalesOrderNumber", "SKUCode", "LocationCode", "ShipmentDate"])
-    return Staged(clean, bad)
+    return Staged(good.drop("_date_text"), bad)

@@ -94,6 +94,7 @@ FACT_PARTITIONS = {
 
 _lock = threading.Lock()
 _published: dict[tuple[str, str], st.StarSchema] = {}
+_staged: dict[tuple[str, str], Reports] = {}
 
 
 def _star_folder(spark: SparkSession, root: str) -> str:
@@ -119,6 +120,31 @@ def read_star(spark: SparkSession, folder: str) -> st.StarSchema:
     return st.StarSchema(**tables)
 
 
+def publish_staged(rep: Reports, folder: str) -> Reports:
+    """Write the staged tables under ``folder`` and return them read back.
+
+    Every dimension and fact reads the staged tables; writing them once cuts the lineage so
+    the report parsing is not repeated for each of the nine star tables.
+    """
+    spark = rep.blocks.sparkSession
+    parts = {
+        "inbound": rep.inbound.clean, "sales": rep.sales.clean, "header": rep.header.rows,
+        "sku_map": rep.sku_map, "positions": rep.positions.rows, "transfers": rep.transfers,
+    }
+    back = {}
+    for name, df in parts.items():
+        path = os.path.join(folder, name)
+        df.write.mode("overwrite").parquet(path)
+        back[name] = spark.read.parquet(path)
+    return Reports(
+        inbound=Staged(back["inbound"], rep.inbound.quarantine),
+        sales=Staged(back["sales"], rep.sales.quarantine),
+        header=pr.Parsed(back["header"], rep.header.rejected),
+        blocks=rep.blocks, sku_map=back["sku_map"],
+        positions=pr.Parsed(back["positions"], rep.positions.rejected),
+        transfers=back["transfers"], merged_positions=pr.newest_report_rows(back["positions"]))
+
+
 def star_for(spark: SparkSession, root: str) -> st.StarSchema:
     """The star schema of the report tables under ``root``, built once per application."""
     key = (spark.sparkContext.applicationId, os.path.abspath(root))
@@ -126,12 +152,25 @@ def star_for(spark: SparkSession, root: str) -> st.StarSchema:
         star = _published.get(key)
         if star is None:
             folder = _star_folder(spark, root)
-            write_star(build_star(reports_from(spark, root)), folder)
+            staged = publish_staged(reports_from(spark, root), os.path.join(folder, "staged"))
+            write_star(build_star(staged), folder)
             star = read_star(spark, folder)
             _published[key] = star
+            _staged[key] = staged
     return _reordered(star)
 
 
+def staged_for(spark: SparkSession, root: str) -> Reports:
+    """The staged report tables behind ``star_for(spark, root)``."""
+    star_for(spark, root)
+    return _staged[(spark.sparkContext.applicationId, os.path.abspath(root))]
+
+
+def sku_aliases_for(spark: SparkSession, root: str) -> DataFrame:
+    """Finished → raw item code table of the published star schema."""
+    return st.raw_sku_aliases(staged_for(spark, root).sku_map, star_for(spark, root).dim_product)
+
+
 def _reordered(star: st.StarSchema) -> st.StarSchema:
     """Put partition columns back in their declared place after a partitioned read."""
     order = {

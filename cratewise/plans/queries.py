@@ -8,64 +8,73 @@ and application (see ``pipeline.star_for``); everything else is lazy.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratewise.operators import analysis as an
+from cratewise.operators import exports as ex
 from cratewise.operators import dashboard as db
+from cratewise.operators import packing as pk
 from cratewise.operators import planning as pl
 from cratewise.operators import planning_report as pr
+from cratewise.operators import review as rv
 from cratewise.operators import scenarios as sc
 from cratewise.operators import star as st
-from cratewise.operators.staging import clean_inbound_report, clean_sales_report
-from cratewise.plans.pipeline import build_star, reports_from, star_for
-from cratewise.sources.tables import read_raw
+from cratewise.operators import staging as sg
+from cratewise.operators.keys import checkpoint_dir
+from cratewise.plans import jobs, storage
+from cratewise.plans.pipeline import build_star, reports_from, sku_aliases_for, star_for
+from cratewise.sources.json_records import write_json_records
+from cratewise.sources.tables import read_raw, table_path
+from cratewise.streaming import overrides as ovs
+from cratewise.streaming import reports as rps
+from cratewise.streaming.runner import stream_table
 
 # ---------------------------------------------------------------- staging and parsing
 
 
-def clean_inbound(spark: SparkSession, root: str) -> DataFrame:
+def clean_inbound_report(spark: SparkSession, root: str) -> DataFrame:
     """Staged inbound PO lines (newest version of each line)."""
-    return clean_inbound_report(read_raw(spark, root, "inbound_lines")).clean
+    return sg.clean_inbound_report(read_raw(spark, root, "inbound_lines")).clean
 
 
-def clean_sales(spark: SparkSession, root: str) -> DataFrame:
+def clean_sales_report(spark: SparkSession, root: str) -> DataFrame:
     """Staged sales order lines (newest version of each line) with the allocated flag."""
-    return clean_sales_report(read_raw(spark, root, "sales_lines")).clean
+    return sg.clean_sales_report(read_raw(spark, root, "sales_lines")).clean
 
 
 def _cells(spark: SparkSession, root: str) -> DataFrame:
     return read_raw(spark, root, "planning_cells")
 
 
-def report_header(spark: SparkSession, root: str) -> DataFrame:
+def planning_report_header(spark: SparkSession, root: str) -> DataFrame:
     """Site and date columns of each planning report."""
     return pr.planning_report_header(_cells(spark, root)).rows
 
 
-def report_blocks(spark: SparkSession, root: str) -> DataFrame:
+def planning_blocks(spark: SparkSession, root: str) -> DataFrame:
     """Item blocks of each planning report."""
     return pr.planning_blocks(_cells(spark, root))
 
 
-def report_sku_map(spark: SparkSession, root: str) -> DataFrame:
+def planning_sku_map(spark: SparkSession, root: str) -> DataFrame:
     """Raw → finished item codes and descriptions from the planning reports."""
     return pr.planning_sku_map(_cells(spark, root))
 
 
-def report_positions(spark: SparkSession, root: str) -> DataFrame:
+def planning_positions(spark: SparkSession, root: str) -> DataFrame:
     """Position rows per planning block and date."""
     return pr.planning_positions(_cells(spark, root)).rows
 
 
-def report_transfers(spark: SparkSession, root: str) -> DataFrame:
+def planning_transfers(spark: SparkSession, root: str) -> DataFrame:
     """Transfer rows per planning block, date and destination."""
     return pr.planning_transfers(_cells(spark, root))
 
 
-def merged_positions(spark: SparkSession, root: str) -> DataFrame:
-    """Planning positions with the newest report winning per site, item and date."""
-    return pr.merge_planning_snapshots(pr.planning_positions(_cells(spark, root)).rows)
 
 
 # ---------------------------------------------------------------- star schema
@@ -75,43 +84,43 @@ def _star(spark: SparkSession, root: str) -> st.StarSchema:
     return star_for(spark, root)
 
 
-def star_product(spark: SparkSession, root: str) -> DataFrame:
+def star_dim_product(spark: SparkSession, root: str) -> DataFrame:
     return _star(spark, root).dim_product
 
 
-def star_location(spark: SparkSession, root: str) -> DataFrame:
+def star_dim_location(spark: SparkSession, root: str) -> DataFrame:
     return _star(spark, root).dim_location
 
 
-def star_vendor(spark: SparkSession, root: str) -> DataFrame:
+def star_dim_vendor(spark: SparkSession, root: str) -> DataFrame:
     return _star(spark, root).dim_vendor
 
 
-def star_customer(spark: SparkSession, root: str) -> DataFrame:
+def star_dim_customer(spark: SparkSession, root: str) -> DataFrame:
     return _star(spark, root).dim_customer
 
 
-def star_date(spark: SparkSession, root: str) -> DataFrame:
+def star_dim_date(spark: SparkSession, root: str) -> DataFrame:
     return _star(spark, root).dim_date
 
 
-def star_inbound(spark: SparkSession, root: str) -> DataFrame:
+def star_fact_inbound(spark: SparkSession, root: str) -> DataFrame:
     return _star(spark, root).fact_inbound
 
 
-def star_demand(spark: SparkSession, root: str) -> DataFrame:
+def star_fact_demand(spark: SparkSession, root: str) -> DataFrame:
     return _star(spark, root).fact_demand
 
 
-def star_inventory(spark: SparkSession, root: str) -> DataFrame:
+def star_fact_inventory(spark: SparkSession, root: str) -> DataFrame:
     return _star(spark, root).fact_inventory
 
 
-def star_transfers(spark: SparkSession, root: str) -> DataFrame:
+def star_fact_transfers(spark: SparkSession, root: str) -> DataFrame:
     return _star(spark, root).fact_transfers
 
 
-def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
+def orphan_key_report(spark: SparkSession, root: str) -> DataFrame:
     """Orphan foreign-key counts of the star schema (a warning report)."""
     return st.orphan_key_report(_star(spark, root))
 
@@ -309,3 +318,193 @@ def revenue_impact(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_impact(spark: SparkSession, root: str) -> DataFrame:
     return sc.customer_impact(_scenario_allocation(spark, root))
+
+
+# ---------------------------------------------------------------- review screens
+
+
+def alert_drilldown(spark: SparkSession, root: str) -> DataFrame:
+    star = _star(spark, root)
+    alerts = pl.network_alerts(star)
+    return rv.alert_drilldown(pl.alert_customers(star, alerts), alerts)
+
+
+def alert_overview(spark: SparkSession, root: str) -> DataFrame:
+    star = _star(spark, root)
+    alerts = pl.network_alerts(star)
+    return rv.alert_overview(alerts, pl.alert_customers(star, alerts), pl.missing_pos(star))
+
+
+def inventory_outlook(spark: SparkSession, root: str) -> DataFrame:
+    star = _star(spark, root)
+    alerts = pl.network_alerts(star)
+    return rv.inventory_outlook(alerts, pl.alert_customers(star, alerts), pl.pending_inbound_lines(star),
+                                pl.safety_stock(star))
+
+
+def _overrides(spark: SparkSession, root: str) -> DataFrame:
+    return read_raw(spark, root, "allocation_overrides")
+
+
+def apply_overrides(spark: SparkSession, root: str) -> DataFrame:
+    return rv.apply_overrides(allocation(spark, root), _overrides(spark, root))
+
+
+def allocation_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return rv.allocation_rollup(apply_overrides(spark, root))
+
+
+def ship_urgency(spark: SparkSession, root: str) -> DataFrame:
+    return rv.ship_urgency(pl.alert_customers(_star(spark, root)))
+
+
+def search_exceptions(spark: SparkSession, root: str, text: str = "MPL1") -> DataFrame:
+    """Exceptions matching a search text (default: a site prefix)."""
+    found = rv.search_exceptions(db.inbound_exceptions(_star(spark, root)), text)
+    return found.select("PONumber", "VendorName", "LocationCode", "DeliveryDateKey")
+
+
+def risk_summary(spark: SparkSession, root: str) -> DataFrame:
+    return rv.risk_summary(db.risk_trace(_star(spark, root)))
+
+
+def risk_summary_approx(spark: SparkSession, root: str) -> DataFrame:
+    return rv.risk_summary(db.risk_trace(_star(spark, root)), approximate=True)
+
+
+# ---------------------------------------------------------------- packing
+
+
+def _production(spark: SparkSession, root: str) -> DataFrame:
+    return pk.production_remaining(read_raw(spark, root, "production_orders"), sku_aliases_for(spark, root))
+
+
+def net_available_position(spark: SparkSession, root: str) -> DataFrame:
+    return pk.net_available_position(_star(spark, root), _production(spark, root)).select(
+        "SKUCode", "LocationCode", "Date", "InventoryOnHand", "Inbound", "Packed", "TransfersIn",
+        "TransfersOut", "Demand", "NetAvailable")
+
+
+def raw_material_position(spark: SparkSession, root: str) -> DataFrame:
+    return pk.raw_material_position(_star(spark, root), _production(spark, root))
+
+
+def sku_shortage_alerts(spark: SparkSession, root: str) -> DataFrame:
+    star = _star(spark, root)
+    positions = pk.net_available_position(star, _production(spark, root))
+    return pk.sku_shortage_alerts(positions, star.dim_product, pl.safety_stock(star))
+
+
+def _pack_runs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    star = _star(spark, root)
+    production = _production(spark, root)
+    positions = pk.net_available_position(star, production)
+    shortages = pk.sku_shortage_alerts(positions, star.dim_product, pl.safety_stock(star))
+    runs = pk.pack_schedule(shortages, star.dim_product, pk.raw_material_position(star, production))
+    return runs, positions
+
+
+def pack_schedule(spark: SparkSession, root: str) -> DataFrame:
+    return _pack_runs(spark, root)[0]
+
+
+def pack_projection(spark: SparkSession, root: str) -> DataFrame:
+    runs, positions = _pack_runs(spark, root)
+    return pk.pack_projection(runs, positions)
+
+
+def pack_queue(spark: SparkSession, root: str) -> DataFrame:
+    return pk.pack_queue(_pack_runs(spark, root)[0])
+
+
+def pack_day_status(spark: SparkSession, root: str) -> DataFrame:
+    runs, positions = _pack_runs(spark, root)
+    return pk.pack_day_status(runs, pk.pack_projection(runs, positions))
+
+
+# ---------------------------------------------------------------- exports and digests
+
+
+def _work_folder(spark: SparkSession, root: str, name: str) -> str:
+    """A folder for a job's tables in the shared checkpoint folder, per application and input."""
+    app = spark.sparkContext.applicationId
+    digest = hashlib.sha1(f"{app}|{os.path.abspath(root)}".encode()).hexdigest()[:16]
+    return os.path.join(checkpoint_dir(spark), "cratewise-jobs", digest, name)
+
+
+def alert_json_export(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts with their allocation lines nested, written as JSON lines and read back."""
+    star = _star(spark, root)
+    records = ex.alert_records(pl.network_alerts(star), allocation(spark, root))
+    path = write_json_records(records, _work_folder(spark, root, "alert_json"))
+    return spark.read.schema(records.schema).json(path)
+
+
+def daily_briefing(spark: SparkSession, root: str) -> DataFrame:
+    star = _star(spark, root)
+    return ex.daily_briefing(db.dashboard_kpis(star), db.inbound_exceptions(star), pl.network_alerts(star),
+                             rv.risk_summary(db.risk_trace(star)))
+
+
+# ---------------------------------------------------------------- whole jobs
+
+
+def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Build and write the star schema; returns the orphan-key report."""
+    return jobs.build_star_schema(spark, root, _work_folder(spark, root, "star"))
+
+
+def planning_run(spark: SparkSession, root: str) -> DataFrame:
+    """Write the eight planning tables; returns their row counts."""
+    return jobs.planning_run(spark, _star(spark, root), _work_folder(spark, root, "planning"))
+
+
+def ingest_site_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Stage new report files; returns files and runs recorded per source."""
+    out = _work_folder(spark, root, "ingest")
+    jobs.ingest_site_reports(spark, root, out)
+    return (spark.read.parquet(os.path.join(out, "_manifest")).groupBy("source")
+            .agg(F.countDistinct("report_file").alias("files"), F.countDistinct("run_id").alias("runs")))
+
+
+def incremental_star_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Fold new report files into the stored star and planning tables; returns current alerts."""
+    return jobs.incremental_star_refresh(spark, root, _work_folder(spark, root, "refresh"))
+
+
+def merge_planning_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the planning positions into the stored position table; returns the table."""
+    folder = _work_folder(spark, root, "positions")
+    stored = storage.read_current(spark, folder)
+    merged = pr.merge_planning_snapshots(pr.planning_positions(_cells(spark, root)).rows, stored)
+    storage.write_next(merged, folder)
+    return storage.read_current(spark, folder)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def override_state_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Current override per allocation line, kept by a stream over the edit log."""
+    folder = _work_folder(spark, root, "override_stream")
+    source = stream_table(spark, table_path(root, "allocation_overrides"), ovs.OVERRIDE_SCHEMA)
+    state = ovs.override_state_stream(source, os.path.join(folder, "state"), os.path.join(folder, "checkpoint"))
+    return state.select(*ovs.STATE_COLUMNS)
+
+
+def inbound_receipt_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Current receipt per PO line, kept by a stream over inbound report rows."""
+    folder = _work_folder(spark, root, "receipt_stream")
+    source = stream_table(spark, table_path(root, "inbound_lines"), rps.raw_schema("inbound_lines"))
+    state = rps.inbound_receipt_stream(source, os.path.join(folder, "state"), os.path.join(folder, "quarantine"),
+                                       os.path.join(folder, "checkpoint"))
+    return rps.receipt_state(state)
+
+
+def open_demand_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Open good demand per site, commodity and ship date, kept by a stream over sales rows."""
+    folder = _work_folder(spark, root, "demand_stream")
+    source = stream_table(spark, table_path(root, "sales_lines"), rps.raw_schema("sales_lines"))
+    state = rps.open_demand_stream(source, os.path.join(folder, "state"), os.path.join(folder, "quarantine"),
+                                   os.path.join(folder, "checkpoint"))
+    return rps.demand_state(state)
