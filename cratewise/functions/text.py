@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Surrounding white space in the Unicode sense, as Python's str.strip() removes it.
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# White space removed from both ends of a cell: the characters Python's str.strip() treats
+# as white space (ASCII controls 0x09-0x0D and 0x1C-0x1F, space, NEL, no-break space and
+# the Unicode space separators).
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004"
+              "\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 _ISO_DATE = r"^\d{4}-\d{1,2}-\d{1,2}$"
 _US_DATE = r"^\d{1,2}/\d{1,2}/\d{4}$"
 _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
@@ -24,8 +27,8 @@ def _c(col: Column | str) -> Column:
 
 
 def strip_ws(col: Column | str) -> Column:
-    """Remove leading and trailing white space, tabs included."""
-    return F.regexp_replace(_c(col), _EDGE_WS, "")
+    """Remove leading and trailing white space, tabs included (no regular expression)."""
+    return F.btrim(_c(col), F.lit(WHITESPACE))
 
 
 def clean_text(col: Column | str) -> Column:

@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session (``spark.checkpoint.dir``)."""
+    """The shared checkpoint folder of the session (``spark.checkpoint.dir``).
+
+    When the session names none, a ``_checkpoints`` folder under the session's warehouse
+    folder (``spark.sql.warehouse.dir``, shared storage on a cluster) is used instead.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

@@ -51,8 +51,17 @@ def _split(typed: DataFrame, item: str, date: str, date_raw: str) -> tuple[DataF
 
 
 def _stripped(raw: DataFrame, columns: list[str]) -> DataFrame:
-    """Copies collapsed, every text cell stripped once (blank → null)."""
-    return raw.dropDuplicates(["report_file", "report_row"]).select(
+    """Copies collapsed, every text cell stripped once (blank → null).
+
+    Rows are hash-partitioned on ``(report_file, report_row)`` first: copies meet in one
+    partition, the de-duplication needs no second shuffle, and the per-cell parsing that
+    follows runs in parallel however few files the scan had.
+    """
+    key = ["report_file", "report_row"]
+    first = Window.partitionBy(*key).orderBy(*key)
+    keyed = (raw.repartition(*key).withColumn("_copy", F.row_number().over(first))
+             .filter(F.col("_copy") == 1))
+    return keyed.select(
         "report_file", F.col("report_row").cast("int").alias("report_row"),
         *[clean_text(c).alias(c) for c in columns])
 

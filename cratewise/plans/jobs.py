@@ -24,7 +24,7 @@ from cratewise.operators import planning_report as pr
 from cratewise.operators import star as st
 from cratewise.operators.staging import Staged, latest_inbound, latest_sales, stage_inbound_rows, stage_sales_rows
 from cratewise.plans import storage
-from cratewise.plans.pipeline import FACT_PARTITIONS, Reports, build_star, reports_from
+from cratewise.plans.pipeline import Reports, reports_from, write_star
 from cratewise.sources.tables import read_raw
 
 REPORT_SOURCES = ("inbound_lines", "sales_lines", "planning_cells")
@@ -114,13 +114,9 @@ def reports_from_staged(spark: SparkSession, out: str) -> Reports:
         merged_positions=pr.newest_report_rows(positions))
 
 
-def write_star_tables(star: st.StarSchema, folder: str) -> None:
-    """Write the nine star tables under ``folder``; facts partitioned by date key."""
-    for name, df in star.tables().items():
-        writer = df.write.mode("overwrite")
-        if name in FACT_PARTITIONS:
-            writer = writer.partitionBy(*FACT_PARTITIONS[name])
-        writer.parquet(os.path.join(folder, name))
+def _read_star(spark: SparkSession, folder: str) -> st.StarSchema:
+    return st.StarSchema(**{a: spark.read.parquet(os.path.join(folder, n))
+                            for a, n in st.StarSchema.TABLE_NAMES.items()})
 
 
 def build_star_schema(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -129,10 +125,8 @@ def build_star_schema(spark: SparkSession, root: str, out: str) -> DataFrame:
     Returns the orphan-key report, which is also written (``Orphan_Key_Report``); orphan
     keys are a warning, never a failure.
     """
-    star = build_star(reports_from(spark, root))
-    write_star_tables(star, out)
-    written = st.StarSchema(**{a: spark.read.parquet(os.path.join(out, n))
-                               for a, n in st.StarSchema.TABLE_NAMES.items()})
+    write_star(reports_from(spark, root), out)
+    written = _read_star(spark, out)
     st.orphan_key_report(written).write.mode("overwrite").parquet(os.path.join(out, "Orphan_Key_Report"))
     return spark.read.parquet(os.path.join(out, "Orphan_Key_Report"))
 
@@ -165,13 +159,10 @@ def incremental_star_refresh(spark: SparkSession, root: str, out: str) -> DataFr
     """
     staged_out = os.path.join(out, "ingest")
     ingest_site_reports(spark, root, staged_out)
-    star = build_star(reports_from_staged(spark, staged_out))
     versions = os.path.join(out, "published")
     folder = storage.version_path(versions, storage.next_version(spark, versions))
-    write_star_tables(star, folder)
-    written = st.StarSchema(**{a: spark.read.parquet(os.path.join(folder, n))
-                               for a, n in st.StarSchema.TABLE_NAMES.items()})
-    planning_run(spark, written, folder)
+    write_star(reports_from_staged(spark, staged_out), folder)
+    planning_run(spark, _read_star(spark, folder), folder)
     spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(os.path.join(folder, COMPLETE_MARKER))
     return current_alerts(spark, out)
 

@@ -62,29 +62,41 @@ def reports_from(spark: SparkSession, root: str) -> Reports:
                          read_raw(spark, root, "planning_cells"))
 
 
-def build_star(rep: Reports) -> st.StarSchema:
-    """Assemble the five dimensions and four facts from staged reports."""
+DIMENSIONS = ("dim_product", "dim_location", "dim_vendor", "dim_customer", "dim_date")
+
+
+def build_dimensions(rep: Reports) -> dict[str, DataFrame]:
+    """The five dimensions of the staged reports."""
+    inbound, sales = rep.inbound.clean, rep.sales.clean
+    return {
+        "dim_product": st.dim_product(inbound, sales, rep.sku_map),
+        "dim_location": st.dim_location(inbound, sales, rep.header.rows),
+        "dim_vendor": st.dim_vendor(inbound),
+        "dim_customer": st.dim_customer(sales),
+        "dim_date": st.dim_date(inbound.select("DeliveryDate"), sales.select("ShipmentDate"),
+                                sales.select("ReadyDate"), rep.positions.rows.select("SnapshotDate")),
+    }
+
+
+def build_facts(rep: Reports, dims: dict[str, DataFrame]) -> st.StarSchema:
+    """The four facts, keyed against the given dimensions; returns the whole star."""
     inbound, sales = rep.inbound.clean, rep.sales.clean
-    products = st.dim_product(inbound, sales, rep.sku_map)
-    locations = st.dim_location(inbound, sales, rep.header.rows)
-    vendors = st.dim_vendor(inbound)
-    customers = st.dim_customer(sales)
-    dates = st.dim_date(inbound.select("DeliveryDate"), sales.select("ShipmentDate"),
-                        sales.select("ReadyDate"), rep.positions.rows.select("SnapshotDate"))
+    products, locations = dims["dim_product"], dims["dim_location"]
     aliases = st.raw_sku_aliases(rep.sku_map, products)
     return st.StarSchema(
-        dim_product=products,
-        dim_location=locations,
-        dim_vendor=vendors,
-        dim_customer=customers,
-        dim_date=dates,
-        fact_inbound=st.fact_inbound(inbound, products, locations, vendors, aliases),
-        fact_demand=st.fact_demand(sales, products, locations, customers, aliases),
+        **dims,
+        fact_inbound=st.fact_inbound(inbound, products, locations, dims["dim_vendor"], aliases),
+        fact_demand=st.fact_demand(sales, products, locations, dims["dim_customer"], aliases),
         fact_inventory=st.fact_inventory(rep.merged_positions, products, locations),
         fact_transfers=st.fact_transfers(rep.transfers, rep.merged_positions, products, locations),
     )
 
 
+def build_star(rep: Reports) -> st.StarSchema:
+    """Assemble the five dimensions and four facts from staged reports (lazily)."""
+    return build_facts(rep, build_dimensions(rep))
+
+
 # Facts are partitioned by their date key when written, so date filters prune files.
 FACT_PARTITIONS = {
     "Fact_Inbound": ["DeliveryDateKey"],
@@ -103,13 +115,23 @@ def _star_folder(spark: SparkSession, root: str) -> str:
     return os.path.join(checkpoint_dir(spark), "cratewise-star", digest)
 
 
-def write_star(star: st.StarSchema, folder: str) -> None:
-    """Write the nine tables under ``folder``; facts partitioned by date key."""
+def write_star(rep: Reports, folder: str) -> None:
+    """Write the nine tables under ``folder``: dimensions first, then the facts keyed
+    against the written dimensions (so no dimension is computed twice); facts are
+    partitioned by date key."""
+    spark = rep.blocks.sparkSession
+    written = {}
+    for attr, df in build_dimensions(rep).items():
+        path = os.path.join(folder, st.StarSchema.TABLE_NAMES[attr])
+        df.write.mode("overwrite").parquet(path)
+        written[attr] = spark.read.parquet(path)
+    star = build_facts(rep, written)
     for name, df in star.tables().items():
-        writer = df.write.mode("overwrite")
-        if name in FACT_PARTITIONS:
-            writer = writer.partitionBy(*FACT_PARTITIONS[name])
-        writer.parquet(os.path.join(folder, name))
+        if name.startswith("Fact_"):
+            writer = df.write.mode("overwrite")
+            if name in FACT_PARTITIONS:
+                writer = writer.partitionBy(*FACT_PARTITIONS[name])
+            writer.parquet(os.path.join(folder, name))
 
 
 def read_star(spark: SparkSession, folder: str) -> st.StarSchema:
@@ -153,7 +175,7 @@ def star_for(spark: SparkSession, root: str) -> st.StarSchema:
         if star is None:
             folder = _star_folder(spark, root)
             staged = publish_staged(reports_from(spark, root), os.path.join(folder, "staged"))
-            write_star(build_star(staged), folder)
+            write_star(staged, folder)
             star = read_star(spark, folder)
             _published[key] = star
             _staged[key] = staged
