@@ -508,3 +508,15 @@ def open_demand_stream(spark: SparkSession, root: str) -> DataFrame:
     state = rps.open_demand_stream(source, os.path.join(folder, "state"), os.path.join(folder, "quarantine"),
                                    os.path.join(folder, "checkpoint"))
     return rps.demand_state(state)
+
+
+def staging_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every rejected report row or file with its reason, for the data-quality review."""
+    inbound = sg.clean_inbound_report(read_raw(spark, root, "inbound_lines")).quarantine
+    sales = sg.clean_sales_report(read_raw(spark, root, "sales_lines")).quarantine
+    planning = pr.planning_positions(_cells(spark, root)).rejected
+    return (inbound.withColumn("source", F.lit("inbound_lines"))
+            .unionByName(sales.withColumn("source", F.lit("sales_lines")))
+            .unionByName(planning.select("report_file", F.lit(None).cast("int").alias("report_row"), "reason")
+                         .withColumn("source", F.lit("planning_cells")))
+            .select("source", "report_file", "report_row", "reason"))

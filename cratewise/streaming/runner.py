@@ -14,7 +14,7 @@ def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: i
     """A file stream over a Parquet table (a folder, or one file inside a folder)."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if os.path.isdir(path) or "://" in path:
-        return reader.parquet(path)
+        return reader.option("recursiveFileLookup", "true").parquet(path)
     folder, name = os.path.split(path)
     return reader.option("pathGlobFilter", name).parquet(folder)
 
