@@ -158,12 +158,19 @@ def planning_sku_map(cells: DataFrame, blocks: DataFrame | None = None) -> DataF
     return first_block_per_item(block_labels(cells, blocks))
 
 
+SKU_MAP_COLUMNS = ["RawSKUCode", "FinSKUCode", "ProductDescription"]
+
+
 def first_block_per_item(per_block: DataFrame) -> DataFrame:
-    """One row per raw code: the block that comes first by report file, then start row."""
+    """One row per raw code: the block that comes first by report file, then start row.
+
+    ``FirstFile`` and ``FirstRow`` locate that block; products are numbered in that order.
+    """
     order = F.struct("report_file", "StartRow")
-    first = F.min_by(F.struct("FinSKUCode", "ProductDescription"), order)
+    first = F.min_by(F.struct("FinSKUCode", "ProductDescription", "report_file", "StartRow"), order)
     return (per_block.groupBy("RawSKUCode").agg(first.alias("_first"))
-            .select("RawSKUCode", "_first.FinSKUCode", "_first.ProductDescription"))
+            .select("RawSKUCode", "_first.FinSKUCode", "_first.ProductDescription",
+                    F.col("_first.report_file").alias("FirstFile"), F.col("_first.StartRow").alias("FirstRow")))
 
 
 def _read_offsets() -> F.Column:
@@ -191,7 +198,8 @@ def _block_values(cells: DataFrame, blocks: DataFrame, header: DataFrame) -> Dat
                         ["report_file", "col"])
     text = strip_ws("value")
     return (block_rows.join(dated, ["report_file", "row"])
-            .select("report_file", "StartRow", "offset", "measure", "dest", "SnapshotDate",
+            .select("report_file", "StartRow", "offset", "measure", "dest", F.col("col").alias("DateCol"),
+                    "SnapshotDate",
                     F.when(text == "", F.lit(0.0))
                     .when(text.rlike(_NUMBER_TEXT), text.try_cast("double")).alias("num"),
                     ((text != "") & ~text.rlike(_NUMBER_TEXT)).alias("_bad")))
@@ -215,12 +223,12 @@ def planning_positions(cells: DataFrame, blocks: DataFrame | None = None,
     values = _block_values(cells, blocks, header)
     rejected = _rejected_files(values)
     measures = (values.filter(F.col("measure").isNotNull())
-                .groupBy("report_file", "StartRow", "SnapshotDate")
+                .groupBy("report_file", "StartRow", "DateCol")
                 .agg(*[F.sum(F.when(F.col("measure") == m, F.col("num"))).alias(m) for m in MEASURES]))
     grid = blocks.select("report_file", "StartRow", F.col("RawCode").alias("SKUCode")).join(
-        header.select("report_file", "LocationCode", "SnapshotDate"), "report_file")
+        header.select("report_file", "LocationCode", "DateCol", "SnapshotDate"), "report_file")
     rows = (grid.join(rejected.select("report_file"), "report_file", "left_anti")
-            .join(measures, ["report_file", "StartRow", "SnapshotDate"], "left")
+            .join(measures, ["report_file", "StartRow", "DateCol"], "left")
             .select("report_file", "StartRow", "LocationCode", "SKUCode", "SnapshotDate",
                     *[F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in MEASURES]))
     return Parsed(rows, head.rejected.unionByName(rejected))

@@ -90,23 +90,31 @@ PRODUCT_COLUMNS = ["SKUCode", "FinSKUCode", "ProductDescription", "Commodity", "
 
 
 def dim_product(inbound: DataFrame, sales: DataFrame, sku_map: DataFrame) -> DataFrame:
-    """Products by priority: planning items, then inbound-only codes, then unknown sales codes."""
+    """Products by priority: planning items, then inbound-only codes, then unknown sales codes.
+
+    Keys follow that priority and, within it, the order in which a code first appears
+    (planning block, then report row), so "the last planning item with a finished code" is
+    the one whose first block comes last.
+    """
     desc = F.col("ProductDescription")
     planned = sku_map.select(F.col("RawSKUCode").alias("SKUCode"), "FinSKUCode", desc,
                              *product_attributes(desc, F.col("RawSKUCode")),
-                             F.lit(1).alias("_prio"))
+                             F.lit(1).alias("_prio"), F.col("FirstFile").alias("_f"),
+                             F.col("FirstRow").alias("_r"))
     inbound_first = _first_by_row(inbound.filter(F.col("SKUCode").isNotNull()), "SKUCode",
-                                  ["ProductDescription", "Commodity"])
+                                  ["ProductDescription", "Commodity", "report_file", "report_row"])
     inbound_only = (inbound_first.join(planned.select("SKUCode"), "SKUCode", "left_anti")
                     .select("SKUCode", F.col("SKUCode").alias("FinSKUCode"), "ProductDescription",
                             "Commodity", F.lit(None).cast("double").alias("PackWeight"),
                             F.lit(None).cast("int").alias("CountCt"),
                             F.lit(None).cast("string").alias("Grade"),
-                            product_group(F.col("SKUCode")), F.lit(2).alias("_prio")))
+                            product_group(F.col("SKUCode")), F.lit(2).alias("_prio"),
+                            F.col("report_file").alias("_f"), F.col("report_row").alias("_r")))
     known = planned.select("SKUCode").unionByName(inbound_only.select("SKUCode")).unionByName(
         sku_map.select(F.col("FinSKUCode").alias("SKUCode")))
-    sales_only = (sales.select("SKUCode").filter(F.col("SKUCode").isNotNull()).distinct()
-                  .join(known, "SKUCode", "left_anti")
+    sales_first = _first_by_row(sales.filter(F.col("SKUCode").isNotNull()), "SKUCode",
+                                ["report_file", "report_row"])
+    sales_only = (sales_first.join(known, "SKUCode", "left_anti")
                   .select("SKUCode", F.col("SKUCode").alias("FinSKUCode"),
                           F.lit(None).cast("string").alias("ProductDescription"),
                           F.lit(None).cast("string").alias("Commodity"),
@@ -114,9 +122,10 @@ def dim_product(inbound: DataFrame, sales: DataFrame, sku_map: DataFrame) -> Dat
                           F.lit(None).cast("int").alias("CountCt"),
                           F.lit(None).cast("string").alias("Grade"),
                           F.lit(None).cast("string").alias("ProductGroup"),
-                          F.lit(3).alias("_prio")))
+                          F.lit(3).alias("_prio"), F.col("report_file").alias("_f"),
+                          F.col("report_row").alias("_r")))
     products = planned.unionByName(inbound_only).unionByName(sales_only)
-    keyed = with_hashed_key(products, "SKUKey", "SKUCode")
+    keyed = with_dense_key(products, "SKUKey", ["_prio", "_f", "_r", "SKUCode"])
     return keyed.select("SKUKey", *PRODUCT_COLUMNS)
 
 

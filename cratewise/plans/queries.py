@@ -62,7 +62,7 @@ def planning_blocks(spark: SparkSession, root: str) -> DataFrame:
 
 def planning_sku_map(spark: SparkSession, root: str) -> DataFrame:
     """Raw → finished item codes and descriptions from the planning reports."""
-    return pr.planning_sku_map(_cells(spark, root))
+    return pr.planning_sku_map(_cells(spark, root)).select(*pr.SKU_MAP_COLUMNS)
 
 
 def planning_positions(spark: SparkSession, root: str) -> DataFrame:

@@ -23,6 +23,18 @@ def raw_schema(name: str) -> str:
     return ", ".join(f"{c} {'int' if c == 'report_row' else 'string'}" for c in RAW_TABLES[name])
 
 
+def _newest_rows(state: DataFrame, key: list[str]) -> DataFrame:
+    """State rows of each line's greatest report file; key parts may be null (null-safe)."""
+    newest = state.groupBy(*key).agg(F.max("report_file").alias("_newest"))
+    n = newest.select(*[F.col(k).alias("_n_" + k) for k in key], "_newest")
+    cond = None
+    for k in key:
+        c = state[k].eqNullSafe(n["_n_" + k])
+        cond = c if cond is None else cond & c
+    return (state.join(n, cond & (state["report_file"] == n["_newest"]))
+            .drop(*["_n_" + k for k in key], "_newest"))
+
+
 def _keep_quarantine(quarantine: DataFrame, folder: str, epoch: int) -> None:
     quarantine.write.mode("overwrite").parquet(os.path.join(folder, f"epoch={epoch}"))
 
@@ -48,8 +60,7 @@ def inbound_receipt_stream(stream: DataFrame, state_folder: str, quarantine_fold
 
 def receipt_state(state: DataFrame) -> DataFrame:
     """Current receipt per PO line: the newest report's sums and the shortage."""
-    newest = state.groupBy(*INBOUND_LINE_KEY).agg(F.max("report_file").alias("report_file"))
-    return (state.join(newest, [*INBOUND_LINE_KEY, "report_file"])
+    return (_newest_rows(state, INBOUND_LINE_KEY)
             .select(*INBOUND_LINE_KEY, "ExpectedQty", "ReceivedQty",
                     (F.col("ExpectedQty") - F.coalesce(F.col("ReceivedQty"), F.lit(0.0))).alias("Shortage")))
 
@@ -78,8 +89,7 @@ def open_demand_stream(stream: DataFrame, state_folder: str, quarantine_folder:
 
 def demand_state(state: DataFrame) -> DataFrame:
     """Open good demand per site, commodity and ship date from each line's newest report."""
-    newest = state.groupBy(*SALES_LINE_KEY).agg(F.max("report_file").alias("report_file"))
-    current = state.join(newest, [*SALES_LINE_KEY, "report_file"])
+    current = _newest_rows(state, SALES_LINE_KEY)
     return (current.filter(F.col("Commodity").isNotNull() & (F.col("Lines") > 0))
             .groupBy("LocationCode", "Commodity", "ShipmentDate")
             .agg(F.sum("Demand").alias("Demand"), F.sum("Lines").cast("bigint").alias("Lines")))
