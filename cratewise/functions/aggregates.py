@@ -17,6 +17,16 @@ def exact_sum(col: Column | str) -> Column:
     return F.sum(c.cast("decimal(38,6)")).cast("double")
 
 
+def exact_mean(col: Column | str) -> Column:
+    """Mean in decimal arithmetic (nulls skipped), returned as a double.
+
+    A mean that lies exactly on a rounding tie (18.385) stays on it, so the half-even
+    rounding that follows does not depend on the order in which doubles were added.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.avg(c.cast("decimal(38,6)")).cast("double")
+
+
 def sorted_distinct_join(col: Column | str, sep: str = ", ") -> Column:
     """Sorted distinct non-null values joined by ``sep``; ``''`` when there are none."""
     c = F.col(col) if isinstance(col, str) else col

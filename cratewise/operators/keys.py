@@ -44,26 +44,6 @@ def with_dense_key(df: DataFrame, name: str, order: list[str | Column],
     return rank_within(df, name, order, [], partitions)
 
 
-def with_hashed_key(df: DataFrame, name: str, key: str, partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = distinct integers 1..n for the distinct values of ``key``.
-
-    Rows go to buckets by a hash of the key, so the assignment depends only on the values
-    and is the same on every recomputation; no checkpoint is needed. Keys are dense but not
-    in code order. Only the per-bucket counts (at most ``partitions`` rows) are combined.
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(n)))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy("_bucket").orderBy(key)
-    # one offset row per bucket: at most ``n`` rows, so broadcasting it is bounded
-    return (bucketed.join(F.broadcast(offsets), "_bucket")
-            .withColumn(name, (F.col("_off") + F.row_number().over(within)).cast("bigint"))
-            .drop("_bucket", "_off"))
-
-
 def rank_within(df: DataFrame, name: str, order: list[str | Column], group: list[str],
                 partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1..n per ``group`` following ``order`` (a row number), skew-safe.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratewise.functions.aggregates import exact_sum, sorted_distinct_join
+from cratewise.functions.aggregates import exact_mean, exact_sum, sorted_distinct_join
 from cratewise.functions.rounding import round_half_even as rn
 from cratewise.functions.rules import (
     LOT_SIZE,
@@ -174,7 +174,7 @@ def alert_customers(star: StarSchema, alerts: DataFrame | None = None,
     for c in ALERT_CUSTOMER_LABELS:
         lines = lines.filter(F.col(c).isNotNull())
     return (lines.groupBy(*ALERT_CUSTOMER_LABELS)
-            .agg(exact_sum("OutstandingQty").alias("_qty"), F.avg("UnitPrice").alias("_price"))
+            .agg(exact_sum("OutstandingQty").alias("_qty"), exact_mean("UnitPrice").alias("_price"))
             .select(*ALERT_CUSTOMER_LABELS[:-1], "FlatCutRate",
                     rn(F.col("_qty")).cast("bigint").alias("OrderedQty"),
                     rn(F.col("_price"), 2).alias("UnitPrice")))

@@ -26,7 +26,12 @@ STAGED_QUERIES = ["clean_inbound_report", "clean_sales_report", "planning_report
 STAR_QUERIES = ["star_dim_location", "latest_supply", "network_alerts", "safety_stock", "missing_pos",
                 "pending_inbound_daily", "open_demand_daily", "suggested_po", "inbound_exceptions",
                 "overnight_exceptions", "supply_demand_trend", "resolve_snapshot", "peak_shortage_date",
-                "dashboard_kpis", "fill_rate_by_location"]
+                "dashboard_kpis", "fill_rate_by_location", "star_dim_product", "star_dim_vendor",
+                "star_dim_customer", "star_fact_inbound", "star_fact_demand", "star_fact_inventory",
+                "star_fact_transfers", "orphan_key_report", "open_demand", "customer_tiers", "alert_customers",
+                "tier_allocation", "alert_revenue", "risk_trace", "risk_summary", "master_view", "daily_balance",
+                "net_position_by_commodity", "deepest_shortages", "filter_options", "worst_position",
+                "sku_timeline", "sku_allocation", "alert_overview", "alert_drilldown", "ship_urgency"]
 OVERNIGHT_QUERIES = ["exception_summary", "top_exceptions"]
 SCENARIO_QUERIES = ["scenario_allocation", "reconcile_allocation", "tier_summary", "revenue_impact"]
 LOG_QUERIES = ["override_state_stream"]

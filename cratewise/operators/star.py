@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.functions.text import date_key, strip_ws
-from cratewise.operators.keys import with_dense_key, with_hashed_key
+from cratewise.operators.keys import with_dense_key
 from cratewise.operators.planning_report import MEASURES, TRANSFER_DESTINATIONS
 
 UNMATCHED = -1
@@ -154,16 +154,16 @@ def dim_location(inbound: DataFrame, sales: DataFrame, planning_header: DataFram
 
 
 def dim_vendor(inbound: DataFrame) -> DataFrame:
-    """One name per vendor code: the name on the code's first report row."""
+    """One name per vendor code: the name on the code's first report row; keys in code order."""
     first = _first_by_row(inbound.filter(F.col("VendorCode").isNotNull()), "VendorCode", ["VendorName"])
-    return with_hashed_key(first, "VendorKey", "VendorCode").select("VendorKey", "VendorCode", "VendorName")
+    return with_dense_key(first, "VendorKey", ["VendorCode"]).select("VendorKey", "VendorCode", "VendorName")
 
 
 def dim_customer(sales: DataFrame) -> DataFrame:
-    """One name and type per ship-to code, from the code's first report row."""
+    """One name and type per ship-to code, from the code's first report row; keys in code order."""
     first = _first_by_row(sales.filter(F.col("ShipToCode").isNotNull()), "ShipToCode",
                           ["CustomerName", "SalesType"])
-    return (with_hashed_key(first, "CustomerKey", "ShipToCode")
+    return (with_dense_key(first, "CustomerKey", ["ShipToCode"])
             .select("CustomerKey", "ShipToCode", "CustomerName", F.col("SalesType").alias("CustomerType")))
 
 
