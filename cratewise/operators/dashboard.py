@@ -152,8 +152,8 @@ def inbound_exceptions(star: StarSchema, commodity: str | None = None, location_
           .withColumn("_var", F.col("ExpectedQty") - F.col("_rec"))
           .filter(F.col("_var") >= F.lit(float(min_variance))))
     if delivery_date is None:
-        day = ib.agg(F.max("DeliveryDateKey").alias("_day"))
-        ib = ib.join(F.broadcast(day), F.col("DeliveryDateKey") == F.col("_day"))
+        # a scalar subquery: Spark turns it into a run-time partition filter on the fact
+        ib = ib.filter(F.col("DeliveryDateKey") == ib.select(F.max("DeliveryDateKey")).scalar())
     else:
         ib = ib.filter(F.col("DeliveryDateKey") == F.lit(_key_of(delivery_date)))
     lines = (ib.join(star.dim_vendor.select("VendorKey", "VendorName"), "VendorKey", "left")

@@ -40,6 +40,15 @@ def snapshot_key(star: StarSchema) -> DataFrame:
     return star.fact_inventory.agg(F.max("DateKey").alias("SnapshotDate"))
 
 
+def snapshot_value(star: StarSchema) -> F.Column:
+    """The snapshot date key as a scalar subquery.
+
+    Used in a filter on the date-partitioned facts it becomes a partition filter that Spark
+    evaluates at run time, so only the snapshot's files are read.
+    """
+    return star.fact_inventory.select(F.max("DateKey")).scalar()
+
+
 def open_demand(star: StarSchema) -> DataFrame:
     """Open good demand lines of known customers at planning sites, with labels."""
     d = star.fact_demand.filter((F.col("SalesType") == "GOOD") & (F.col("OutstandingQty") > 0)
@@ -56,8 +65,8 @@ def open_demand(star: StarSchema) -> DataFrame:
 
 def latest_supply(star: StarSchema) -> DataFrame:
     """Total supply per planning site and commodity on the snapshot date."""
-    snap = snapshot_key(star)
-    inv = star.fact_inventory.join(F.broadcast(snap), F.col("DateKey") == F.col("SnapshotDate"))
+    inv = (star.fact_inventory.filter(F.col("DateKey") == snapshot_value(star))
+           .withColumnRenamed("DateKey", "SnapshotDate"))
     return (inv.join(mpl_sites(star), "LocationKey")
             .join(star.dim_product.select("SKUKey", "Commodity"), "SKUKey")
             .filter(F.col("Commodity").isNotNull())
@@ -107,10 +116,9 @@ def customer_tiers(star: StarSchema) -> DataFrame:
 
 def missing_pos(star: StarSchema) -> DataFrame:
     """Purchase orders at planning sites that arrived short by the snapshot."""
-    snap = snapshot_key(star)
-    ib = star.fact_inbound.withColumn("_recv", F.coalesce(F.col("ReceivedQty"), F.lit(0.0)))
+    ib = star.fact_inbound.filter(F.col("DeliveryDateKey") <= snapshot_value(star))
+    ib = ib.withColumn("_recv", F.coalesce(F.col("ReceivedQty"), F.lit(0.0)))
     ib = ib.withColumn("_short", F.col("ExpectedQty") - F.col("_recv")).filter(F.col("_short") > 0)
-    ib = ib.join(F.broadcast(snap), F.col("DeliveryDateKey") <= F.col("SnapshotDate"))
     lines = (ib.join(mpl_sites(star), "LocationKey")
              .join(star.dim_vendor.select("VendorKey", "VendorName"), "VendorKey", "left")
              .join(star.dim_product.select("SKUKey", "Commodity"), "SKUKey", "left")
