@@ -17,6 +17,7 @@ from cratewise.functions.aggregates import exact_sum, sorted_distinct_join
 from cratewise.functions.rounding import round_half_even as rn
 from cratewise.functions.rules import TIER_LABELS, cut_rate, po_severity, price_tier
 from cratewise.functions.text import date_from_key
+from cratewise.operators.keys import rank_within
 from cratewise.operators.star import StarSchema
 
 DEFAULT_TODAY = "2026-03-22"
@@ -54,9 +55,9 @@ def _key_of(day: str | _dt.date | int | None) -> int | None:
 def filter_options(star: StarSchema) -> DataFrame:
     """Values each dashboard filter offers: ``(Kind, Value, SortKey)``."""
     def ranked(df: DataFrame, kind: str, *order: str) -> DataFrame:
-        w = Window.partitionBy(F.lit(kind)).orderBy(*order)
-        return df.select(F.lit(kind).alias("Kind"), F.col("Value"),
-                         F.row_number().over(w).cast("int").alias("SortKey"))
+        # a range-partitioned row number: a large kind (the item list) spreads over tasks
+        numbered = rank_within(df.withColumn("Kind", F.lit(kind)), "SortKey", list(order), ["Kind"])
+        return numbered.select("Kind", "Value", F.col("SortKey").cast("int"))
 
     commodities = star.dim_product.filter(F.col("Commodity").isNotNull()).select(
         F.col("Commodity").alias("Value")).distinct()

@@ -30,13 +30,16 @@ class Staged:
 def _latest_version(df: DataFrame, line_key: list[str]) -> DataFrame:
     """Keep the rows of each line that come from its greatest ``report_file``.
 
-    The window is partitioned by the line key, so the work spreads over the cluster; a line
-    lives in at most a few daily reports, so no partition is large.
+    The newest file per line is a grouped maximum (combined map-side, so even a line key
+    shared by a large share of the rows is reduced before the shuffle), joined back
+    null-safely because key parts may be missing; adaptive execution splits a skewed key.
     """
-    w = Window.partitionBy(*line_key)
-    return (df.withColumn("_newest", F.max("report_file").over(w))
-            .filter(F.col("report_file") == F.col("_newest"))
-            .drop("_newest"))
+    newest = df.groupBy(*line_key).agg(F.max("report_file").alias("_newest"))
+    n = newest.select(*[F.col(k).alias("_k_" + k) for k in line_key], "_newest")
+    cond = df["report_file"] == n["_newest"]
+    for k in line_key:
+        cond = cond & df[k].eqNullSafe(n["_k_" + k])
+    return df.join(n, cond).drop(*["_k_" + k for k in line_key], "_newest")
 
 
 def _split(typed: DataFrame, item: str, date: str, date_raw: str) -> tuple[DataFrame, DataFrame]:
