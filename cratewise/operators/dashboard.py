@@ -115,14 +115,16 @@ def dashboard_kpis(star: StarSchema, commodity: str | None = None, location_code
                    today: str | _dt.date = DEFAULT_TODAY, date_key: int | None = None) -> DataFrame:
     """Headline supply, demand, net and shortage figures on the resolved snapshot date."""
     inv = slice_fact(star.fact_inventory, star, commodity, location_code)
-    snap = resolve_snapshot(star, commodity, location_code, today, date_key).withColumn("_j", F.lit(1))
-    on_day = inv.join(F.broadcast(snap), F.col("DateKey") == F.col("SnapshotDateKey"))
+    resolved = resolve_snapshot(star, commodity, location_code, today, date_key)
+    snap = resolved.withColumn("_j", F.lit(1))
+    # the resolved date as a scalar subquery prunes the date-partitioned facts at run time
+    day = resolved.scalar()
+    on_day = inv.filter(F.col("DateKey") == day)
     supply = on_day.agg(exact_sum("TotalSupply").alias("_supply"),
                         F.count_if(F.col("NetAvailable") < 0).alias("shortage_count"))
     dates = inv.agg(F.countDistinct("DateKey").alias("available_dates"))
     dem = slice_fact(star.fact_demand, star, commodity, location_code)
-    demand = (dem.join(F.broadcast(snap), F.col("ShipDateKey") == F.col("SnapshotDateKey"))
-              .agg(exact_sum("OutstandingQty").alias("_demand")))
+    demand = dem.filter(F.col("ShipDateKey") == day).agg(exact_sum("OutstandingQty").alias("_demand"))
     ib = slice_fact(star.fact_inbound, star, commodity, location_code)
     fill = ib.agg(exact_sum("ExpectedQty").alias("_exp"),
                   exact_sum(F.coalesce(F.col("ReceivedQty"), F.lit(0.0))).alias("_rec"))
