@@ -156,7 +156,7 @@ class LanguageModels:
             if len(places) > cached:
                 places, scores = {}, scores[:0]
             words = [(t or "").split() for t in texts]
-            if new := list(set().union(*words) - places.keys()):
+            if new := list(set().union(*words).difference(places)):
                 places.update(zip(new, range(len(places), len(places) + len(new))))
                 scores = np.concatenate([scores, self.score_words(new)])
             found = np.fromiter((places[w] for ws in words for w in ws), np.int64)

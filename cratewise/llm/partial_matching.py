@@ -226,7 +226,7 @@ def _score(batches: Iterator[pa.RecordBatch], model: WordModel) -> Iterator[pa.R
             continue
         if len(names) > HELD_WORDS:
             places, names, values = {}, [], values[:0]
-        if new := list(set().union(*texts) - places.keys()):
+        if new := list(set().union(*texts).difference(places)):
             places.update(zip(new, range(len(names), len(names) + len(new))))
             names += new
             values = np.concatenate([values, model.values(new)])

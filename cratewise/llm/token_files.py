@@ -98,7 +98,7 @@ class WordIds:
     def learn(self, words: set[str]) -> None:
         known = self.known
         parts = {w: self.base(w) for w in words}
-        new = list({p for pair in parts.values() for p in pair} - known.keys())
+        new = list({p for pair in parts.values() for p in pair}.difference(known))
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             known[word] = np.array(found.ids, "<u4").tobytes()
         for word, (stem, mark) in parts.items():
@@ -108,7 +108,7 @@ class WordIds:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         for text in texts:
             words = text.replace("\n", " ").split(" ")
-            if new := set(words) - self.known.keys():
+            if new := set(words).difference(self.known):
                 if len(self.known) > self.cached:
                     self.known = {"": b""}
                     new = set(words)
