@@ -9,8 +9,8 @@ per character.
 The n-grams of a language lie in sorted arrays of 64-bit hashes beside their interpolated log
 probabilities and back-off weights, and whole arrays of characters are looked up at once.
 
-A text is rejected if its cross-entropy exceeds what ``REJECTED`` of the held-back training texts
-of its language reach, by a margin; a text without letters has no language (``und``).
+A text is rejected if its cross-entropy is more than ``MARGIN`` times the highest that held-back
+training texts of its language reach; a text without letters has no language (``und``).
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ ORDER = 4
 DISCOUNT = 0.75
 DOCS_PER_LANGUAGE = 400
 UNKNOWN = "und"
-MARGIN = 1.25
+MARGIN = 2.0  # times the highest cross-entropy of the held-back texts of a language
 CACHED_WORDS = 400_000
 LETTERS = re.compile(r"[^\W\d_]+")
 PRIME = np.uint64(0x9E3779B97F4A7C15)

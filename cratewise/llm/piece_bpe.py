@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-CACHED_UNITS = 300_000
+CACHED_UNITS = 600_000
 CACHED_PAIRS = 1_000_000
 NEVER = 1 << 60
 

@@ -16,6 +16,7 @@ documents, a null document id sorts first, other columns of the input are not re
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 BLOCK_SCHEMA = ("shard int, block int, shard_start bigint, doc_ids array<bigint>, lengths array<bigint>, "
                 "n_ids bigint, width int, packed binary")
 IDS_PER_BLOCK = 1 << 18
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
 
 
 def pack_ids(ids: np.ndarray, width: int) -> bytes:
@@ -78,6 +79,9 @@ class WordIds:
         letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
         self.folds = ids(letters) == ids(letters.lower()) and all(ids(c) == ids(c.lower()) for c in letters)
         self.marks = tuple(m for m in ".," if ids("ab" + m) == ids("ab") + ids(m))
+        # small letters alone are one word to the model, with nothing to normalise or split
+        self.plain = all([t.id for t in tokenizer.model.tokenize(w)] == ids(w)
+                         for w in (letters.lower(), *letters.lower(), "thes", "unbelievably", "ing"))
 
     @staticmethod
     def suits(tokenizer) -> bool:
@@ -99,8 +103,14 @@ class WordIds:
         known = self.known
         parts = {w: self.base(w) for w in words}
         new = list({p for pair in parts.values() for p in pair}.difference(known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
+        other = []
+        for word in new:
+            if self.plain and word.isascii() and word.isalpha() and word.islower():
+                known[word] = array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
+            else:
+                other.append(word)
+        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            known[word] = array("I", found.ids).tobytes()
         for word, (stem, mark) in parts.items():
             known[word] = known[stem] + known[mark]
 
