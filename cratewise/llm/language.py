@@ -206,7 +206,7 @@ def train(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "t
     chosen = labelled.filter((F.col("h") / F.lit(float(1 << 64)) + 0.5) <= share[F.col("lang")])
     held = F.pmod("h", F.lit(10)) == 0
     rows = (chosen.filter(~held).select("lang", "text").mapInPandas(_count_words, "lang string, word string, n bigint")
-            .groupBy("lang", "word").agg(F.sum("n").alias("n")).toPandas())
+            .groupBy("lang", "word").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     counts = {lang_: {} for lang_ in sizes}
     for lang_, word, n in zip(rows["lang"], rows["word"], rows["n"]):
         counts[lang_][word] = n

@@ -37,8 +37,8 @@ from cratewise.llm.language import hashes
 from cratewise.llm.storage import materialise
 
 ORDER = 5
-TRIE_NODES = 1_500_000
-COMMON_WORDS = 200_000
+TRIE_NODES = 500_000
+COMMON_WORDS = 100_000
 HELD_WORDS = 400_000
 END = b"\n"
 STOPS = tuple(b".!?")
@@ -178,7 +178,7 @@ def train_trie(counts: DataFrame, most: int = TRIE_NODES) -> Trie:
                         .groupBy("k", "node").agg(*(F.first(c).alias(c) for c in ("context", "short_node", "short_context")),
                                                   F.sum("n").alias("n")), "trie")
     # a shorter context is seen at least as often as a longer one, so no node loses the ones it falls back to
-    return Trie(nodes.filter(F.col("n") >= threshold(nodes, most)).toPandas())
+    return Trie(nodes.filter(F.col("n") >= threshold(nodes, most)).toArrow().to_pandas())
 
 
 def discount(table: DataFrame) -> float:
@@ -267,7 +267,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     counts = materialise(word_counts(rows.filter(~F.col("held_out"))), "words")
     sizes = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count(F.lit(1)).alias("kinds")).first()
     least = threshold(counts, COMMON_WORDS)
-    common = counts.filter(F.col("n") >= least).toPandas()
+    common = counts.filter(F.col("n") >= least).toArrow().to_pandas()
     trie = train_trie(counts.withColumn("n", F.when(F.col("n") >= least, F.lit(1).cast("bigint")).otherwise(F.col("n"))))
     model = WordModel(trie, dict(zip(map(bytes, common["word"]), common["n"])), sizes["total"], sizes["kinds"],
                       discount(counts))
