@@ -31,6 +31,7 @@ DOCS_PER_LANGUAGE = 400
 UNKNOWN = "und"
 MARGIN = 2.0  # times the highest cross-entropy of the held-back texts of a language
 CACHED_WORDS = 400_000
+TEXTS = 1000
 LETTERS = re.compile(r"[^\W\d_]+")
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
@@ -223,8 +224,10 @@ def _identify(batches: Iterator[pd.DataFrame], models: LanguageModels) -> Iterat
 
     def texts() -> Iterator[list[str | None]]:
         for batch in batches:
-            keys.append(batch["doc_id"])
-            yield batch["text"].tolist()
+            for start in range(0, len(batch), TEXTS):  # the words of a whole batch would take much memory
+                part = batch.iloc[start:start + TEXTS]
+                keys.append(part["doc_id"])
+                yield part["text"].tolist()
 
     for sums in models.score_texts(texts()):
         yield pd.concat([keys.pop().reset_index(drop=True), models.predict(sums)], axis=1)

@@ -40,6 +40,7 @@ ORDER = 5
 TRIE_NODES = 500_000
 COMMON_WORDS = 100_000
 HELD_WORDS = 400_000
+TEXTS = 1000
 END = b"\n"
 STOPS = tuple(b".!?")
 LOG10 = np.log(10.0)
@@ -220,7 +221,8 @@ def _score(batches: Iterator[pa.RecordBatch], model: WordModel) -> Iterator[pa.R
     places: dict[bytes, int] = {}
     names: list[bytes] = []
     values = np.zeros((0, 5))
-    for batch in batches:
+    # the words of a whole batch would take much memory
+    for batch in (b.slice(start, TEXTS) for b in batches for start in range(0, b.num_rows, TEXTS)):
         texts = [tokens(t.as_py()) for t in batch.column("text").cast(pa.binary())]
         if not texts:
             continue
