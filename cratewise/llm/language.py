@@ -175,7 +175,9 @@ class LanguageModels:
         share = 1 / np.exp(-8 * (entropy - lowest[:, None])).sum(axis=1)
         letters = sums[:, -1] > 0
         names = np.array([*self.languages, UNKNOWN], object)
-        limit = np.array([self.limits.get(lang, np.inf) for lang in self.languages])
+        # a language without held-back texts takes the widest limit of the others
+        widest = max(self.limits.values(), default=np.inf)
+        limit = np.array([self.limits.get(lang, widest) for lang in self.languages])
         return pd.DataFrame({
             "lang_pred": names[np.where(letters, best, len(self.languages))], "score": np.where(letters, share, 0.0),
             "cross_entropy": np.where(letters, lowest, np.nan), "rejected": ~letters | (lowest > limit[best])})

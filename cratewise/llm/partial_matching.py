@@ -130,6 +130,8 @@ class Trie:
 
     def score(self, words: list[bytes]) -> np.ndarray:
         """log10 probability of each word with the space that ends it."""
+        if not words:
+            return np.zeros(0)
         codes, place, owner = spelled(words)
         hashed = [np.zeros(len(codes), np.uint64), *(hashes(codes, k) for k in range(1, ORDER + 2))]
         out = np.zeros(len(codes))
