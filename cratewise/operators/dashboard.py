@@ -224,7 +224,7 @@ def sku_allocation(star: StarSchema, targets: DataFrame | None = None) -> DataFr
     dem = (star.fact_demand.filter(F.col("OutstandingQty") > 0)
            .join(targets, ["SKUKey", "LocationKey"], "left_semi")
            .join(star.dim_customer.select("CustomerKey", "CustomerName"), "CustomerKey", "left")
-           .filter(F.col("CustomerName").isNotNull() & F.col("UnitPrice").isNotNull()))
+           .filter(F.col("CustomerName").isNotNull()))
     rows = (dem.groupBy("SKUKey", "LocationKey", "CustomerName", "UnitPrice", "ShipDateKey")
             .agg(exact_sum("OutstandingQty").alias("OutstandingQty")))
     inv = star.fact_inventory.join(targets.select("SKUKey").distinct(), "SKUKey", "left_semi")

@@ -34,11 +34,14 @@ def _coded(fact: DataFrame, star: StarSchema, sku: str = "SKUKey", loc: str = "L
 
 
 def production_remaining(orders: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Remaining pack quantity per raw item, site and ending date (null or negative count 0)."""
+    """Remaining pack quantity per raw item, site and ending date (null or negative count 0).
+
+    Orders without a date are kept: they still commit raw material.
+    """
     clean = orders.select(clean_text("item_no").alias("SKUCode"), clean_text("location_code").alias("LocationCode"),
                           F.col("ending_date").alias("Date"),
                           F.greatest(F.coalesce(F.col("remaining_qty"), F.lit(0.0)), F.lit(0.0)).alias("Packed"))
-    return resolve_raw_sku(clean.filter(F.col("SKUCode").isNotNull() & F.col("Date").isNotNull()), aliases)
+    return resolve_raw_sku(clean.filter(F.col("SKUCode").isNotNull()), aliases)
 
 
 def net_available_position(star: StarSchema, production: DataFrame) -> DataFrame:
@@ -102,7 +105,14 @@ def sku_shortage_alerts(positions: DataFrame, products: DataFrame, stock: DataFr
 
 
 def pack_schedule(shortages: DataFrame, products: DataFrame, raw_position: DataFrame) -> DataFrame:
-    """Pack runs: each gap packed the day before it ships, prorated by the commodity's raw pool."""
+    """Pack runs: each gap packed the day before it ships, prorated by the commodity's raw pool.
+
+    A gap that lasts several days is packed once, so a run covers only what the gap exceeds all
+    earlier ones of its item and site by. The raw pool is used up day by day.
+    """
+    earlier = Window.partitionBy("SKUCode", "LocationCode").orderBy("Date").rowsBetween(Window.unboundedPreceding, -1)
+    shortages = (shortages.withColumn("_new", F.col("Gap") - F.coalesce(F.max("Gap").over(earlier), F.lit(0.0)))
+                 .filter(F.col("_new") > 0))
     lbs = F.coalesce(F.col("PackWeight"), F.lit(DEFAULT_CASE_LBS))
     prod = products.select("SKUCode", F.col("ProductDescription").alias("description"),
                            F.col("Commodity").alias("commodity"), lbs.alias("_case_lbs"))
@@ -110,37 +120,50 @@ def pack_schedule(shortages: DataFrame, products: DataFrame, raw_position: DataF
             .select(F.col("SKUCode").alias("skuCode"), "description", "commodity",
                     F.col("LocationCode").alias("location"), F.col("Severity").alias("severity"),
                     F.date_sub("Date", 1).alias("packDate"), F.col("Date").alias("shipDate"),
-                    F.ceil("Gap").cast("bigint").alias("suggestedPackQty"), "_case_lbs"))
+                    F.ceil("_new").cast("bigint").alias("suggestedPackQty"), "_case_lbs"))
     runs = runs.withColumn("rawLbsRequired", F.col("suggestedPackQty") * F.col("_case_lbs") / F.lit(PACK_YIELD))
     pool = (raw_position.join(prod, "SKUCode")
             .groupBy(F.col("LocationCode").alias("location"), "commodity")
             .agg(exact_sum(F.greatest(F.col("Position"), F.lit(0.0)) * F.col("_case_lbs")).alias("availableLbs")))
     need = runs.groupBy("location", "commodity", "packDate").agg(exact_sum("rawLbsRequired").alias("_required"))
-    ratio = F.when(F.col("_required") > 0,
-                   F.least(F.coalesce(F.col("availableLbs"), F.lit(0.0)) / F.col("_required"), F.lit(1.0))) \
+    before = (Window.partitionBy("location", "commodity").orderBy("packDate")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    need = (need.withColumn("_used", F.coalesce(F.sum("_required").over(before), F.lit(0.0)))
+            .join(pool, ["location", "commodity"], "left")
+            .withColumn("availableLbs", F.greatest(F.coalesce(F.col("availableLbs"), F.lit(0.0)) - F.col("_used"), F.lit(0.0))))
+    ratio = F.when(F.col("_required") > 0, F.least(F.col("availableLbs") / F.col("_required"), F.lit(1.0))) \
         .otherwise(F.lit(1.0))
     out = (runs.join(need, ["location", "commodity", "packDate"])
-           .join(pool, ["location", "commodity"], "left")
            .withColumn("fillRatio", ratio))
     run_id = F.concat_ws("-", F.col("skuCode"), F.col("location"), date_key("packDate").cast("string"))
     return out.select(
         run_id.alias("id"), "skuCode", "description", "commodity", "location", "severity", "packDate", "shipDate",
         "suggestedPackQty", F.floor(F.col("suggestedPackQty") * F.col("fillRatio")).cast("bigint").alias("feasiblePackQty"),
-        "rawLbsRequired", F.coalesce(F.col("availableLbs"), F.lit(0.0)).alias("availableLbs"),
+        "rawLbsRequired", "availableLbs",
         (F.col("fillRatio") < 1).alias("rawConstrained"), "fillRatio")
 
 
-def pack_projection(runs: DataFrame, positions: DataFrame, days: int = PROJECTION_DAYS) -> DataFrame:
-    """Running opening + inbound + packed − demand per pack run over ``days`` days from packing."""
+def stock_on_hand(star: StarSchema) -> DataFrame:
+    """Inventory on hand per item, site and snapshot date."""
+    return (_coded(star.fact_inventory, star).groupBy("SKUCode", "LocationCode", date_from_key("DateKey").alias("Date"))
+            .agg(exact_sum("InventoryOnHand").alias("InventoryOnHand")))
+
+
+def pack_projection(runs: DataFrame, positions: DataFrame, on_hand: DataFrame, days: int = PROJECTION_DAYS) -> DataFrame:
+    """Running opening + inbound + packed − demand per pack run over ``days`` days from packing.
+
+    A run opens with the latest stock counted on or before its pack day.
+    """
     grid = runs.select("id", F.col("skuCode").alias("SKUCode"), F.col("location").alias("LocationCode"),
                        "packDate", "feasiblePackQty",
                        F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_d"))
     grid = grid.withColumn("Date", F.date_add("packDate", F.col("_d")))
     pos = positions.select(*POSITION_KEY, "InventoryOnHand", "Inbound", "Demand")
     joined = grid.join(pos, POSITION_KEY, "left")
-    opening = (positions.select("SKUCode", "LocationCode", F.col("Date").alias("packDate"),
-                                F.col("InventoryOnHand").alias("_open")))
-    joined = joined.join(opening, ["SKUCode", "LocationCode", "packDate"], "left")
+    opening = (runs.select("id", F.col("skuCode").alias("SKUCode"), F.col("location").alias("LocationCode"), "packDate")
+               .join(on_hand, ["SKUCode", "LocationCode"]).filter(F.col("Date") <= F.col("packDate"))
+               .groupBy("id").agg(F.max_by("InventoryOnHand", "Date").alias("_open")))
+    joined = joined.join(opening, "id", "left")
     pack = F.when(F.col("_d") == 0, F.col("feasiblePackQty")).otherwise(F.lit(0))
     flow = F.coalesce(F.col("Inbound"), F.lit(0.0)) + pack - F.coalesce(F.col("Demand"), F.lit(0.0))
     running = Window.partitionBy("id").orderBy("_d").rowsBetween(Window.unboundedPreceding, 0)
@@ -176,7 +199,8 @@ def pack_queue(runs: DataFrame, approvals: DataFrame | None = None, severity: st
     return (shown.withColumn("_j", F.lit(1)).join(F.broadcast(counts), "_j").drop("_j")
             .select("id", "skuCode", "location", "severity", "severityRank", "packDate", "shipDate",
                     "suggestedPackQty", "feasiblePackQty", "rawShortfallPct", "approved",
-                    "criticalRuns", "highRuns", "approvedRuns"))
+                    "criticalRuns", "highRuns", "approvedRuns")
+            .orderBy("severityRank", "packDate", "id"))
 
 
 def pack_day_status(runs: DataFrame, projection: DataFrame) -> DataFrame:

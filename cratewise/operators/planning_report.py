@@ -272,6 +272,7 @@ def merge_planning_snapshots(new_positions: DataFrame,
     """
     rows = new_positions.select(*POSITION_COLUMNS)
     if stored is not None:
-        rows = stored.select(*POSITION_COLUMNS).unionByName(rows)
+        kept = stored.join(rows.select("report_file").distinct(), "report_file", "left_anti")
+        rows = kept.select(*POSITION_COLUMNS).unionByName(rows)
     rows = rows.dropDuplicates(["report_file", "StartRow", "SnapshotDate"])
     return newest_report_rows(rows)

@@ -41,7 +41,7 @@ def alert_drilldown(lines: DataFrame, alerts: DataFrame) -> DataFrame:
         F.sum("OrderedQty").alias("CustomerDemand"), F.sum("Alloc").alias("CustomerAlloc"),
         F.min("Tier").alias("BestTier"))
     revenue = rows.groupBy("AlertID").agg(
-        exact_sum(q * (F.lit(1.0) - F.col("FlatRate")) * p).alias("_flat"),
+        exact_sum(rj(q * (F.lit(1.0) - F.col("FlatRate"))) * p).alias("_flat"),
         exact_sum(F.col("Alloc") * p).alias("_tier"))
     revenue = revenue.select(
         "AlertID",

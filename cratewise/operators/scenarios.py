@@ -73,15 +73,20 @@ def tier_summary(allocation: DataFrame) -> DataFrame:
 
 
 def revenue_impact(allocation: DataFrame) -> DataFrame:
-    """Tiered against flat revenue per scenario and tier, and per scenario (tier null)."""
+    """Tiered against flat revenue per scenario and tier, and per scenario (tier null).
+
+    Orders without a tier count in the scenario's total only; an order without a price adds 0.
+    """
     price = F.col("Unit_Price")
     saved = F.col("Revenue_Saved")
+    total = lambda amount: F.coalesce(exact_sum(amount), F.lit(0.0))
     return allocation.rollup("scenario_id", "priority_tier").agg(
-        exact_sum(F.col("Final_Allocated_Qty") * price).alias("TieredRevenue"),
-        exact_sum(F.col("Flat_Allocated_Qty") * price).alias("FlatRevenue"),
-        exact_sum(saved).alias("NetSaved"),
+        total(F.col("Final_Allocated_Qty") * price).alias("TieredRevenue"),
+        total(F.col("Flat_Allocated_Qty") * price).alias("FlatRevenue"),
+        total(saved).alias("NetSaved"),
         F.coalesce(exact_sum(F.when(saved > 0, saved)), F.lit(0.0)).alias("GrossSaved"),
-    ).filter(F.col("scenario_id").isNotNull())
+        F.grouping("priority_tier").alias("_total"),
+    ).filter(F.col("scenario_id").isNotNull() & ((F.col("_total") == 1) | F.col("priority_tier").isNotNull())).drop("_total")
 
 
 def customer_impact(allocation: DataFrame) -> DataFrame:

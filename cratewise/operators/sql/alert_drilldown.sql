@@ -18,7 +18,7 @@ FROM (
 ) l
 JOIN (
     SELECT c.AlertID,
-        CAST(sum(CAST(c.OrderedQty * (1.0 - x.FlatRate) * c.UnitPrice AS DECIMAL(38, 6))) AS DOUBLE) AS flat_rev,
+        CAST(sum(CAST(floor(c.OrderedQty * (1.0 - x.FlatRate) + 0.5) * c.UnitPrice AS DECIMAL(38, 6))) AS DOUBLE) AS flat_rev,
         CAST(sum(CAST((c.OrderedQty - CAST(floor(c.OrderedQty * CASE WHEN c.Tier = 'Tier 1' THEN 0.0
                                        WHEN c.Tier = 'Tier 2' THEN least(x.FlatRate * 0.5, 1.0)
                                        ELSE least(x.FlatRate * 2.0, 1.0) END + 0.5) AS BIGINT)) * c.UnitPrice

@@ -15,11 +15,11 @@ FROM (
         FROM (SELECT d.SKUKey, d.LocationKey, d.DimCustomerName AS CustomerName, d.UnitPrice, d.ShipDateKey,
                   sum(d.OutstandingQty) AS OutstandingQty
               FROM f_demand d JOIN worst w USING (SKUKey, LocationKey)
-              WHERE d.OutstandingQty > 0 AND d.DimCustomerName IS NOT NULL AND d.UnitPrice IS NOT NULL
+              WHERE d.OutstandingQty > 0 AND d.DimCustomerName IS NOT NULL
               GROUP BY ALL) g
         JOIN (SELECT SKUKey, LocationKey, sum(OutstandingQty) AS D
               FROM f_demand d JOIN worst w USING (SKUKey, LocationKey)
-              WHERE d.OutstandingQty > 0 AND d.DimCustomerName IS NOT NULL AND d.UnitPrice IS NOT NULL
+              WHERE d.OutstandingQty > 0 AND d.DimCustomerName IS NOT NULL
               GROUP BY ALL) t USING (SKUKey, LocationKey)
         LEFT JOIN (SELECT i.SKUKey, i.LocationKey, sum(i.NetAvailable) AS net
                    FROM f_inventory i JOIN worst w USING (SKUKey, LocationKey)

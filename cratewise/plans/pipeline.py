@@ -21,7 +21,7 @@ from cratewise.operators import planning_report as pr
 from cratewise.operators import star as st
 from cratewise.operators.keys import checkpoint_dir
 from cratewise.operators.staging import Staged, clean_inbound_report, clean_sales_report
-from cratewise.sources.tables import read_raw
+from cratewise.sources.tables import read_raw, table_path
 
 
 @dataclass(frozen=True)
@@ -109,9 +109,15 @@ _published: dict[tuple[str, str], st.StarSchema] = {}
 _staged: dict[tuple[str, str], Reports] = {}
 
 
+def _state(spark: SparkSession, root: str) -> tuple[str, str]:
+    """The application, and a digest of the report files under ``root`` as they are now."""
+    files = [spark.read.parquet(table_path(root, name)).inputFiles()
+             for name in ("sales_lines", "inbound_lines", "planning_cells")]
+    return spark.sparkContext.applicationId, hashlib.sha1(repr([root, *map(sorted, files)]).encode()).hexdigest()
+
+
 def _star_folder(spark: SparkSession, root: str) -> str:
-    app = spark.sparkContext.applicationId
-    digest = hashlib.sha1(f"{app}|{os.path.abspath(root)}".encode()).hexdigest()[:16]
+    digest = hashlib.sha1("|".join(_state(spark, root)).encode()).hexdigest()[:16]
     return os.path.join(checkpoint_dir(spark), "cratewise-star", digest)
 
 
@@ -168,8 +174,9 @@ def publish_staged(rep: Reports, folder: str) -> Reports:
 
 
 def star_for(spark: SparkSession, root: str) -> st.StarSchema:
-    """The star schema of the report tables under ``root``, built once per application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(root))
+    """The star schema of the report tables under ``root``, built once per application and again
+    when report files arrive."""
+    key = _state(spark, root)
     with _lock:
         star = _published.get(key)
         if star is None:
@@ -185,7 +192,7 @@ def star_for(spark: SparkSession, root: str) -> st.StarSchema:
 def staged_for(spark: SparkSession, root: str) -> Reports:
     """The staged report tables behind ``star_for(spark, root)``."""
     star_for(spark, root)
-    return _staged[(spark.sparkContext.applicationId, os.path.abspath(root))]
+    return _staged[_state(spark, root)]
 
 
 def sku_aliases_for(spark: SparkSession, root: str) -> DataFrame:

@@ -410,7 +410,7 @@ def pack_schedule(spark: SparkSession, root: str) -> DataFrame:
 
 def pack_projection(spark: SparkSession, root: str) -> DataFrame:
     runs, positions = _pack_runs(spark, root)
-    return pk.pack_projection(runs, positions)
+    return pk.pack_projection(runs, positions, pk.stock_on_hand(star_for(spark, root)))
 
 
 def pack_queue(spark: SparkSession, root: str) -> DataFrame:
@@ -419,7 +419,7 @@ def pack_queue(spark: SparkSession, root: str) -> DataFrame:
 
 def pack_day_status(spark: SparkSession, root: str) -> DataFrame:
     runs, positions = _pack_runs(spark, root)
-    return pk.pack_day_status(runs, pk.pack_projection(runs, positions))
+    return pk.pack_day_status(runs, pk.pack_projection(runs, positions, pk.stock_on_hand(star_for(spark, root))))
 
 
 # ---------------------------------------------------------------- exports and digests

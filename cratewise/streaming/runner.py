@@ -30,7 +30,9 @@ def fold_stream(stream: DataFrame, state_folder: str, checkpoint: str,
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
         previous = storage.version_path(state_folder, epoch)
-        state = spark.read.parquet(previous) if epoch > 0 and storage.exists(spark, previous) else None
+        if epoch > 0 and not storage.exists(spark, previous):
+            raise RuntimeError(f"the checkpoint has seen {epoch} batches, but their state {previous} is missing")
+        state = spark.read.parquet(previous) if epoch > 0 else None
         new_state = fold(state, batch, epoch)
         new_state.write.mode("overwrite").parquet(storage.version_path(state_folder, epoch + 1))
 

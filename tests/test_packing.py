@@ -55,3 +55,12 @@ def test_projection_and_status(spark, small_dir, runs):
     status = queries.pack_day_status(spark, small_dir).toPandas()
     assert set(status.status) <= {"At Risk", "Pack Day", "Planned"}
     assert (status[status.projectedInventory < 0].status == "At Risk").all()
+
+
+def test_packing_never_uses_more_than_the_raw_pool(runs):
+    """Each day starts with what the days before left, and its runs fit into that."""
+    for _, pool in runs.groupby(["location", "commodity"]):
+        used = 0.0
+        for _, day in pool.sort_values("packDate").groupby("packDate"):
+            used += (day.rawLbsRequired * day.fillRatio).sum()
+        assert used <= pool.availableLbs.max() + 1e-6
