@@ -2,6 +2,7 @@
 
 from cratewise.sources.tables import RAW_TABLES, read_raw, read_table, write_table
 from cratewise.sources.json_records import nest_records, write_json_records
+from cratewise.sources.report_lines import INBOUND, SALES, load_line_workbooks
 from cratewise.sources.workbook import extract_workbook_cells
 
 __all__ = [
@@ -12,4 +13,7 @@ __all__ = [
     "nest_records",
     "write_json_records",
     "extract_workbook_cells",
+    "INBOUND",
+    "SALES",
+    "load_line_workbooks",
 ]
