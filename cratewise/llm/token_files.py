@@ -16,19 +16,20 @@ documents, a null document id sorts first, other columns of the input are not re
 from __future__ import annotations
 
 import zlib
-from array import array
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_SCHEMA = ("shard int, block int, shard_start bigint, doc_ids array<bigint>, lengths array<bigint>, "
                 "n_ids bigint, width int, packed binary")
 IDS_PER_BLOCK = 1 << 18
-CACHED_WORDS = 700_000
+BYTES_AT_ONCE = 1 << 24
 
 
 def pack_ids(ids: np.ndarray, width: int) -> bytes:
@@ -64,24 +65,36 @@ def unpack_ids(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:
     return columns.T.reshape(-1)[start - first * 64:stop - first * 64]
 
 
+def take_lists(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """Lists ``index`` end to end, of lists that lie in ``values`` at ``starts``."""
+    sizes = lengths[index]
+    ends = np.cumsum(sizes)
+    return values[np.arange(ends[-1]) + np.repeat(starts[index] - ends + sizes, sizes)]
+
+
 class WordIds:
-    """Encodes texts word by word with a cache, for tokenizers that drop white space.
+    """Encodes texts by their distinct words, for tokenizers that drop white space.
 
-    Such a tokenizer gives the same ids for a text as for its space-separated words one after
-    the other. Where capitals and a mark at the end of a word provably don't matter to the ids of
-    the rest, the cache shares the entries of such variants.
+    Such a tokenizer gives the same ids for a text as for its space-separated words one after the
+    other. Words of Latin letters need no normalising or splitting but small letters; they go to the
+    model directly, without the full stop or comma behind them.
     """
 
-    def __init__(self, tokenizer, cached: int = CACHED_WORDS):
-        self.tokenizer, self.cached = tokenizer, cached
-        self.known: dict[str, bytes] = {"": b""}
+    LETTERS = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+"
+
+    def __init__(self, tokenizer):
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self.tokenizer = tokenizer
         ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-        letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-        self.folds = ids(letters) == ids(letters.lower()) and all(ids(c) == ids(c.lower()) for c in letters)
-        self.marks = tuple(m for m in ".," if ids("ab" + m) == ids("ab") + ids(m))
-        # small letters alone are one word to the model, with nothing to normalise or split
-        self.plain = all([t.id for t in tokenizer.model.tokenize(w)] == ids(w)
-                         for w in (letters.lower(), *letters.lower(), "thes", "unbelievably", "ing"))
+        small = [chr(c) for c in (*range(0x61, 0x7b), *range(0xdf, 0xf7), *range(0xf8, 0x100))]
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.as_bytes = str.maketrans({c: as_bytes.pre_tokenize_str(c)[0][0] for c in small})
+        samples = [*small, "".join(small), "thes", "unbelievably", "ing", "stra\u00dfe", "\u00fcber"]
+        # whether the short way gives the tokenizer's own ids, capitals and marks included
+        self.plain = (self.letter_ids(samples) == [ids(w) for w in samples]
+                      and all(ids(w) == ids(w.upper()) for w in small if w.upper() != "SS" and w.upper() < "\u0100")
+                      and all(ids("ab" + m) == ids("ab") + ids(m) for m in ".,"))
 
     @staticmethod
     def suits(tokenizer) -> bool:
@@ -89,41 +102,46 @@ class WordIds:
         ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
         return not ids(" \n ") and ids("one two\n 3") == ids("one") + ids("two") + ids("3")
 
-    def base(self, word: str) -> tuple[str, str]:
-        """The part of a word to look up and the mark that follows it."""
-        if not word.isascii():
-            return word, ""
-        if self.folds and "<|" not in word:
-            word = word.lower()
-        if len(word) > 1 and word[-1] in self.marks and word[-2].isalpha():
-            return word[:-1], word[-1]
-        return word, ""
-
-    def learn(self, words: set[str]) -> None:
-        known = self.known
-        parts = {w: self.base(w) for w in words}
-        new = list({p for pair in parts.values() for p in pair}.difference(known))
-        other = []
-        for word in new:
-            if self.plain and word.isascii() and word.isalpha() and word.islower():
-                known[word] = array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
-            else:
-                other.append(word)
-        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            known[word] = array("I", found.ids).tobytes()
-        for word, (stem, mark) in parts.items():
-            known[word] = known[stem] + known[mark]
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            if new := set(words).difference(self.known):
-                if len(self.known) > self.cached:
-                    self.known = {"": b""}
-                    new = set(words)
-                self.learn(new)
-            yield b"".join(map(self.known.__getitem__, words))
+    def letter_ids(self, words: list[str]) -> list[list[int]]:
+        """The ids of words of small letters."""
+        tokens = self.tokenizer.model.tokenize
+        return [[t.id for t in tokens(w)] for w in " ".join(words).translate(self.as_bytes).split(" ")]
+
+    def word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of distinct words end to end, and where each word's ids start and how many they are."""
+        plain = pc.match_substring_regex(words, f"^{self.LETTERS}[.,]?$") if self.plain else pa.array([False] * len(words))
+        is_plain = plain.to_numpy(zero_copy_only=False)
+        short = words.filter(plain)
+        stems = pc.utf8_lower(pc.utf8_rtrim(short, ".,")).dictionary_encode()
+        rest = [".", ",", "", *words.filter(pc.invert(plain)).to_pylist()]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
+        if len(stems.dictionary):
+            found += self.letter_ids(stems.dictionary.to_pylist())
+        values = np.fromiter(chain.from_iterable(found), np.uint32)
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        # every word is a stem or an odd word, then a mark or nothing
+        parts = np.full((len(words), 2), 2)
+        parts[~is_plain, 0] = np.arange(3, len(rest))
+        parts[is_plain, 0] = stems.indices.to_numpy() + len(rest)
+        stop, comma = (pc.ends_with(short, m).to_numpy(zero_copy_only=False) for m in ".,")
+        parts[is_plain, 1] = np.where(stop, 0, np.where(comma, 1, 2))
+        values = take_lists(values, np.cumsum(lengths) - lengths, lengths, parts.ravel())
+        lengths = lengths[parts].sum(axis=1)
+        return values, np.cumsum(lengths) - lengths, lengths
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, without nulls among the texts."""
+        if not len(texts):
+            return
+        sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // BYTES_AT_ONCE
+        for start, stop in pairwise([0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]):
+            split = pc.split_pattern(pc.replace_substring(texts[start:stop], "\n", " "), " ")
+            words = split.flatten().dictionary_encode()
+            ids = self.word_ids(words.dictionary)
+            index = words.indices.to_numpy()
+            last = np.cumsum(pc.list_value_length(split).to_numpy())
+            for a, b in pairwise([0, *last.tolist()]):
+                yield take_lists(*ids, index[a:b])
 
 
 def _encode_blocks(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int,
@@ -135,14 +153,14 @@ def _encode_blocks(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_i
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    whole = lambda texts: (np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts)
+    whole = lambda texts: (np.array(tokenizer.encode(t.as_py(), add_special_tokens=False).ids, np.uint32) for t in texts)
     encode = WordIds(tokenizer).encode if WordIds.suits(tokenizer) else whole
     shard, block, start = TaskContext.get().partitionId(), 0, 0
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], np.uint32)
     doc_ids, lengths, parts, held = [], [], [], 0
 
     def full() -> pa.RecordBatch:
-        ids = np.frombuffer(b"".join(parts), "<u4")
+        ids = np.concatenate(parts)
         return pa.RecordBatch.from_arrays(
             [pa.array([shard], pa.int32()), pa.array([block], pa.int32()), pa.array([start], pa.int64()),
              pa.array([doc_ids], pa.list_(pa.int64())), pa.array([lengths], pa.list_(pa.int64())),
@@ -151,10 +169,10 @@ def _encode_blocks(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_i
             names=["shard", "block", "shard_start", "doc_ids", "lengths", "n_ids", "width", "packed"])
 
     for batch in batches:
-        texts = [t or "" for t in batch.column("text").to_pylist()]
+        texts = pc.fill_null(batch.column("text").cast(pa.large_string()), "")
         for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(texts)):
             doc_ids.append(doc_id)
-            lengths.append(len(ids) // 4 + 1)
+            lengths.append(len(ids) + 1)
             parts += (ids, end)
             held += lengths[-1]
             if held >= per_block:
