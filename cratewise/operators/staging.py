@@ -154,3 +154,10 @@ def stage_sales_rows(raw: DataFrame) -> Staged:
     )
     good, bad = _split(typed, "SKUCode", "ShipmentDate", "_date_text")
     return Staged(good.drop("_date_text"), bad)
+
+
+def rejected_per_file(raw: DataFrame, item: str, date: str) -> DataFrame:
+    """Lines of each report file and how many lack an item or a readable date; copies count once."""
+    rejected = clean_text(item).isNull() | parse_date(date).isNull()
+    return (raw.groupBy("report_file", "report_row").agg(F.max(rejected).alias("_rejected"))
+            .groupBy("report_file").agg(F.count(F.lit(1)).alias("Total"), F.count_if("_rejected").alias("Rejected")))

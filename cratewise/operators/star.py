@@ -153,10 +153,14 @@ def dim_location(inbound: DataFrame, sales: DataFrame, planning_header: DataFram
                         F.lit(None).cast("string").alias("Region"))
 
 
+def vendor_names(inbound: DataFrame) -> DataFrame:
+    """The name on the first report row of each vendor code."""
+    return _first_by_row(inbound.filter(F.col("VendorCode").isNotNull()), "VendorCode", ["VendorName"])
+
+
 def dim_vendor(inbound: DataFrame) -> DataFrame:
     """One name per vendor code: the name on the code's first report row; keys in code order."""
-    first = _first_by_row(inbound.filter(F.col("VendorCode").isNotNull()), "VendorCode", ["VendorName"])
-    return with_dense_key(first, "VendorKey", ["VendorCode"]).select("VendorKey", "VendorCode", "VendorName")
+    return with_dense_key(vendor_names(inbound), "VendorKey", ["VendorCode"]).select("VendorKey", "VendorCode", "VendorName")
 
 
 def dim_customer(sales: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cratewise.operators import analysis as an
 from cratewise.operators import exports as ex
+from cratewise.operators import follow_up as fu
 from cratewise.operators import dashboard as db
 from cratewise.operators import packing as pk
 from cratewise.operators import planning as pl
@@ -520,3 +521,45 @@ def staging_quarantine(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(planning.select("report_file", F.lit(None).cast("int").alias("report_row"), "reason")
                          .withColumn("source", F.lit("planning_cells")))
             .select("source", "report_file", "report_row", "reason"))
+
+
+# ---------------------------------------------------------------- follow-up lists
+
+
+def vendor_fill_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Received against expected cases per vendor and week, worst fill first."""
+    return fu.vendor_fill_scorecard(clean_inbound_report(spark, root))
+
+
+def stock_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Items that run out or outlive their shelf life, per site."""
+    return fu.stock_risk(_star(spark, root))
+
+
+def transfer_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Transfers that cover short sites from spare stock, and what stays uncovered."""
+    return fu.transfer_plan(_star(spark, root))
+
+
+def donation_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Donated cases a day per site, commodity and week."""
+    return fu.donation_trend(_star(spark, root))
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Good cases expected per site, commodity and day for the coming 14 days."""
+    return fu.demand_forecast(_star(spark, root))
+
+
+def quarantine_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Share of rejected report rows per site and report day, beside the previous report's."""
+    cells = _cells(spark, root)
+    rejected = pr.planning_positions(cells).rejected.select("report_file").distinct().withColumn("_bad", F.lit(1))
+    planning = (cells.select("report_file").distinct().join(rejected, "report_file", "left")
+                .select("report_file", F.lit(1).cast("bigint").alias("Total"),
+                        F.coalesce("_bad", F.lit(0)).cast("bigint").alias("Rejected")))
+    inbound = sg.rejected_per_file(read_raw(spark, root, "inbound_lines"), "item_no", "delivery_date")
+    sales = sg.rejected_per_file(read_raw(spark, root, "sales_lines"), "item_no", "shipment_date")
+    return fu.quarantine_trend(inbound.withColumn("Report", F.lit("inbound"))
+                               .unionByName(sales.withColumn("Report", F.lit("sales")))
+                               .unionByName(planning.withColumn("Report", F.lit("planning"))))
