@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain, pairwise
 
 import numpy as np
@@ -144,17 +144,25 @@ class WordIds:
                 yield take_lists(*ids, index[a:b])
 
 
+@lru_cache(1)
+def _encoder(tokenizer_json: str) -> Callable[[pa.Array], Iterator[np.ndarray]]:
+    """Encodes texts to ids; kept for the next tasks of the same Python worker."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    if WordIds.suits(tokenizer):
+        return WordIds(tokenizer).encode
+    return lambda texts: (np.array(tokenizer.encode(t.as_py(), add_special_tokens=False).ids, np.uint32) for t in texts)
+
+
 def _encode_blocks(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int,
                    width: int, per_block: int) -> Iterator[pa.RecordBatch]:
     import os
 
     from pyspark import TaskContext
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    whole = lambda texts: (np.array(tokenizer.encode(t.as_py(), add_special_tokens=False).ids, np.uint32) for t in texts)
-    encode = WordIds(tokenizer).encode if WordIds.suits(tokenizer) else whole
+    encode = _encoder(tokenizer_json)
     shard, block, start = TaskContext.get().partitionId(), 0, 0
     end = np.array([end_id], np.uint32)
     doc_ids, lengths, parts, held = [], [], [], 0
