@@ -68,6 +68,19 @@ def test_token_files_round_trip(spark, docs, tmp_path):
         start += row.n_tokens
 
 
+def test_words_encode_like_the_library():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    # made-up strings of marks, capitals and letters that are easy to get wrong
+    texts = ["", "\n", " a", "\u00dcn\u00efcode. ISS,, \u0130stanbul \u00df. \u1e9e x.,y ...", "a\u0301b <|endoftext|> don't 12,5",
+             "tab\tnbsp\u00a0x \u00d7 \u00f7a", "z" * 3000, "a\r\nb\x0bc\x00d e\u200bf", "Same same SAME, same."]
+    words = token_files.WordIds(library)
+    assert words.plain and not list(words.encode(pa.array([], pa.large_string())))
+    assert ([ids.tolist() for ids in words.encode(pa.array(texts, pa.large_string()))]
+            == [library.encode(t, add_special_tokens=False).ids for t in texts])
+
+
 def test_pieces_equal_the_library(docs):
     import sentencepiece
     file = tokenizer("piece_bpe_32k.model")
