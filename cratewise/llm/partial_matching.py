@@ -1,31 +1,22 @@
-"""Language-model scores by prediction by partial matching (PPM) down to bytes.
+"""Language-model scores by prediction by partial matching (PPM) over the bytes of running text.
 
-A text counts as its words (runs of anything but ASCII white space, A-Z in lower case) and one end.
-The model tries the longest known continuation first and escapes to shorter ones:
+A text counts as its words (runs of anything but ASCII white space, A-Z in lower case) with a space
+after each, and one end. Every byte is predicted from the ``ORDER`` bytes before it, across words. A
+byte that never followed them escapes to the next shorter context, which leaves out the bytes that the
+longer one already ruled out (symbol exclusion). Escapes are estimated from how many continuations
+each context length has seen only once or twice.
 
-1. a whole sentence that the training part holds (elsewhere, for a text of the training part);
-2. a whole common word;
-3. the bytes of the word and the space that ends it, each from up to ``ORDER`` bytes before.
+All contexts of the training part are kept, in a table that grows with the corpus. Texts are taken in
+chunks of about ``CHUNK_BYTES``; each chunk gets the values of its own distinct contexts and words by
+joins, so no task holds the whole model.
 
-In the byte contexts, a byte that never followed escapes to the next shorter context, which leaves
-out the bytes that the longer one already ruled out (symbol exclusion). Every level learns only what
-the level above did not know (update exclusion): a common word counts once for the bytes. Escapes are
-estimated from how many things each level has seen only once or twice.
-
-The byte-context trie is kept as sorted arrays of hashes. Only contexts seen often enough to keep it
-within ``TRIE_NODES`` nodes take part, and at most ``COMMON_WORDS`` words count as common, which
-bounds what each task holds at any size of the corpus. Sentences are looked up by a join.
-
-The word counts also give a plain word model with add-one smoothing as a yardstick, for which the
-words that aren't common are joined with the whole count table.
+The word counts also give a plain word model with add-one smoothing as a yardstick.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -33,16 +24,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratewise.llm.language import hashes
 from cratewise.llm.storage import materialise
 
-ORDER = 5
-TRIE_NODES = 500_000
-COMMON_WORDS = 100_000
-HELD_WORDS = 400_000
+ORDER = 5  # with the byte that follows, a context fits into a 64-bit number
+CHUNK_BYTES = 32_000_000
+GROUP_GRAMS = 100_000
 TEXTS = 1000
 END = b"\n"
-STOPS = tuple(b".!?")
 LOG10 = np.log(10.0)
 
 
@@ -51,211 +39,178 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter = Counter()
+def grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of the texts as the lowest byte of a number, below the ``ORDER`` bytes before it, and
+    where each text starts. Ends stand before the first word."""
+    spelled = [END * ORDER + b" ".join(words) for words in texts]
+    lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))
+    codes = np.frombuffer(b"".join(spelled), np.uint8).astype(np.int64)
+    out = codes.copy()
+    for back in range(1, ORDER + 1):
+        out[back:] |= codes[:-back] << (8 * back)
+    starts = np.cumsum(lengths) - lengths
+    scored = np.ones(len(codes), bool)
+    scored[starts[:, None] + np.arange(ORDER)] = False
+    return out[scored], starts - ORDER * np.arange(len(starts))
+
 
-    def out() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of a whole batch would take much memory."""
+    return (b.slice(start, TEXTS) for b in batches for start in range(0, b.num_rows, TEXTS))
 
-    for batch in batches:
-        for text in batch.column("text").cast(pa.binary()):
-            counts.update(tokens(text.as_py()))
-            if len(counts) > HELD_WORDS:
-                yield out()
-                counts.clear()
-    yield out()
 
+def _summed(keys: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    distinct, group = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, np.bincount(group, np.concatenate(times), len(distinct)).astype(np.int64)
 
-def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``(word, n)`` over whole texts; the end of a text counts as the word ``\\n``."""
-    return (docs.select(F.col(text).alias("text")).mapInArrow(_count_words, "word binary, n bigint")
-            .groupBy("word").agg(F.sum("n").alias("n")))
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts with the number of their chunk, and after them the chunk's distinct grams and words,
+    each with its count in training texts."""
+    from pyspark import TaskContext
 
-def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of the words, each between spaces, their places in the word, and the word's number."""
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
-    codes = np.frombuffer(b" " + b"  ".join(words) + b" ", np.uint8).astype(np.uint64)
-    starts = np.cumsum(lengths) - lengths
-    return codes, np.arange(len(codes)) - np.repeat(starts, lengths), np.repeat(np.arange(len(words)), lengths)
-
-
-def _count_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each node of the trie is a context and the byte after it, known by hashes of both."""
-    for batch in batches:
-        words = batch.column("word").to_pylist()
-        if not words:
-            continue
-        codes, place, owner = spelled(words)
-        times = batch.column("n").to_numpy()[owner]
-        hashed = [np.zeros(len(codes), np.uint64), *(hashes(codes, k) for k in range(1, ORDER + 2))]
-        for k in range(ORDER + 1):
-            at = np.flatnonzero(place >= max(k, 1))
-            _, first, group = np.unique(hashed[k + 1][at], return_index=True, return_inverse=True)
-            n = np.bincount(group, times[at]).astype(np.int64)
-            at = at[first]
-            shorter = max(k - 1, 0)
-            columns = [hashed[k + 1][at], hashed[k][at - 1], hashed[shorter + 1][at], hashed[shorter][at - 1]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(at), k, np.int32)), *(pa.array(c.view(np.int64)) for c in columns), pa.array(n)],
-                names=["k", "node", "context", "short_node", "short_context", "n"])
-
-
-class Trie:
-    """Byte contexts with their counts, as sorted arrays for each context length."""
-
-    def __init__(self, nodes: pd.DataFrame):
-        self.nodes, self.contexts, self.less = [], [], []
-        for k in range(ORDER + 1):
-            rows = nodes[nodes["k"] == k]
-            node, n = (rows[c].to_numpy() for c in ("node", "n"))
-            one, two = (n == 1).sum(), (n == 2).sum()
-            self.less.append(min(0.9, max(0.1, one / (one + 2 * two))) if one else 0.5)
-            order = np.argsort(node.view(np.uint64))
-            self.nodes.append((node.view(np.uint64)[order], n[order].astype(np.float64)))
-            context, first, group = np.unique(rows["context"].to_numpy().view(np.uint64), return_index=True,
-                                              return_inverse=True)
-            total, kinds = np.bincount(group, n), np.bincount(group)
-            left, left_kinds = np.zeros(len(total)), np.zeros(len(total))
+    chunk, size, keys, times, words = TaskContext.get().partitionId() << 33, 0, [], [], Counter()
+    kinds: dict[str, pa.DataType] = {}
+
+    def out(size: int, **columns: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.full(size, chunk)),
+                                           *(columns.get(c, pa.nulls(size, kind)) for c, kind in kinds.items())],
+                                          names=["chunk", *kinds])
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        gram, n = _summed(keys, times)
+        yield out(len(gram), gram=pa.array(gram), n=pa.array(n))
+        yield out(len(words), word=pa.array(words.keys(), pa.binary()), n=pa.array(words.values(), pa.int64()))
+
+    for batch in _slices(batches):
+        kinds = {"doc_id": batch.column("doc_id").type, "held_out": pa.bool_(), "text": pa.binary(),
+                 "gram": pa.int64(), "word": pa.binary(), "n": pa.int64()}
+        raw = batch.column("text").cast(pa.binary()).fill_null(b"")
+        held = batch.column("held_out")
+        yield out(len(raw), doc_id=batch.column("doc_id"), held_out=held, text=raw)
+        texts = [tokens(t) for t in raw.to_pylist()]
+        for learned in (True, False):
+            some = [t for t, h in zip(texts, held.to_pylist()) if (h is False) == learned]
+            if some:
+                gram, n = np.unique(grams(some)[0], return_counts=True)
+                keys.append(gram)
+                times.append(n * learned)
+                if learned:
+                    for text in some:
+                        words.update(text)
+                else:
+                    words.update(dict.fromkeys(set().union(*some), 0))
+        size += raw.nbytes
+        if size >= CHUNK_BYTES:
+            yield from counted()
+            chunk, size, keys, times, words = chunk + 1, 0, [], [], Counter()
+    if keys:
+        yield from counted()
+
+
+def cut(gram: np.ndarray, k: int) -> np.ndarray:
+    """Grams with only the last ``k`` bytes of their context."""
+    return gram & ((1 << 8 * (k + 1)) - 1)
+
+
+class Contexts:
+    """Counts of what followed each context, as sorted arrays for each context length.
+
+    ``nodes[k]`` holds the grams with contexts of ``k`` bytes and their counts; ``less[k]`` is what each
+    of these counts gives to the unseen.
+    """
+
+    def __init__(self, nodes: list[tuple[np.ndarray, np.ndarray]], less: list[float]):
+        self.nodes, self.less, self.contexts = nodes, less, []
+        for k, (node, n) in enumerate(nodes):
+            context, first, group = np.unique(node >> 8, return_index=True, return_inverse=True)
+            total, kinds = np.bincount(group, n, len(context)), np.bincount(group, minlength=len(context)).astype(float)
+            left, left_kinds = np.zeros(len(context)), np.zeros(len(context))
             if k and len(context):
                 # what the next shorter context has left once the bytes known here are ruled out
-                short, counts = self.nodes[k - 1]
-                used = np.bincount(group, counts[np.searchsorted(short, rows["short_node"].to_numpy().view(np.uint64))])
-                at = np.searchsorted(self.contexts[k - 1][0], rows["short_context"].to_numpy().view(np.uint64)[first])
+                short, counts = nodes[k - 1]
+                used = np.bincount(group, counts[np.searchsorted(short, cut(node, k - 1))], len(context))
+                at = np.searchsorted(self.contexts[k - 1][0], cut(node[first], k - 1) >> 8)
                 left = self.contexts[k - 1][1][at] - used
                 left_kinds = self.contexts[k - 1][2][at] - kinds
-            self.contexts.append((context, total.astype(np.float64), kinds.astype(np.float64), left, left_kinds))
-        self.other = np.log(1 / max(1.0, 256 - (self.contexts[0][2][0] if len(self.contexts[0][0]) else 0)))
-
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word with the space that ends it."""
-        if not words:
-            return np.zeros(0)
-        codes, place, owner = spelled(words)
-        hashed = [np.zeros(len(codes), np.uint64), *(hashes(codes, k) for k in range(1, ORDER + 2))]
-        out = np.zeros(len(codes))
-        todo = np.flatnonzero(place > 0)
-        total, kinds = np.full(len(codes), -1.0), np.zeros(len(codes))  # what is left for those that escaped
+            self.contexts.append((context, total, kinds, left, left_kinds))
+        self.other = np.log(1 / max(1, 256 - len(nodes[0][0])))
+
+    def score(self, gram: np.ndarray) -> np.ndarray:
+        """log10 probability of the last byte of each gram after the others."""
+        out, todo = np.zeros(len(gram)), np.arange(len(gram))
+        total, kinds = np.full(len(gram), -1.0), np.zeros(len(gram))  # what is left for those that escaped
         for k in range(ORDER, -1, -1):
             contexts, sums, types, left, left_kinds = self.contexts[k]
             if not len(contexts):
                 continue
-            at = todo[place[todo] >= k]
-            spot = np.minimum(np.searchsorted(contexts, hashed[k][at - 1]), len(contexts) - 1)
-            known = contexts[spot] == hashed[k][at - 1]
-            at, spot = at[known], spot[known]
+            node = cut(gram[todo], k)
+            spot = np.minimum(np.searchsorted(contexts, node >> 8), len(contexts) - 1)
+            known = contexts[spot] == node >> 8
+            at, spot, node = todo[known], spot[known], node[known]
             fresh = total[at] < 0
             total[at] = np.where(fresh, sums[spot], total[at])
             kinds[at] = np.where(fresh, types[spot], kinds[at])
             nodes, counts = self.nodes[k]
-            place_ = np.minimum(np.searchsorted(nodes, hashed[k + 1][at]), len(nodes) - 1)
-            hit = nodes[place_] == hashed[k + 1][at]
+            place = np.minimum(np.searchsorted(nodes, node), len(nodes) - 1)
+            hit = nodes[place] == node
             found, missed = at[hit], at[~hit]
-            out[found] += np.log((counts[place_[hit]] - self.less[k]) / total[found])
+            out[found] += np.log((counts[place[hit]] - self.less[k]) / total[found])
             some = missed[total[missed] > 0]  # with nothing left, the escape is certain
             out[some] += np.log(self.less[k] * kinds[some] / total[some])
             total[missed], kinds[missed] = left[spot[~hit]], left_kinds[spot[~hit]]
-            done = np.zeros(len(codes), bool)
-            done[found] = True
-            todo = todo[~done[todo]]
+            todo = np.setdiff1d(todo, found, assume_unique=True)
         out[todo] += self.other
-        return np.bincount(owner, out, len(words)) / LOG10
-
-
-def threshold(table: DataFrame, most: int) -> int:
-    """The smallest power of two such that at most ``most`` rows of ``table`` have ``n`` at least that."""
-    rows = table.groupBy(F.floor(F.log2("n")).alias("p")).count().orderBy(F.desc("p")).collect()
-    kept = 0
-    for row in rows:
-        kept += row["count"]
-        if kept > most:
-            return 1 << (row["p"] + 1)
-    return 1
-
-
-def train_trie(counts: DataFrame, most: int = TRIE_NODES) -> Trie:
-    """The context trie of a word-count table, with at most ``most`` nodes."""
-    nodes = materialise(counts.mapInArrow(_count_nodes, "k int, node bigint, context bigint, short_node bigint, "
-                                                        "short_context bigint, n bigint")
-                        .groupBy("k", "node").agg(*(F.first(c).alias(c) for c in ("context", "short_node", "short_context")),
-                                                  F.sum("n").alias("n")), "trie")
-    # a shorter context is seen at least as often as a longer one, so no node loses the ones it falls back to
-    return Trie(nodes.filter(F.col("n") >= threshold(nodes, most)).toArrow().to_pandas())
-
-
-def discount(table: DataFrame) -> float:
-    """What to take from each count for the unseen, from the numbers of things seen once and twice."""
-    row = table.agg(F.count_if(F.col("n") == 1).alias("one"), F.count_if(F.col("n") == 2).alias("two")).first()
-    return min(0.9, max(0.1, row["one"] / (row["one"] + 2 * row["two"]))) if row["one"] else 0.5
-
-
-class WordModel:
-    """Common words with their counts, and the bytes of all others."""
-
-    def __init__(self, trie: Trie, common: dict[bytes, int], total: int, kinds: int, less: float):
-        self.trie, self.common, self.total, self.less = trie, common, total, less
-        self.places = total + kinds + 1
-        known = sum(common.values()) - less * len(common)
-        self.escape = math.log10((total - known) / total) if total else 0.0
-
-    def values(self, words: list[bytes]) -> np.ndarray:
-        """For each word: log10 probability, that of the yardstick if it is common, whether it is,
-        whether a sentence ends after it, and a hash of its own."""
-        from xxhash import xxh64_intdigest
-
-        seen = np.fromiter((self.common.get(w, 0) for w in words), np.float64, len(words))
-        known = seen > 0
-        out = np.zeros((len(words), 5))
-        out[known, 0] = np.log10((seen[known] - self.less) / self.total)
-        out[~known, 0] = self.escape + self.trie.score([w for w, k in zip(words, known) if not k])
-        out[known, 1] = np.log10((seen[known] + 1) / self.places)
-        out[:, 2] = known
-        out[:, 3] = [w[-1] in STOPS or w == END for w in words]
-        out[:, 4] = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)).view(np.float64)
-        return out
-
-
-def _score(batches: Iterator[pa.RecordBatch], model: WordModel) -> Iterator[pa.RecordBatch]:
-    from pyspark import TaskContext
-
-    row = TaskContext.get().partitionId() << 33
-    places: dict[bytes, int] = {}
-    names: list[bytes] = []
-    values = np.zeros((0, 5))
-    # the words of a whole batch would take much memory
-    for batch in (b.slice(start, TEXTS) for b in batches for start in range(0, b.num_rows, TEXTS)):
-        texts = [tokens(t.as_py()) for t in batch.column("text").cast(pa.binary())]
-        if not texts:
-            continue
-        if len(names) > HELD_WORDS:
-            places, names, values = {}, [], values[:0]
-        if new := list(set().union(*texts).difference(places)):
-            places.update(zip(new, range(len(names), len(names) + len(new))))
-            names += new
-            values = np.concatenate([values, model.values(new)])
-        found = np.fromiter((places[w] for ws in texts for w in ws), np.int64)
-        lengths = np.array([len(ws) for ws in texts])
-        ends = np.cumsum(lengths)
-        base, common = (np.add.reduceat(values[found, c], ends - lengths) for c in (1, 2))
-        rare = np.flatnonzero(values[found, 2] == 0)
-        rare_edges = np.r_[0, np.searchsorted(rare, ends)].astype(np.int32)
-        last = np.flatnonzero(values[found, 3])  # the last word of each sentence; every text ends one
-        first = np.r_[0, last[:-1] + 1]
-        scores = np.add.reduceat(values[found, 0], first)
-        # a polynomial in the place of each word in its sentence
-        place = np.arange(len(found)) - np.repeat(first, last - first + 1)
-        powers = np.multiply.accumulate(np.full(place.max() + 1, 0x9E3779B97F4A7C15, np.uint64))
-        sentence = np.add.reduceat(np.ascontiguousarray(values[found, 4]).view(np.uint64) * powers[place], first)
-        edges = np.r_[0, np.searchsorted(last, ends - 1, side="right")].astype(np.int32)
-        as_lists = lambda at, items: pa.ListArray.from_arrays(pa.array(at), items)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(row, row + len(texts))), batch.column("doc_id"), batch.column("held_out"),
-             pa.array(lengths, pa.int64()), pa.array(common.astype(np.int64)), pa.array(base),
-             as_lists(rare_edges, pa.array([names[i] for i in found[rare]], pa.binary())),
-             as_lists(edges, pa.array(sentence.view(np.int64))), as_lists(edges, pa.array(scores))],
-            names=["row", "doc_id", "held_out", "n_tokens", "n_common", "base_common", "rare", "sentences", "scores"])
-        row += len(texts)
+        return out / LOG10
+
+
+def _values(table: pa.Table, short: list[tuple[np.ndarray, np.ndarray]], less: list[float]) -> pa.Table:
+    """Score grams, given all that share the last two bytes of their contexts, and the nodes with less context."""
+    gram, n = (table.column(c).to_numpy() for c in ("gram", "n"))
+    seen = n > 0
+    nodes = short + [_summed([cut(gram[seen], k)], [n[seen]]) for k in range(len(short), ORDER + 1)]
+    return pa.table({"gram": gram, "value": Contexts(nodes, less).score(gram)})
+
+
+def gram_values(counts: DataFrame) -> DataFrame:
+    """``(gram, value)``: log10 probabilities of all grams of a table ``(gram, n)``, learned from its counts."""
+    levels = F.explode(F.array(*(F.struct(F.lit(k).alias("k"), F.col("gram").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("node"))
+                                 for k in range(ORDER + 1))))
+    nodes = materialise(counts.filter("n > 0").select(levels.alias("at"), "n").groupBy("at.k", "at.node")
+                        .agg(F.sum("n").alias("n")), "nodes")
+    rare = {r["k"]: (r["one"], r["two"]) for r in nodes.groupBy("k").agg(
+        F.count_if(F.col("n") == 1).alias("one"), F.count_if(F.col("n") == 2).alias("two")).collect()}
+    less = [min(0.9, max(0.1, one / (one + 2 * two))) if one else 0.5
+            for one, two in (rare.get(k, (0, 0)) for k in range(ORDER + 1))]
+    # pairs of bytes at most, at any size of the corpus
+    few = nodes.filter("k < 2").toArrow().to_pandas().sort_values("node")
+    short = [tuple(few.loc[few["k"] == k, c].to_numpy(np.int64) for c in ("node", "n")) for k in range(2)]
+    groups = 1 + counts.count() // GROUP_GRAMS
+    group = F.pmod(F.xxhash64(F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))), F.lit(groups))
+    return counts.groupBy(group.alias("group")).applyInArrow(
+        lambda table: _values(table, short, less), "gram bigint, value double")
+
+
+def _score(texts: pa.Table, known: pa.Table, places: float) -> pa.Table:
+    """Score the texts of a chunk with the values of its grams and the counts of its words."""
+    is_gram = known.column("gram").is_valid()
+    of_grams, of_words = known.filter(is_gram), known.filter(known.column("word").is_valid())
+    index, values = pd.Index(of_grams.column("gram").to_numpy()), of_grams.column("value").to_numpy()
+    at = {w: i for i, w in enumerate(of_words.column("word").to_pylist())}
+    seen = of_words.column("value").to_numpy()
+    base = np.log10((seen + 1) / places)
+    out = []
+    for batch in _slices(texts.to_batches()):
+        words = [tokens(t) for t in batch.column("text").to_pylist()]
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        found, first = np.fromiter((at[w] for ws in words for w in ws), np.int64), np.cumsum(lengths) - lengths
+        gram, starts = grams(words)
+        out.append(pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("held_out"), pa.array(lengths),
+             pa.array(np.add.reduceat((seen[found] > 0).astype(np.int64), first)), pa.array(np.add.reduceat(base[found], first)),
+             pa.array(np.add.reduceat(values[index.get_indexer(gram)], starts))],
+            names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]))
+    return pa.Table.from_batches(out)
 
 
 def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -268,37 +223,21 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     """
     kind = docs.schema[doc_id].dataType.simpleString()
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), held_out.alias("held_out"))
-    counts = materialise(word_counts(rows.filter(~F.col("held_out"))), "words")
-    sizes = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count(F.lit(1)).alias("kinds")).first()
-    least = threshold(counts, COMMON_WORDS)
-    common = counts.filter(F.col("n") >= least).toArrow().to_pandas()
-    trie = train_trie(counts.withColumn("n", F.when(F.col("n") >= least, F.lit(1).cast("bigint")).otherwise(F.col("n"))))
-    model = WordModel(trie, dict(zip(map(bytes, common["word"]), common["n"])), sizes["total"], sizes["kinds"],
-                      discount(counts))
-    scored = materialise(rows.mapInArrow(
-        partial(_score, model=model),
-        f"row bigint, doc_id {kind}, held_out boolean, n_tokens bigint, n_common bigint, base_common double, "
-        "rare array<binary>, sentences array<bigint>, scores array<double>"), "scored")
-
+    parts = materialise(rows.mapInArrow(_chunks, f"chunk bigint, doc_id {kind}, held_out boolean, text binary, "
+                                                 "gram bigint, word binary, n bigint"), "chunks")
+    by_gram, by_word = parts.filter("gram is not null"), parts.filter("word is not null")
+    grams_ = materialise(by_gram.groupBy("gram").agg(F.sum("n").alias("n")), "grams")
+    words = materialise(by_word.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    sizes = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count_if(F.col("n") > 0).alias("kinds")).first()
+    known = (by_gram.select("chunk", "gram").join(gram_values(grams_), "gram")
+             .select(F.col("chunk").alias("of"), "gram", F.lit(None).cast("binary").alias("word"), "value")
+             .unionByName(by_word.select("chunk", "word").join(words, "word")
+                          .select(F.col("chunk").alias("of"), F.lit(None).cast("bigint").alias("gram"), "word",
+                                  F.col("n").cast("double").alias("value"))))
     places = float(sizes["total"] + sizes["kinds"] + 1)
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row")
-            .agg(F.count("n").alias("n_rare"),
-                 F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(places))).alias("base_rare")))
-
-    known = materialise(scored.filter(~F.col("held_out")).select(F.explode("sentences").alias("sentence"))
-                        .groupBy("sentence").agg(F.count(F.lit(1)).alias("n")), "sentences")
-    seen = known.agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds")).first()
-    less, total = discount(known), float(seen["total"] or 1)
-    escape = math.log10(less * seen["kinds"] / total) if seen["kinds"] else 0.0
-    whole = (scored.select("row", "held_out", F.explode(F.arrays_zip("sentences", "scores")).alias("s"))
-             .select("row", F.col("s.sentences").alias("sentence"), F.col("s.scores").alias("spelled"),
-                     F.when(F.col("held_out"), 0).otherwise(1).alias("own"))
-             .join(known, "sentence", "left")
-             .withColumn("others", F.col("n") - F.col("own")).groupBy("row")
-             .agg(F.sum(F.when(F.col("others") > 0, F.log10((F.col("others") - less) / total))
-                        .otherwise(F.col("spelled") + escape)).alias("score")))
-    return (scored.drop("rare", "sentences", "scores").join(rare, "row", "left").join(whole, "row")
-            .select("doc_id", "held_out", "n_tokens",
-                    (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-                    F.lit(sizes["total"]).cast("bigint").alias("train_tokens"),
-                    (F.col("base_common") + F.coalesce("base_rare", F.lit(0.0))).alias("base_score"), "score"))
+    scored = (parts.filter("text is not null").select("chunk", "doc_id", "held_out", "text").groupBy("chunk")
+              .cogroup(known.groupBy("of"))
+              .applyInArrow(lambda texts, of_chunk: _score(texts, of_chunk, places),
+                            f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(sizes["total"]).cast("bigint").alias("train_tokens"),
+                         "base_score", "score")

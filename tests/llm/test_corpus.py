@@ -116,6 +116,35 @@ def test_scores(docs):
     assert rows[102].score > rows[102].base_score  # a copy of texts that were learned
 
 
+def test_rare_contexts_count_in_large_corpora(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8))
+    learned = [[word() for _ in range(1000)] for _ in range(150)]
+    rows = [(i, " ".join(words)) for i, words in enumerate(learned)]
+    rows += [(1000, " ".join(rng.choice(words) for words in learned)), (1001, " ".join(word() for _ in learned))]
+    found = {r.doc_id: r.score for r in partial_matching.score_texts(
+        spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 1000).collect()}
+    assert found[1000] > found[1001] + 150  # words seen once or twice against words never seen, 150 each
+
+
+def test_scores_depend_on_the_order_of_words(spark):
+    rows = [(i, f"item {i} we go up to an old inn by the sea at dusk") for i in range(50)]
+    rows += [(100, "we go up to an old inn by the sea"), (101, "sea old the go by we inn to up an")]
+    found = {r.doc_id: r.score for r in partial_matching.score_texts(
+        spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 100).collect()}
+    assert found[100] > found[101] + 5
+
+
+def test_what_may_follow_a_context_adds_up_to_one():
+    texts = [partial_matching.tokens(t) for t in (b"the cat sat on the mat", b"a cat and a hat", b"")]
+    gram = partial_matching.grams(texts)[0]
+    nodes = [np.unique(partial_matching.cut(gram, k), return_counts=True) for k in range(partial_matching.ORDER + 1)]
+    model = partial_matching.Contexts(nodes, [0.3, 0.4, 0.5, 0.6, 0.7, 0.8])
+    for before in (b"e cat", b"zzcat", b"zzzzt", b"zzzzz", b"\n\n\n\n\n", b" the "):
+        every = (int.from_bytes(before, "big") << 8) + np.arange(256)
+        assert (10 ** model.score(every)).sum() == pytest.approx(1)
+
+
 def test_mix_meets_its_targets(docs):
     rows = source_mix.mixed_documents(docs).collect()
     assert {r.doc_id: r["size"] for r in rows} == {i: len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t in texts(docs).items()}
