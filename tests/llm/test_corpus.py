@@ -211,6 +211,14 @@ def test_shared_lines(docs):
     assert any(r.lines_removed for r in found.values()) and found[200].value == "other"
 
 
+def test_long_lines_go_from_two_sites_on(spark):
+    long, short = (" ".join(f"{kind}{i}" for i in range(n)) for kind, n in (("a", 50), ("b", 49)))
+    alone = " ".join(f"c{i}" for i in range(60))
+    rows = [(1, f"first\n{long}\n{short}", "s1"), (2, f"{long.upper()}\n{short}\nsecond", "s2"), (3, alone, "s3"), (4, alone, "s3")]
+    found = line_sites.remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert texts(found) == {1: rows[0][1], 2: f"{short}\nsecond", 3: alone, 4: alone}
+
+
 def test_quality_measures(docs):
     found = {r.doc_id: r for r in line_quality.judge(docs).collect()}
     for i, text in texts(docs).items():
