@@ -124,7 +124,7 @@ def test_rare_contexts_count_in_large_corpora(spark):
     rows += [(1000, " ".join(rng.choice(words) for words in learned)), (1001, " ".join(word() for _ in learned))]
     found = {r.doc_id: r.score for r in partial_matching.score_texts(
         spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 1000).collect()}
-    assert found[1000] > found[1001] + 150  # words seen once or twice against words never seen, 150 each
+    assert found[1000] > found[1001] + 320  # 150 words seen once against 150 never seen; without rare contexts 291
 
 
 def test_scores_depend_on_the_order_of_words(spark):
