@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratewise.llm import (language, line_quality, line_sites, main_text, neighbours, partial_matching, piece_bpe,
-                           simhash, source_mix, token_files)
+from cratewise.llm import (collocations, language, line_quality, line_sites, main_text, neighbours, partial_matching,
+                           piece_bpe, simhash, source_mix, token_files)
 from cratewise.llm.storage import new_folder, read_table
 
 
@@ -79,3 +79,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors by cosine to every fiftieth vector."""
     return neighbours.nearest(read_table(spark, root, "embeddings"), "vec_id % 50 = 0", k=5)
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words that hold together best."""
+    return collocations.collocations(read_table(spark, root, "documents"))
