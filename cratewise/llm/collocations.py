@@ -32,18 +32,24 @@ LONGEST = 4
 LEAST_COUNT = 30
 COVERED = 80  # percent of its occurrences that a longer phrase may hold before a phrase goes
 SCALE = 2_000_000
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 21
 MARKS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")
 RELATION = "chunk bigint, words binary, phrases binary"
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Integers byte plane by byte plane: small ones leave whole planes of zeros, which compress away."""
-    return values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Non-negative integers byte plane by byte plane, as many planes as the largest needs."""
+    planes = values.astype(np.int64).view(np.uint8).reshape(-1, 8).T[:(int(values.max(initial=0)).bit_length() + 7) // 8]
+    return len(values).to_bytes(8, "little") + planes.tobytes()
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+    length = int.from_bytes(packed[:8], "little")
+    values = np.zeros((length, 8), np.uint8)
+    if length:
+        planes = np.frombuffer(packed, np.uint8, offset=8).reshape(-1, length)
+        values[:, :len(planes)] = planes.T
+    return values.view(np.int64).ravel()
 
 
 def sections(text: bytes) -> Iterator[bytes]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratewise.llm import (collocations, language, line_quality, line_sites, main_text, neighbours, partial_matching,
-                           piece_bpe, simhash, source_mix, token_files)
+                           personal_data, piece_bpe, simhash, source_mix, token_files)
 from cratewise.llm.storage import new_folder, read_table
 
 
@@ -84,3 +84,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     """Each language's 2,000 phrases of two to four words that hold together best."""
     return collocations.collocations(read_table(spark, root, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """E-mail and IP addresses, payment cards and phone numbers in every document."""
+    return personal_data.personal_data(read_table(spark, root, "documents"))

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from cratewise.llm import collocations as co
@@ -42,7 +43,7 @@ def mined(spark, rows, least, best):
     return sorted(map(tuple, co.collocations(docs, best, least).collect()))
 
 
-@pytest.mark.parametrize("chunk", [1 << 22, 300])
+@pytest.mark.parametrize("chunk", [1 << 21, 300])
 def test_equals_brute_force(spark, monkeypatch, chunk):
     monkeypatch.setattr(co, "CHUNK_BYTES", chunk)
     rng = random.Random(3)
@@ -56,3 +57,8 @@ def test_equals_brute_force(spark, monkeypatch, chunk):
 def test_nothing_frequent(spark):
     assert mined(spark, [], 2, 10) == [] == mined(spark, [("a b c d", "en")], 2, 10)
     assert mined(spark, [("a, a, b", "en")], 2, 10) == []
+
+
+def test_packed_numbers_come_back():
+    for values in ([], [0, 0], [3], [0, 255, 256], [2 ** 40, 1, 0]):
+        assert co.unpack(co.pack(np.array(values, np.int64))).tolist() == values
