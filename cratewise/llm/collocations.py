@@ -33,7 +33,9 @@ LEAST_COUNT = 30
 COVERED = 80  # percent of its occurrences that a longer phrase may hold before a phrase goes
 SCALE = 2_000_000
 CHUNK_BYTES = 1 << 21
+BROADCAST_PHRASES = 1_000_000  # frequent phrases of three numbers each; more are joined by shuffling
 MARKS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")
+# the phrases of one word are the words themselves and left out
 RELATION = "chunk bigint, words binary, phrases binary"
 
 
@@ -117,7 +119,7 @@ def _keep_words(frequent: pa.Table, relation: pa.Table) -> pa.Table:
     for packed in relation["phrases"].to_pylist():
         numbers = unpack(packed)
         out.append(pack(np.where(numbers < len(keys), keys[np.minimum(numbers, len(keys) - 1)], 0)))
-    return pa.table([relation["chunk"], pa.array(out, pa.binary()), pa.array(out, pa.binary())], names=["chunk", "words", "phrases"])
+    return pa.table([relation["chunk"], pa.array(out, pa.binary()), pa.nulls(len(out), pa.binary())], names=["chunk", "words", "phrases"])
 
 
 def _adjacent(words: np.ndarray, phrases: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -130,7 +132,7 @@ def _adjacent(words: np.ndarray, phrases: np.ndarray, length: int) -> tuple[np.n
 def _count_longer(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk, words, phrases in zip(*(batch.column(c) for c in ("chunk", "words", "phrases"))):
-            _, starts, ends = _adjacent(unpack(words.as_py()), unpack(phrases.as_py()), length)
+            _, starts, ends = _adjacent(unpack(words.as_py()), unpack(phrases.as_py() or words.as_py()), length)
             (start_keys, starts), (end_keys, ends) = (np.unique(x, return_inverse=True) for x in (starts, ends))
             pairs, counts = np.unique(starts * max(len(end_keys), 1) + ends, return_counts=True)
             starts, ends = np.divmod(pairs, max(len(end_keys), 1))
@@ -155,8 +157,9 @@ def _keep_longer(frequent: pa.Table, relation: pa.Table, length: int) -> pa.Tabl
     order = np.argsort(pairs)
     out = []
     for words, phrases in zip(relation["words"].to_pylist(), relation["phrases"].to_pylist()):
+        phrases = unpack(phrases or words)
         words = unpack(words)
-        places, starts, ends = _adjacent(words, unpack(phrases), length)
+        places, starts, ends = _adjacent(words, phrases, length)
         starts, ends = _find(start_keys, starts), _find(end_keys, ends)
         found = _find(pairs[order], np.where((starts < 0) | (ends < 0), -1, starts * len(end_keys) + ends))
         longer, last = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
@@ -194,7 +197,8 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, text: str = "tex
         longer = relation.mapInArrow(partial(_count_longer, length=length), "chunk bigint, start bigint, end bigint, count bigint")
         frequent = _frequent(longer, ["start", "end"], least)
         if length < LONGEST:
-            kept = longer.join(frequent, ["start", "end"]).select(F.col("chunk").alias("within"), "start", "end", "key")
+            known = F.broadcast(frequent) if frequent.count() <= BROADCAST_PHRASES else frequent
+            kept = longer.join(known, ["start", "end"]).select(F.col("chunk").alias("within"), "start", "end", "key")
             relation = materialise(kept.groupBy("within").cogroup(relation.groupBy("chunk"))
                                    .applyInArrow(_keeper(length), RELATION), "phrases")
         phrases = materialise(
