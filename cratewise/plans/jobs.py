@@ -19,6 +19,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratewise.operators import alert_history as ah
 from cratewise.operators import planning as pl
 from cratewise.operators import planning_report as pr
 from cratewise.operators import star as st
@@ -172,3 +173,15 @@ def current_alerts(spark: SparkSession, out: str) -> DataFrame:
     versions = os.path.join(out, "published")
     v = storage.current_version(spark, versions, COMPLETE_MARKER)
     return spark.read.parquet(os.path.join(storage.version_path(versions, v), "Intermediate_Network_Alerts"))
+
+
+def alert_history(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Ingest new report files and write the alerts of every report day under ``out``; returns them."""
+    staged = os.path.join(out, "ingest")
+    ingest_site_reports(spark, root, staged)
+    files = _manifest(spark, staged)
+    days = ah.day_numbers(*(files.filter(F.col("source") == s) for s in ("planning_cells", "inbound_lines", "sales_lines")))
+    tables = [ah.with_day(read_staged(spark, staged, name), days) for name in ("inbound", "sales", "block_labels", "positions")]
+    path = os.path.join(out, "Alert_History")
+    ah.alert_history(*tables, days).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

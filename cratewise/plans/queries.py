@@ -473,6 +473,11 @@ def incremental_star_refresh(spark: SparkSession, root: str) -> DataFrame:
     return jobs.incremental_star_refresh(spark, root, _work_folder(spark, root, "refresh"))
 
 
+def alert_history(spark: SparkSession, root: str) -> DataFrame:
+    """Shortage alerts as they stood on every report day, from opening to closing."""
+    return jobs.alert_history(spark, root, _work_folder(spark, root, "alert_history"))
+
+
 def merge_planning_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the planning positions into the stored position table; returns the table."""
     folder = _work_folder(spark, root, "positions")
