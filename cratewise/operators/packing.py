@@ -160,9 +160,13 @@ def pack_projection(runs: DataFrame, positions: DataFrame, on_hand: DataFrame, d
     grid = grid.withColumn("Date", F.date_add("packDate", F.col("_d")))
     pos = positions.select(*POSITION_KEY, "InventoryOnHand", "Inbound", "Demand")
     joined = grid.join(pos, POSITION_KEY, "left")
-    opening = (runs.select("id", F.col("skuCode").alias("SKUCode"), F.col("location").alias("LocationCode"), "packDate")
-               .join(on_hand, ["SKUCode", "LocationCode"]).filter(F.col("Date") <= F.col("packDate"))
-               .groupBy("id").agg(F.max_by("InventoryOnHand", "Date").alias("_open")))
+    # stock counts and runs of an item in one sorted pass: a run takes the last count before it
+    counts = on_hand.select("SKUCode", "LocationCode", "Date", F.lit(None).cast("string").alias("id"), "InventoryOnHand")
+    starts = runs.select(F.col("skuCode").alias("SKUCode"), F.col("location").alias("LocationCode"), F.col("packDate").alias("Date"), "id",
+                         F.lit(None).cast("double").alias("InventoryOnHand"))
+    so_far = Window.partitionBy("SKUCode", "LocationCode").orderBy("Date", F.col("id").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    opening = (counts.unionByName(starts).withColumn("_open", F.last("InventoryOnHand", ignorenulls=True).over(so_far))
+               .filter(F.col("id").isNotNull()).select("id", "_open"))
     joined = joined.join(opening, "id", "left")
     pack = F.when(F.col("_d") == 0, F.col("feasiblePackQty")).otherwise(F.lit(0))
     flow = F.coalesce(F.col("Inbound"), F.lit(0.0)) + pack - F.coalesce(F.col("Demand"), F.lit(0.0))

@@ -1,4 +1,4 @@
-"""Whole jobs: ingestion of report files, star-schema build, planning run, refresh.
+"""Whole jobs: ingestion of report files, star-schema build, planning run, alert history.
 
 Each job writes its results as tables and can be rerun after a stop:
 
@@ -6,9 +6,9 @@ Each job writes its results as tables and can be rerun after a stop:
   run folder first; the run is recorded in the manifest only after every table of the run
   is committed, and readers use recorded runs only. A stopped run is simply repeated.
 * ``build_star_schema`` and ``planning_run`` overwrite named tables.
-* ``incremental_star_refresh`` ingests new files, then rebuilds the star schema and the
-  planning tables from every staged row into a new version folder, marked complete last.
-  Surrogate keys depend on all codes, so a refresh rebuilds facts together with them.
+* ``alert_history`` writes the alerts of every report day known so far.
+
+``refresh`` keeps a stored star schema current with the same ingestion.
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ def _manifest(spark: SparkSession, out: str) -> DataFrame:
     return spark.createDataFrame([], MANIFEST_SCHEMA)
 
 
-def _runs(spark: SparkSession, out: str) -> DataFrame:
+def recorded_runs(spark: SparkSession, out: str) -> DataFrame:
+    """The ingestion runs whose tables are complete."""
     return _manifest(spark, out).select("run_id").distinct()
 
 
@@ -95,7 +96,7 @@ def ingest_site_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
 def read_staged(spark: SparkSession, out: str, name: str) -> DataFrame:
     """Rows of a staged table from recorded runs only."""
     rows = spark.read.parquet(os.path.join(out, "staged", name))
-    return rows.join(_runs(spark, out), "run_id", "left_semi").drop("run_id")
+    return rows.join(recorded_runs(spark, out), "run_id", "left_semi").drop("run_id")
 
 
 def reports_from_staged(spark: SparkSession, out: str) -> Reports:
@@ -149,32 +150,6 @@ def planning_run(spark: SparkSession, star: st.StarSchema, out: str) -> DataFram
     return _row_counts(spark, out, list(tables))
 
 
-COMPLETE_MARKER = "_COMPLETE"
-
-
-def incremental_star_refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Ingest new report files, then publish a new star schema and planning tables version.
-
-    The version folder gets its completion marker last, so a refresh stopped half way is
-    invisible to readers and is redone on the next run. Returns the alerts of the version.
-    """
-    staged_out = os.path.join(out, "ingest")
-    ingest_site_reports(spark, root, staged_out)
-    versions = os.path.join(out, "published")
-    folder = storage.version_path(versions, storage.next_version(spark, versions))
-    write_star(reports_from_staged(spark, staged_out), folder)
-    planning_run(spark, _read_star(spark, folder), folder)
-    spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(os.path.join(folder, COMPLETE_MARKER))
-    return current_alerts(spark, out)
-
-
-def current_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """Network alerts of the latest complete refresh."""
-    versions = os.path.join(out, "published")
-    v = storage.current_version(spark, versions, COMPLETE_MARKER)
-    return spark.read.parquet(os.path.join(storage.version_path(versions, v), "Intermediate_Network_Alerts"))
-
-
 def alert_history(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Ingest new report files and write the alerts of every report day under ``out``; returns them."""
     staged = os.path.join(out, "ingest")

@@ -26,7 +26,7 @@ from cratewise.operators import scenarios as sc
 from cratewise.operators import star as st
 from cratewise.operators import staging as sg
 from cratewise.operators.keys import checkpoint_dir
-from cratewise.plans import jobs, storage
+from cratewise.plans import jobs, refresh, storage
 from cratewise.plans.pipeline import build_star, reports_from, sku_aliases_for, star_for
 from cratewise.sources.json_records import write_json_records
 from cratewise.sources.tables import read_raw, table_path
@@ -470,7 +470,7 @@ def ingest_site_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_star_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Fold new report files into the stored star and planning tables; returns current alerts."""
-    return jobs.incremental_star_refresh(spark, root, _work_folder(spark, root, "refresh"))
+    return refresh.incremental_star_refresh(spark, root, _work_folder(spark, root, "refresh"))
 
 
 def alert_history(spark: SparkSession, root: str) -> DataFrame:

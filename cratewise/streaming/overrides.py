@@ -26,17 +26,14 @@ def _reduce(events: DataFrame) -> DataFrame:
             .select(*LINE, "_l.final_qty", "_l.edited_at", "_l.override_id", F.col("Edits").cast("bigint")))
 
 
-def fold_overrides(state: DataFrame | None, batch: DataFrame, epoch: int) -> DataFrame:
-    """Merge one batch of (already de-duplicated) edits into the per-line state."""
-    events = batch.select(*[F.trim(c).alias(c) if c in ("alert_id", "ship_to_code", "sku_code") else F.col(c)
-                            for c in LINE], "final_qty", "edited_at", "override_id",
-                          F.lit(1).cast("bigint").alias("Edits"))
-    if state is not None:
-        events = state.select(*STATE_COLUMNS).unionByName(events)
-    return _reduce(events)
+def stage_overrides(batch: DataFrame, epoch: int) -> DataFrame:
+    """One batch of (already de-duplicated) edits in the form of the per-line state."""
+    return batch.select(*[F.trim(c).alias(c) if c in ("alert_id", "ship_to_code", "sku_code") else F.col(c)
+                          for c in LINE], "final_qty", "edited_at", "override_id",
+                        F.lit(1).cast("bigint").alias("Edits"))
 
 
 def override_state_stream(stream: DataFrame, state_folder: str, checkpoint: str) -> DataFrame | None:
     """Run the override log stream to completion; returns the current-state table."""
     deduplicated = stream.dropDuplicates(["override_id"])
-    return fold_stream(deduplicated, state_folder, checkpoint, fold_overrides)
+    return fold_stream(deduplicated, state_folder, checkpoint, stage_overrides, _reduce, LINE)

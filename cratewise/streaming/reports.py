@@ -39,23 +39,21 @@ def _keep_quarantine(quarantine: DataFrame, folder: str, epoch: int) -> None:
     quarantine.write.mode("overwrite").parquet(os.path.join(folder, f"epoch={epoch}"))
 
 
-RECEIPT_STATE = [*INBOUND_LINE_KEY, "report_file", "ExpectedQty", "ReceivedQty"]
-
-
 def inbound_receipt_stream(stream: DataFrame, state_folder: str, quarantine_folder: str,
                            checkpoint: str) -> DataFrame | None:
     """Per PO line and report file: expected and received sums; returns the state table."""
 
-    def fold(state: DataFrame | None, batch: DataFrame, epoch: int) -> DataFrame:
+    def stage(batch: DataFrame, epoch: int) -> DataFrame:
         staged = stage_inbound_rows(batch)
         _keep_quarantine(staged.quarantine, quarantine_folder, epoch)
-        rows = staged.clean.select(*INBOUND_LINE_KEY, "report_file", "ExpectedQty", "ReceivedQty")
-        if state is not None:
-            rows = state.select(*RECEIPT_STATE).unionByName(rows)
+        return staged.clean.select(*INBOUND_LINE_KEY, "report_file", "ExpectedQty", "ReceivedQty")
+
+    def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*INBOUND_LINE_KEY, "report_file").agg(
             F.sum("ExpectedQty").alias("ExpectedQty"), F.sum("ReceivedQty").alias("ReceivedQty"))
 
-    return fold_stream(stream.dropDuplicates(["report_file", "report_row"]), state_folder, checkpoint, fold)
+    return fold_stream(stream.dropDuplicates(["report_file", "report_row"]), state_folder, checkpoint,
+                       stage, merge, INBOUND_LINE_KEY)
 
 
 def receipt_state(state: DataFrame) -> DataFrame:
@@ -65,26 +63,24 @@ def receipt_state(state: DataFrame) -> DataFrame:
                     (F.col("ExpectedQty") - F.coalesce(F.col("ReceivedQty"), F.lit(0.0))).alias("Shortage")))
 
 
-DEMAND_STATE = [*SALES_LINE_KEY, "report_file", "Commodity", "Demand", "Lines"]
-
-
 def open_demand_stream(stream: DataFrame, state_folder: str, quarantine_folder: str,
                        checkpoint: str) -> DataFrame | None:
     """Per order line, report file and commodity: open good demand; returns the state table."""
 
-    def fold(state: DataFrame | None, batch: DataFrame, epoch: int) -> DataFrame:
+    def stage(batch: DataFrame, epoch: int) -> DataFrame:
         staged = stage_sales_rows(batch)
         _keep_quarantine(staged.quarantine, quarantine_folder, epoch)
         good = (F.col("SalesType") == "GOOD") & (F.col("OutstandingQty") > 0)
-        rows = staged.clean.select(*SALES_LINE_KEY, "report_file", "Commodity",
-                                   F.when(good, F.col("OutstandingQty")).alias("Demand"),
-                                   F.when(good, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("Lines"))
-        if state is not None:
-            rows = state.select(*DEMAND_STATE).unionByName(rows)
+        return staged.clean.select(*SALES_LINE_KEY, "report_file", "Commodity",
+                                    F.when(good, F.col("OutstandingQty")).alias("Demand"),
+                                    F.when(good, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("Lines"))
+
+    def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*SALES_LINE_KEY, "report_file", "Commodity").agg(
             F.sum("Demand").alias("Demand"), F.sum("Lines").cast("bigint").alias("Lines"))
 
-    return fold_stream(stream.dropDuplicates(["report_file", "report_row"]), state_folder, checkpoint, fold)
+    return fold_stream(stream.dropDuplicates(["report_file", "report_row"]), state_folder, checkpoint,
+                       stage, merge, SALES_LINE_KEY)
 
 
 def demand_state(state: DataFrame) -> DataFrame:

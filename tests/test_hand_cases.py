@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from cratewise.operators.packing import pack_projection
 from cratewise.operators.planning_report import POSITION_COLUMNS, merge_planning_snapshots
 from cratewise.operators.review import alert_drilldown
 from cratewise.operators.scenarios import revenue_impact
@@ -40,8 +43,21 @@ def test_missing_stream_state_stops_the_job(spark, tmp_path):
     source = tmp_path / "in"
     spark.range(3).write.parquet(str(source))
     read = lambda: spark.readStream.schema("id long").parquet(str(source))
-    fold = lambda state, batch, epoch: batch if state is None else state.union(batch)
-    assert fold_stream(read(), str(tmp_path / "a"), str(tmp_path / "check"), fold).count() == 3
+    fold = (lambda batch, epoch: batch, lambda rows: rows, ["id"])
+    assert fold_stream(read(), str(tmp_path / "a"), str(tmp_path / "check"), *fold).count() == 3
     spark.range(2).write.mode("append").parquet(str(source))
     with pytest.raises(Exception, match="missing"):
-        fold_stream(read(), str(tmp_path / "b"), str(tmp_path / "check"), fold)
+        fold_stream(read(), str(tmp_path / "b"), str(tmp_path / "check"), *fold)
+
+
+def test_a_pack_run_opens_with_the_last_count_before_it(spark):
+    """Made-up counts on days 1, 4 and 9; runs on days 4, 8 and, before any count, 0."""
+    day = lambda d: dt.date(2026, 3, 10) + dt.timedelta(days=d)
+    runs = spark.createDataFrame([(f"r{d}", "RTA", "MPL1", day(d), 5) for d in (4, 8, 0)] + [("other", "RTB", "MPL1", day(4), 1)],
+                                 "id string, skuCode string, location string, packDate date, feasiblePackQty long")
+    counts = spark.createDataFrame([("RTA", "MPL1", day(d), 100.0 * d) for d in (1, 4, 9)],
+                                   "SKUCode string, LocationCode string, Date date, InventoryOnHand double")
+    flows = spark.createDataFrame([("RTA", "MPL1", day(9), 0.0, 30.0, 7.0)],
+                                  "SKUCode string, LocationCode string, Date date, InventoryOnHand double, Inbound double, Demand double")
+    got = {(r.id, (r.date - day(0)).days): r.projectedInventory for r in pack_projection(runs, flows, counts, days=2).collect()}
+    assert got == {("r4", 4): 405, ("r4", 5): 405, ("r8", 8): 405, ("r8", 9): 428, ("r0", 0): 5, ("r0", 1): 5, ("other", 4): 1, ("other", 5): 1}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cratewise.operators import planning as pl
-from cratewise.plans import jobs, queries, storage
+from cratewise.plans import jobs, queries, refresh, storage
 from cratewise.plans.pipeline import star_for
 
 
@@ -28,14 +28,47 @@ def test_ingest_records_each_file_once(spark, small_dir, scratch_dir):
     assert rows_of(staged.sales.clean.select(*direct.columns)) == rows_of(direct)
 
 
-def test_refresh_matches_direct_alerts(spark, small_dir, scratch_dir):
+def by_code(star):
+    """The facts with business codes in place of surrogate keys, which may be numbered differently."""
+    names = {"SKUKey": ("dim_product", "SKUKey", "SKUCode"), "VendorKey": ("dim_vendor", "VendorKey", "VendorCode"),
+             "CustomerKey": ("dim_customer", "CustomerKey", "ShipToCode")}
+    names |= {c: ("dim_location", "LocationKey", "LocationCode") for c in ("LocationKey", "OriginLocationKey", "DestLocationKey")}
+    out = {}
+    for table, df in star.tables().items():
+        columns = sorted(df.columns)
+        for column in df.columns:
+            if column in names:
+                dim, key, code = names[column]
+                codes = getattr(star, dim).select(F.col(key).alias(column), F.col(code).alias("_code"))
+                df = df.join(codes, column, "left").withColumn(column, F.col("_code")).drop("_code")
+        out[table] = sorted((tuple(r) for r in df.select(columns).collect()), key=str)
+    return out
+
+
+def test_refresh_writes_only_touched_dates_and_equals_a_rebuild(spark, small_dir, scratch_dir):
+    root, earlier = small_dir, os.path.join(scratch_dir, "earlier")
+    dated = F.regexp_extract("report_file", r"(\d{4}-\d\d-\d\d)\.", 1)
+    last = spark.read.parquet(f"{root}/sales_lines.parquet").select(F.max(dated)).first()[0]
+    for name in jobs.REPORT_SOURCES:
+        rows = spark.read.parquet(f"{root}/{name}.parquet")
+        rows.filter(dated < last).write.parquet(f"{earlier}/{name}.parquet")
     out = os.path.join(scratch_dir, "refresh")
-    refreshed = jobs.incremental_star_refresh(spark, small_dir, out)
-    direct = pl.network_alerts(star_for(spark, small_dir))
-    assert rows_of(refreshed.select(*direct.columns)) == rows_of(direct)
-    again = jobs.incremental_star_refresh(spark, small_dir, out)
-    assert rows_of(again) == rows_of(refreshed)
-    assert storage.complete_versions(spark, os.path.join(out, "published"), jobs.COMPLETE_MARKER) == [1, 2]
+    refresh.incremental_star_refresh(spark, earlier, out)
+    keys = {tuple(r) for r in spark.read.parquet(f"{out}/published/v00001/Keys").collect()}
+    alerts = rows_of(refresh.incremental_star_refresh(spark, root, out))
+    again = refresh.incremental_star_refresh(spark, root, out)  # no new files
+    assert rows_of(again) == alerts
+    assert storage.complete_versions(spark, os.path.join(out, "published"), refresh.COMPLETE_MARKER) == [1, 2]
+    assert keys <= {tuple(r) for r in spark.read.parquet(f"{out}/published/v00002/Keys").collect()}
+
+    full = star_for(spark, root)
+    assert by_code(refresh.current_star(spark, out)) == by_code(full)
+    direct = pl.network_alerts(full)
+    assert rows_of(again.select(*direct.columns)) == rows_of(direct)
+    new = spark.read.parquet(f"{root}/sales_lines.parquet").filter(dated >= last)
+    written = {d for d in os.listdir(f"{out}/facts/Fact_Demand/Refresh=2") if "=" in d}
+    every = {d for d in os.listdir(f"{out}/facts/Fact_Demand/Refresh=1") if "=" in d}
+    assert len(written) <= new.select("shipment_date").distinct().count() and every - written
 
 
 def test_build_star_schema_orphans(spark, small_dir, scratch_dir):

@@ -73,3 +73,17 @@ def test_receipt_and_demand_streams_take_newest_report(spark, tmp_path):
                                    str(tmp_path / "dq"), str(tmp_path / "dc"))
     rows = rps.demand_state(state).collect()
     assert [(r.Commodity, r.Demand, r.Lines) for r in rows] == [("Alpha", 30.0, 1)]
+
+
+def test_many_small_files_leave_other_keys_alone(spark, tmp_path):
+    log, schema = str(tmp_path / "log"), ovs.OVERRIDE_SCHEMA
+    edit = lambda i, alert, qty: (i, alert, "STOR00001", "RTAA1", dt.date(2026, 3, 12), qty, T + dt.timedelta(minutes=i), "planner01")
+    write_part(spark, log, "p0", [edit(i, f"MPL1-{i}", 1.0) for i in range(200)], schema)
+    places = (str(tmp_path / "state"), str(tmp_path / "ckpt"))
+    ovs.override_state_stream(stream_table(spark, log, schema, 1), *places)
+    for i in range(4):
+        write_part(spark, log, f"p{i + 1}", [edit(1000 + i, "MPL1-7", 10.0 + i)], schema)
+    state = {r.alert_id: (r.final_qty, r.Edits) for r in ovs.override_state_stream(stream_table(spark, log, schema, 1), *places).collect()}
+    assert state == {f"MPL1-{i}": (1.0, 1) for i in range(200)} | {"MPL1-7": (13.0, 5)}
+    written = [len([b for b in os.listdir(f"{places[0]}/rows/Epoch={e}") if b.startswith("Bucket=")]) for e in range(1, 6)]
+    assert written[0] > 50 and written[1:] == [1, 1, 1, 1]
