@@ -33,7 +33,7 @@ LEAST_COUNT = 30
 COVERED = 80  # percent of its occurrences that a longer phrase may hold before a phrase goes
 SCALE = 2_000_000
 CHUNK_BYTES = 1 << 21
-BROADCAST_PHRASES = 1_000_000  # frequent phrases of three numbers each; more are joined by shuffling
+BROADCAST_PHRASES = 1_000_000  # more frequent words or phrases than these are joined by shuffling
 MARKS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")
 # the phrases of one word are the words themselves and left out
 RELATION = "chunk bigint, words binary, phrases binary"
@@ -180,6 +180,11 @@ def _frequent(counted: DataFrame, by: list[str], least: int) -> DataFrame:
     return materialise(with_dense_key(kept, "key", [F.desc("a"), *by]), "frequent")
 
 
+def _small(frequent: DataFrame) -> DataFrame:
+    """Frequent phrases, marked for a broadcast join if their number allows it."""
+    return F.broadcast(frequent) if frequent.count() <= BROADCAST_PHRASES else frequent
+
+
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, text: str = "text", lang: str = "lang") -> tuple[DataFrame, DataFrame]:
     """``(lang, length, phrase, a)`` of all phrases found at least ``least`` times, and ``(lang, n)``."""
     rows = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).cast("binary").alias("text"))
@@ -188,7 +193,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, text: str = "tex
     words = (chunks.select("chunk", "lang", F.posexplode(F.arrays_zip("names", "counts")).alias("place", "word"))
              .select("chunk", "lang", "place", F.col("word.names").alias("phrase"), F.col("word.counts").alias("count")))
     frequent = _frequent(words, ["lang", "phrase"], least)
-    kept = words.join(frequent, ["lang", "phrase"]).select(F.col("chunk").alias("within"), "place", "key")
+    kept = words.join(_small(frequent), ["lang", "phrase"]).select(F.col("chunk").alias("within"), "place", "key")
     relation = materialise(kept.groupBy("within").cogroup(chunks.select("chunk", "phrases").groupBy("chunk"))
                            .applyInArrow(_keep_words, RELATION), "words")
     single = frequent.select(F.col("key").alias("end"), F.col("phrase").alias("word"))
@@ -197,8 +202,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, text: str = "tex
         longer = relation.mapInArrow(partial(_count_longer, length=length), "chunk bigint, start bigint, end bigint, count bigint")
         frequent = _frequent(longer, ["start", "end"], least)
         if length < LONGEST:
-            known = F.broadcast(frequent) if frequent.count() <= BROADCAST_PHRASES else frequent
-            kept = longer.join(known, ["start", "end"]).select(F.col("chunk").alias("within"), "start", "end", "key")
+            kept = longer.join(_small(frequent), ["start", "end"]).select(F.col("chunk").alias("within"), "start", "end", "key")
             relation = materialise(kept.groupBy("within").cogroup(relation.groupBy("chunk"))
                                    .applyInArrow(_keeper(length), RELATION), "phrases")
         phrases = materialise(
