@@ -19,19 +19,22 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
+from sys import getsizeof
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cratewise.llm.batches import text_slices
+
 ORDER = 4
 DISCOUNT = 0.75
 DOCS_PER_LANGUAGE = 400
 UNKNOWN = "und"
 MARGIN = 2.0  # times the highest cross-entropy of the held-back texts of a language
-CACHED_WORDS = 400_000
-TEXTS = 1000
+CACHED_BYTES = 64 << 20  # of words with their scores, in each task
+WORD_BYTES = 150  # what a cached word takes besides its characters and scores
 LETTERS = re.compile(r"[^\W\d_]+")
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
@@ -149,17 +152,19 @@ class LanguageModels:
             out[:, -1] = np.bincount(owner, place > 0, len(words))
         return out
 
-    def score_texts(self, batches: Iterator[list[str | None]], cached: int = CACHED_WORDS) -> Iterator[np.ndarray]:
+    def score_texts(self, batches: Iterator[list[str | None]], cached: int = CACHED_BYTES) -> Iterator[np.ndarray]:
         """For each text the sums over its words."""
         places: dict[str, int] = {}
         scores = np.zeros((0, len(self.models) + 1))
+        held = 0
         for texts in batches:
-            if len(places) > cached:
-                places, scores = {}, scores[:0]
+            if held > cached:
+                places, scores, held = {}, np.zeros((0, len(self.models) + 1)), 0
             words = [(t or "").split() for t in texts]
             if new := list(set().union(*words).difference(places)):
                 places.update(zip(new, range(len(places), len(places) + len(new))))
                 scores = np.concatenate([scores, self.score_words(new)])
+                held += sum(map(getsizeof, new)) + len(new) * (WORD_BYTES + 8 * scores.shape[1])
             found = np.fromiter((places[w] for ws in words for w in ws), np.int64)
             ends = np.cumsum([len(ws) for ws in words])
             sums = np.concatenate([np.zeros((1, scores.shape[1])), np.cumsum(scores[found], axis=0)])
@@ -226,10 +231,10 @@ def _identify(batches: Iterator[pd.DataFrame], models: LanguageModels) -> Iterat
 
     def texts() -> Iterator[list[str | None]]:
         for batch in batches:
-            for start in range(0, len(batch), TEXTS):  # the words of a whole batch would take much memory
-                part = batch.iloc[start:start + TEXTS]
-                keys.append(part["doc_id"])
-                yield part["text"].tolist()
+            whole = batch["text"].tolist()
+            for part in text_slices(whole):  # the words of a whole batch would take much memory
+                keys.append(batch["doc_id"].iloc[part])
+                yield whole[part]
 
     for sums in models.score_texts(texts()):
         yield pd.concat([keys.pop().reset_index(drop=True), models.predict(sums)], axis=1)

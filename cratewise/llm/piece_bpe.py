@@ -10,7 +10,7 @@ from the last prefix. Time is linear in the length of the text, however long a w
 The result equals that of the ``sentencepiece`` library for BPE models with byte fallback and
 without normalisation; other models are refused. Texts are cut before each space that follows
 another character (no piece of such a model crosses that border), and the pieces of each such unit
-are kept in a bounded cache.
+are kept in a cache of bounded size.
 
 Null texts count as empty; an empty text has no ids and decodes to an empty text.
 """
@@ -20,14 +20,18 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
+from sys import getsizeof
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratewise.llm.batches import text_slices
+
 SPACE = "▁"
-CACHED_UNITS = 600_000
-CACHED_PAIRS = 1_000_000
+CACHED_BYTES = 128 << 20  # of units with their ids and texts, in each task
+UNIT_BYTES = 220  # what a cached unit takes besides its strings
+CACHED_PAIRS = 400_000
 NEVER = 1 << 60
 
 
@@ -96,6 +100,7 @@ class PieceEncoder:
         self.spines: dict[str, tuple[list, list]] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.units: dict[str, tuple[int, str, str]] = {}
+        self.held = 0  # bytes of the cached units
 
     def spine(self, piece: str) -> tuple[list, list]:
         """The piece's parts at its right and at its left edge, from the single character to the
@@ -186,12 +191,14 @@ class PieceEncoder:
         try:
             return [known[u] for u in units]
         except KeyError:
-            if len(known) > CACHED_UNITS:
+            if self.held > CACHED_BYTES:
                 known.clear()
+                self.held = 0
             for u in units:
                 if u not in known:
                     ids = self.encode_unit(SPACE + u.replace(" ", SPACE))
-                    known[u] = len(ids), ",".join(map(str, ids)), self.decode_inner(ids)
+                    known[u] = found = len(ids), ",".join(map(str, ids)), self.decode_inner(ids)
+                    self.held += UNIT_BYTES + getsizeof(u) + getsizeof(found[1]) + getsizeof(found[2])
             return [known[u] for u in units]
 
 
@@ -200,15 +207,17 @@ def _encode(batches: Iterator[pd.DataFrame], table: PieceTable, digest: bool) ->
 
     encoder = table.prepare()
     for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            units = encoder.encode(text or "")
-            ids = ",".join([u[1] for u in units])
-            decoded = "".join([u[2] for u in units])[1:]
-            if digest:
-                ids, decoded = (sha256(x.encode("utf-8")).hexdigest() for x in (ids, decoded))
-            rows.append((doc_id, sum([u[0] for u in units]), ids, decoded))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids", "decoded"])
+        doc_ids, texts = batch["doc_id"].tolist(), batch["text"].tolist()
+        for part in text_slices(texts):
+            rows = []
+            for doc_id, text in zip(doc_ids[part], texts[part]):
+                units = encoder.encode(text or "")
+                ids = ",".join([u[1] for u in units])
+                decoded = "".join([u[2] for u in units])[1:]
+                if digest:
+                    ids, decoded = (sha256(x.encode("utf-8")).hexdigest() for x in (ids, decoded))
+                rows.append((doc_id, sum([u[0] for u in units]), ids, decoded))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids", "decoded"])
 
 
 def _run(docs: DataFrame, model_file: str, doc_id: str, text: str, digest: bool) -> DataFrame:
