@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 INDEX_ROWS = 8192
 QUERY_ROWS = 512
 ROTATIONS = 4
+NO_ID = np.iinfo(np.int64).min  # fills lists of ids up to equal lengths
 CONFIDENCE = 3.0  # standard errors that the bounds allow for
 BLOCK = "size int, ids binary, vectors binary, codes binary, factors binary"
 
@@ -71,7 +72,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], rows: int, index: bool) -> Iterat
         part = held.pop(size)
         vectors = np.frombuffer(b"".join(v for v, _ in part), np.float64).reshape(-1, size)
         most = max(len(ids) for _, ids in part)
-        ids = np.array([sorted(ids) + [-1] * (most - len(ids)) for _, ids in part], np.int64)
+        ids = np.array([sorted(ids) + [NO_ID] * (most - len(ids)) for _, ids in part], np.int64)
         codes = factors = b""
         if index:
             turned = unit(vectors).astype(np.float32) @ rotations(size)
@@ -118,7 +119,7 @@ def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
                 scores = (vectors[near] * query).sum(axis=1)
                 all_ids = ids[near]
                 flat_ids, flat_scores = all_ids.ravel(), np.repeat(scores, all_ids.shape[1])
-                real = (flat_ids >= 0) & (flat_ids != query_id)
+                real = (flat_ids != NO_ID) & (flat_ids != query_id)
                 flat_ids, flat_scores = flat_ids[real], flat_scores[real]
                 best = np.lexsort((flat_ids, -flat_scores))[:k]
                 out += zip([query_id] * len(best), flat_ids[best], flat_scores[best])
@@ -131,7 +132,8 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, vec_id: str = "vec_id
     """``(query_id, rank, vec_id, score)``: the ``k`` vectors of largest cosine to each query.
 
     ``is_query`` is an SQL condition on ``vec_id``; queries are rows of the same table and never
-    find themselves. Ids are non-negative integers.
+    find themselves. Ids are any 64-bit integers but the smallest one; rows without an id take no part.
+    Rows that repeat an id with another vector are vectors of their own.
     """
     rows = (vectors.select(F.col(vec_id).cast("bigint").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
             .filter("vec_id is not null and exists(vector, x -> x != 0) and "
