@@ -3,11 +3,13 @@
 Each stage takes ``(spark, docs, root)`` and returns the documents it keeps, with their columns, which
 become the input of the next stage; the last returns token ids. ``run`` starts with the table
 ``documents`` under ``root``.
+
+A document is known by its id and its text together, so null and repeated ids lose no text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratewise.llm import language, line_sites, piece_bpe, simhash, source_mix
@@ -15,13 +17,21 @@ from cratewise.llm.queries import tokenizer
 from cratewise.llm.storage import materialise, read_table
 
 
+def document_key() -> Column:
+    return F.struct("doc_id", F.xxhash64("text").alias("hash"))
+
+
+def has_key(docs: DataFrame, keys: DataFrame, key: str = "doc_id") -> Column:
+    """Whether a document is the one that ``keys`` names, for joins of the two."""
+    return docs["doc_id"].eqNullSafe(keys[key]["doc_id"]) & (F.xxhash64(docs["text"]) == keys[key]["hash"])
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without a letter, and those that read like none of the labelled languages."""
     models = language.train(docs, F.lit(True))
-    keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("key"), "text")
-    rejected = language.identify(keyed, models, doc_id="key").filter("rejected").select("doc_id").distinct()
-    rejected = materialise(rejected.select(F.col("doc_id.doc_id").alias("_id"), F.col("doc_id.hash").alias("_hash")), "rejected")
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left_anti")
+    judged = language.identify(docs.select(document_key().alias("key"), "text"), models, doc_id="key")
+    rejected = materialise(judged.filter("rejected").select("doc_id").distinct(), "rejected")
+    return docs.join(rejected, has_key(docs, rejected), "left_anti")
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -32,22 +42,27 @@ def distinct_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
                         .otherwise(F.length("text").cast("bigint"))).drop("lines_removed"))
 
 
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """One row for each document; only where some repeat do whole rows have to meet."""
+    repeated = docs.groupBy(document_key()).count().filter("count > 1")
+    return docs if repeated.isEmpty() else docs.dropDuplicates(["doc_id", "text"])
+
+
 def distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the smallest id."""
-    groups = materialise(simhash.near_duplicates(docs, words=3, distance=3).select("doc_id", "component_id"), "groups")
-    first = groups.filter("doc_id = component_id").select("doc_id")
-    kept = docs.join(first.distinct(), "doc_id", "left_semi")
-    # only repeated ids need whole rows to meet
-    return kept.dropDuplicates(["doc_id"]) if first.count() > first.distinct().count() else kept
+    keys = docs.select(document_key().alias("key"), "text")
+    groups = simhash.near_duplicates(keys, words=3, distance=3, doc_id="key")
+    first = materialise(groups.filter("doc_id <=> component_id").select("doc_id").distinct(), "first")
+    return without_repeats(docs.join(first, has_key(docs, first), "left_semi"))
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Mix the sources to their target weights: a document stays out or appears up to three times."""
-    taken = source_mix.mixed_documents(docs).filter("taken > 0")
-    times = (taken.groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_times"))
-             .filter("_times > 0"))
-    return (docs.join(times, "doc_id").withColumn("_time", F.explode(F.sequence(F.lit(1), "_times")))
-            .select(*docs.columns))
+    """Mix the sources to their target weights: a document stays out or appears up to three times,
+    in the order of the mix."""
+    copies = materialise(source_mix.mixed_copies(docs.select(document_key().alias("key"), "text", "source"), doc_id="key"), "copies")
+    once = without_repeats(docs)  # the copies of repeated rows are all there already
+    return (once.join(copies, has_key(once, copies)).repartitionByRange(copies["slot"]).sortWithinPartitions(copies["slot"])
+            .select(*(once[c] for c in docs.columns)))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -10,7 +10,8 @@ spanning forest leave the task, never all pairs, and a group beyond ``GROUP_ROWS
 cut into chunks that are compared pair by pair in tasks of their own.
 
 Null and empty texts have fingerprint zero and are linked like any other. Other columns are not
-read; repeated document ids share a component.
+read. Each row is a document of its own, whatever its id; a null id is never the smallest of a group,
+unless the group has no other.
 """
 
 from __future__ import annotations
@@ -56,8 +57,8 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.
 
 def fingerprints(docs: DataFrame, words: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, fingerprint)`` of every whole text; the fingerprint's 64 bits are a signed bigint."""
-    return (docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-            .mapInArrow(partial(_fingerprints, words=words), "doc_id bigint, fingerprint bigint"))
+    return (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+            .mapInArrow(partial(_fingerprints, words=words), f"doc_id {docs.schema[doc_id].dataType.simpleString()}, fingerprint bigint"))
 
 
 def forest(prints: np.ndarray, distance: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -170,10 +171,11 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3,
     ``fingerprint`` is 16 lowercase hexadecimal digits.
     """
     prints = materialise(fingerprints(docs, words, doc_id, text), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).withColumn("node", F.col("fingerprint"))
     groups = connected_components(close_links(distinct, distance))
     # copies all look up one row, so the small side is joined to the distinct fingerprints first
-    labelled = (distinct.join(groups, "node", "left")
-                .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
+    labelled = distinct.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = (labelled.join(labelled.groupBy("component").agg(F.min("first").alias("component_id")), "component")
+                .select("fingerprint", "component_id"))
     return (prints.join(labelled, "fingerprint")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))

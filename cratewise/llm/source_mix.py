@@ -5,7 +5,8 @@ what a source can't take goes to the others by weight. The mix is a sequence of
 belongs to the source in whose part of the cumulated shares the fractional part of ``i`` times the
 golden ratio falls, which spreads every source evenly over the whole sequence. Slots are ranked within
 their source, and each takes the next block of equally many words of the source's shuffled documents,
-starting over when they run out.
+starting over when they run out. So the schedule alone decides how much of each source the mix takes:
+as many blocks as it has slots, which is its share up to a few blocks.
 
 A source and all of its documents are spread over many tasks: running totals and ranks are computed
 within ranges of rows and then moved by the totals of the ranges before.
@@ -24,8 +25,8 @@ from cratewise.operators.keys import rank_within, with_dense_key
 
 WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
-WORDS_PER_SLOT = 2048
-LEAST_SLOTS = 1024
+WORDS_PER_SLOT = 512
+LEAST_SLOTS = 1 << 18  # smaller corpora take smaller blocks, so that small sources also meet their targets
 GOLDEN = 0.6180339887498949
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -93,8 +94,8 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     """The documents with their source's target, and the mix.
 
     The first table is ``(row, doc_id, size, number, source_size, target)``, a row for each document.
-    The second is ``(slot, row, words)``: how many words of a document each slot takes, in the order
-    of the mix.
+    The second is ``(slot, row, turn, words)``: how many words of a document each slot takes, in the
+    order of the mix; ``turn`` counts how often the source has started over.
     """
     sized = materialise(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(text).alias("size"))
                         .withColumn("row", F.monotonically_increasing_id()), "sizes")
@@ -102,25 +103,23 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     rows = (sized.join(targets, sized["source"].eqNullSafe(targets["source"]))
             .select("row", "doc_id", "size", "number", "source_size", "target"))
     words = sized.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    plan = schedule(targets, max(LEAST_SLOTS, -(-words // WORDS_PER_SLOT)))
+    block = max(1, min(WORDS_PER_SLOT, words // LEAST_SLOTS))
+    plan = schedule(targets, max(1, -(-words // block)))
 
     shuffled = running_total(rows.filter("size > 0").withColumn("h", F.xxhash64("doc_id", F.lit(11))),
                              "number", ["h", "doc_id", "row"], "size", "start")
     per_source = plan.select("number", "slots").distinct()
-    # the source's documents, repeated end to end up to its target, cut into one block for each slot
+    # the source's documents, repeated end to end, cut into one block for each slot
     spans = (shuffled.join(per_source, "number")
-             .withColumn("taken", F.round("target").cast("bigint"))
              .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
              .withColumn("from", F.col("turn") * F.col("source_size") + F.col("start"))
-             .withColumn("to", F.least(F.col("from") + F.col("size"), F.col("taken")))
+             .withColumn("to", F.least(F.col("from") + F.col("size"), F.col("slots") * block))
              .filter(F.col("from") < F.col("to")))
-    edge = lambda rank: F.floor(rank * F.col("taken") / F.col("slots"))
-    at = lambda word: F.floor(word * F.col("slots") / F.col("taken"))
-    blocks = (spans.withColumn("rank", F.explode(F.sequence(F.greatest(at(F.col("from")) - 1, F.lit(0)),
-                                                            F.least(at(F.col("to")) + 1, F.col("slots") - 1))))
-              .withColumn("words", F.least("to", edge(F.col("rank") + 1)) - F.greatest("from", edge(F.col("rank"))))
-              .filter("words > 0").select("number", "rank", "row", "words"))
-    return rows, plan.join(blocks, ["number", "rank"]).select("slot", "row", "words")
+    rank = F.explode(F.sequence(F.floor(F.col("from") / block), F.floor((F.col("to") - 1) / block)))
+    blocks = (spans.withColumn("rank", rank)
+              .withColumn("words", F.least("to", (F.col("rank") + 1) * block) - F.greatest("from", F.col("rank") * block))
+              .select("number", "rank", "row", "turn", "words"))
+    return rows, plan.join(blocks, ["number", "rank"]).select("slot", "row", "turn", "words")
 
 
 def mixed_documents(docs: DataFrame, **columns: str) -> DataFrame:
@@ -129,3 +128,11 @@ def mixed_documents(docs: DataFrame, **columns: str) -> DataFrame:
     taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
     return (rows.join(taken, "row", "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken")))
+
+
+def mixed_copies(docs: DataFrame, **columns: str) -> DataFrame:
+    """``(doc_id, slot)``: a row for each time the mix takes at least half of a document, with the
+    slot where that copy starts. Ordered by slot, the copies are the mix in whole documents."""
+    rows, mix = mix_sources(docs, **columns)
+    copies = mix.groupBy("row", "turn").agg(F.sum("words").alias("taken"), F.min("slot").alias("slot"))
+    return copies.join(rows, "row").filter(F.col("taken") * 2 >= F.col("size")).select("doc_id", "slot")
