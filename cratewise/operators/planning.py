@@ -49,11 +49,16 @@ def snapshot_value(star: StarSchema) -> F.Column:
     return star.fact_inventory.select(F.max("DateKey")).scalar()
 
 
-def open_demand(star: StarSchema) -> DataFrame:
-    """Open good demand lines of known customers at planning sites, with labels."""
+def open_good_lines(star: StarSchema) -> DataFrame:
+    """Open good demand lines of known customers at planning sites, with the site's code."""
     d = star.fact_demand.filter((F.col("SalesType") == "GOOD") & (F.col("OutstandingQty") > 0)
                                 & (F.col("CustomerKey") != -1))
-    return (d.join(mpl_sites(star), "LocationKey")
+    return d.join(mpl_sites(star), "LocationKey")
+
+
+def open_demand(star: StarSchema) -> DataFrame:
+    """Open good demand lines of known customers at planning sites, with labels."""
+    return (open_good_lines(star)
             .join(star.dim_product.select("SKUKey", "SKUCode", "ProductDescription", "Commodity"),
                   "SKUKey", "left")
             .join(star.dim_customer.select("CustomerKey", "CustomerName", "ShipToCode"),

@@ -2,7 +2,7 @@
 
 ``root`` is a folder of report tables (``sales_lines``, ``inbound_lines``,
 ``planning_cells``, ``production_orders``, ``allocation_overrides``, ``scenario_orders``,
-``cut_policies``). Queries over the star schema share one materialised star per folder
+``cut_policies``, ``pack_yields``, ``pack_approvals``). Queries over the star schema share one materialised star per folder
 and application (see ``pipeline.star_for``); everything else is lazy.
 """
 
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from cratewise.operators import analysis as an
 from cratewise.operators import exports as ex
 from cratewise.operators import follow_up as fu
+from cratewise.operators import fulfilment as ff
+from cratewise.operators import report_changes as rc
 from cratewise.operators import dashboard as db
 from cratewise.operators import packing as pk
 from cratewise.operators import planning as pl
@@ -568,3 +570,38 @@ def quarantine_trend(spark: SparkSession, root: str) -> DataFrame:
     return fu.quarantine_trend(inbound.withColumn("Report", F.lit("inbound"))
                                .unionByName(sales.withColumn("Report", F.lit("sales")))
                                .unionByName(planning.withColumn("Report", F.lit("planning"))))
+
+
+# ---------------------------------------------------------------- fulfilment and report changes
+
+
+def lot_trace(spark: SparkSession, root: str) -> DataFrame:
+    """Received lots assigned to order lines, first expired first out."""
+    return ff.lot_trace(_star(spark, root), read_raw(spark, root, "pack_yields"))
+
+
+def order_promises(spark: SparkSession, root: str) -> DataFrame:
+    """The first day on which stock and scheduled deliveries cover each coming order line."""
+    return ff.order_promises(_star(spark, root))
+
+
+def pack_release(spark: SparkSession, root: str) -> DataFrame:
+    """Open production orders and what the raw stock at their site can pack, approved runs first."""
+    return ff.pack_release(_star(spark, root), *(read_raw(spark, root, t) for t in ("production_orders", "pack_yields", "pack_approvals")),
+                           sku_aliases_for(spark, root))
+
+
+def order_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What changed on customer orders from one daily sales report of a site to the next."""
+    raw = read_raw(spark, root, "sales_lines")
+    return rc.order_changes(raw, sg.stage_sales_rows(raw).clean)
+
+
+def plan_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Planned good sales against ordered cases per site and days ahead."""
+    return rc.plan_accuracy(_star(spark, root), pr.planning_positions(_cells(spark, root)).rows)
+
+
+def short_delivery_risk(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each purchase-order line of the coming 14 days is to arrive short."""
+    return rc.short_delivery_risk(clean_inbound_report(spark, root))
