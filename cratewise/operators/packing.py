@@ -4,9 +4,10 @@ Finished items are packed from raw product one day before they ship. Every step
 by raw item × site (× date) or by site × commodity × pack date; the raw pool of a
 commodity at a site is a grouped aggregate joined back to the runs it feeds.
 
-Assumptions, stated once: a pack run covers a shortage gap rounded up to whole cases;
-raw pounds per finished case are the pack weight divided by ``PACK_YIELD`` (cases without
-a parsed weight use ``DEFAULT_CASE_LBS``); shelf life is ``SHELF_LIFE_DAYS``.
+A pack run covers a shortage gap rounded up to whole cases. Raw pounds per finished case and
+pounds per raw case come from the item's pack yield. Where that is missing, a finished case takes its
+pack weight divided by ``PACK_YIELD``, and a raw case holds the pack weight (``DEFAULT_CASE_LBS``
+without one).
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from cratewise.operators.star import StarSchema, resolve_raw_sku
 
 PACK_YIELD = 0.9
 DEFAULT_CASE_LBS = 25.0
-SHELF_LIFE_DAYS = 10
 PROJECTION_DAYS = 7
 POSITION_KEY = ["SKUCode", "LocationCode", "Date"]
 
@@ -104,7 +104,12 @@ def sku_shortage_alerts(positions: DataFrame, products: DataFrame, stock: DataFr
                         alert_severity(gap, F.col("Demand")).alias("Severity"))
 
 
-def pack_schedule(shortages: DataFrame, products: DataFrame, raw_position: DataFrame) -> DataFrame:
+def run_id(item: str, site: str, date: str) -> F.Column:
+    """A pack run is an item packed at a site on a date."""
+    return F.concat_ws("-", F.col(item), F.col(site), date_key(date).cast("string"))
+
+
+def pack_schedule(shortages: DataFrame, products: DataFrame, raw_position: DataFrame, yields: DataFrame) -> DataFrame:
     """Pack runs: each gap packed the day before it ships, prorated by the commodity's raw pool.
 
     A gap that lasts several days is packed once, so a run covers only what the gap exceeds all
@@ -114,14 +119,17 @@ def pack_schedule(shortages: DataFrame, products: DataFrame, raw_position: DataF
     shortages = (shortages.withColumn("_new", F.col("Gap") - F.coalesce(F.max("Gap").over(earlier), F.lit(0.0)))
                  .filter(F.col("_new") > 0))
     lbs = F.coalesce(F.col("PackWeight"), F.lit(DEFAULT_CASE_LBS))
-    prod = products.select("SKUCode", F.col("ProductDescription").alias("description"),
-                           F.col("Commodity").alias("commodity"), lbs.alias("_case_lbs"))
+    usable = lambda c: F.when(~F.isnan(c) & (F.col(c) > 0), F.col(c))
+    prod = (products.join(yields.withColumnRenamed("item_no", "SKUCode"), "SKUCode", "left")
+            .select("SKUCode", F.col("ProductDescription").alias("description"), F.col("Commodity").alias("commodity"),
+                    F.coalesce(usable("raw_case_lbs"), lbs).alias("_case_lbs"),
+                    F.coalesce(usable("raw_lbs_per_case"), lbs / F.lit(PACK_YIELD)).alias("_raw_lbs")))
     runs = (shortages.join(prod, "SKUCode")
             .select(F.col("SKUCode").alias("skuCode"), "description", "commodity",
                     F.col("LocationCode").alias("location"), F.col("Severity").alias("severity"),
                     F.date_sub("Date", 1).alias("packDate"), F.col("Date").alias("shipDate"),
-                    F.ceil("_new").cast("bigint").alias("suggestedPackQty"), "_case_lbs"))
-    runs = runs.withColumn("rawLbsRequired", F.col("suggestedPackQty") * F.col("_case_lbs") / F.lit(PACK_YIELD))
+                    F.ceil("_new").cast("bigint").alias("suggestedPackQty"), "_raw_lbs"))
+    runs = runs.withColumn("rawLbsRequired", F.col("suggestedPackQty") * F.col("_raw_lbs"))
     pool = (raw_position.join(prod, "SKUCode")
             .groupBy(F.col("LocationCode").alias("location"), "commodity")
             .agg(exact_sum(F.greatest(F.col("Position"), F.lit(0.0)) * F.col("_case_lbs")).alias("availableLbs")))
@@ -135,9 +143,8 @@ def pack_schedule(shortages: DataFrame, products: DataFrame, raw_position: DataF
         .otherwise(F.lit(1.0))
     out = (runs.join(need, ["location", "commodity", "packDate"])
            .withColumn("fillRatio", ratio))
-    run_id = F.concat_ws("-", F.col("skuCode"), F.col("location"), date_key("packDate").cast("string"))
     return out.select(
-        run_id.alias("id"), "skuCode", "description", "commodity", "location", "severity", "packDate", "shipDate",
+        run_id("skuCode", "location", "packDate").alias("id"), "skuCode", "description", "commodity", "location", "severity", "packDate", "shipDate",
         "suggestedPackQty", F.floor(F.col("suggestedPackQty") * F.col("fillRatio")).cast("bigint").alias("feasiblePackQty"),
         "rawLbsRequired", "availableLbs",
         (F.col("fillRatio") < 1).alias("rawConstrained"), "fillRatio")
@@ -182,14 +189,14 @@ def pack_projection(runs: DataFrame, positions: DataFrame, on_hand: DataFrame, d
 SEVERITY_ORDER = ["Critical", "High", "Medium", "On Track"]
 
 
-def pack_queue(runs: DataFrame, approvals: DataFrame | None = None, severity: str | None = None) -> DataFrame:
+def pack_queue(runs: DataFrame, approvals: DataFrame, severity: str | None = None) -> DataFrame:
     """Pack runs in severity order with raw shortfall; Critical, High and approved counts
-    cover all runs whatever the severity filter."""
+    cover all runs whatever the severity filter. A run approved several times counts once."""
     rank = F.lit(len(SEVERITY_ORDER) + 1)
     for i, name in reversed(list(enumerate(SEVERITY_ORDER, start=1))):
         rank = F.when(F.col("severity") == name, F.lit(i)).otherwise(rank)
-    approved = (approvals.select("id").distinct().withColumn("approved", F.lit(True)) if approvals is not None
-                else runs.sparkSession.createDataFrame([], "id string, approved boolean"))
+    approved = (approvals.select(run_id("item_no", "location_code", "pack_date").alias("id")).distinct()
+                .withColumn("approved", F.lit(True)))
     base = (runs.join(approved, "id", "left")
             .withColumn("approved", F.coalesce(F.col("approved"), F.lit(False)))
             .withColumn("severityRank", rank)

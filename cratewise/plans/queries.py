@@ -403,7 +403,8 @@ def _pack_runs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     production = _production(spark, root)
     positions = pk.net_available_position(star, production)
     shortages = pk.sku_shortage_alerts(positions, star.dim_product, pl.safety_stock(star))
-    runs = pk.pack_schedule(shortages, star.dim_product, pk.raw_material_position(star, production))
+    runs = pk.pack_schedule(shortages, star.dim_product, pk.raw_material_position(star, production),
+                            read_raw(spark, root, "pack_yields"))
     return runs, positions
 
 
@@ -417,7 +418,7 @@ def pack_projection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pack_queue(spark: SparkSession, root: str) -> DataFrame:
-    return pk.pack_queue(_pack_runs(spark, root)[0])
+    return pk.pack_queue(_pack_runs(spark, root)[0], read_raw(spark, root, "pack_approvals"))
 
 
 def pack_day_status(spark: SparkSession, root: str) -> DataFrame:

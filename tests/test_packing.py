@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from cratewise.operators import packing
 from cratewise.plans import queries
 
 
@@ -64,3 +65,22 @@ def test_packing_never_uses_more_than_the_raw_pool(runs):
         for _, day in pool.sort_values("packDate").groupby("packDate"):
             used += (day.rawLbsRequired * day.fillRatio).sum()
         assert used <= pool.availableLbs.max() + 1e-6
+
+
+def test_runs_use_the_yields_and_approvals_of_their_items(spark):
+    day = dt.date(2026, 3, 22)
+    shortages = spark.createDataFrame([("RT1", "MPL1", day, 9.5, "High"), ("RT2", "MPL1", day, 4.0, "Critical")],
+                                      "SKUCode string, LocationCode string, Date date, Gap double, Severity string")
+    products = spark.createDataFrame([("RT1", "", "LIME", 18.0), ("RT2", "", "LEMON", 18.0)],
+                                     "SKUCode string, ProductDescription string, Commodity string, PackWeight double")
+    raw = spark.createDataFrame([("RT1", "MPL1", 3.0), ("RT2", "MPL1", 100.0)], "SKUCode string, LocationCode string, Position double")
+    yields = spark.createDataFrame([("RT1", 12.0, 20.0)], "item_no string, raw_lbs_per_case double, raw_case_lbs double")
+    runs = packing.pack_schedule(shortages, products, raw, yields)
+    # ten cases of 12 pounds from three raw cases of 20; without a yield 18 / 0.9 pounds a case
+    assert {(r.skuCode, r.suggestedPackQty, r.rawLbsRequired, r.availableLbs, r.feasiblePackQty) for r in runs.collect()} == {
+        ("RT1", 10, 120.0, 60.0, 5), ("RT2", 4, 80.0, 1800.0, 4)}
+    approvals = spark.createDataFrame([("RT1", "MPL1", dt.date(2026, 3, 21))] * 2 + [("RT2", "MPL1", day)],
+                                      "item_no string, location_code string, pack_date date")
+    queue = packing.pack_queue(runs, approvals).collect()
+    assert [(r.skuCode, r.approved, r.rawShortfallPct) for r in queue] == [("RT2", False, 0), ("RT1", True, 50)]
+    assert {(r.criticalRuns, r.highRuns, r.approvedRuns) for r in queue} == {(1, 1, 1)}
