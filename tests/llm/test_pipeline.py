@@ -71,6 +71,19 @@ def test_the_schedule_decides_the_mix(spark, table, monkeypatch):
     assert golden != taken()
 
 
+def test_lines_of_many_sources_go(spark, table):
+    notice = "all rights reserved by the publisher"
+    docs = table([(i, f"{prose(i)}\n{notice}", f"s{i}") for i in range(9)] + [(None, prose(50), None), (50, None, "s1")])
+    got = dict(kept(pipeline.distinct_lines(spark, docs, "")))
+    assert got == {i: prose(i) + (f"\n{notice}" if i == 0 else "") for i in range(9)} | {None: prose(50), 50: None}
+
+
+def test_ids_of_every_document(spark, table):
+    rows = pipeline.token_ids(spark, table([(1, prose(1), "a"), (1, prose(1), "a"), (None, "é", "a"), (2, None, "a")]), "").collect()
+    assert sorted((str(r.doc_id), r.n_tokens == len(r.ids), bool(r.ids)) for r in rows) == [
+        ("1", True, True), ("1", True, True), ("2", True, False), ("None", True, True)]
+
+
 def test_stages_pass_on_empty_tables(spark, table):
     for _, stage in pipeline.STAGES[:-1]:
         assert stage(spark, table([]), "").count() == 0
