@@ -1,16 +1,19 @@
 """Main text of web pages by paths that the pages of a host agree on.
 
-Pages of one host share a template. Each page scores its containers and votes for the one that holds
-most of its running text, named by its generalised path: tags and class names from the body down,
-without digits. The votes are counted per host in Spark, and every page is then read again with the
-path that won on its host. A page without that path uses its own best container.
+Pages of one host share a few templates. Each page scores its containers and votes for the one that
+holds most of its running text, named by its generalised path: tags and class names from the body
+down, without digits. The votes are counted per host in Spark, and every page is then read again with
+the best paths of its host. Of these it takes the one with the largest product of votes and share of
+the page's running text. A page on which none holds a fair share uses its own best container.
 
 Menus, headers and footers of the page, sidebars, notices, adverts, forms, reader comments, scripts,
-styles and markup never belong to the text. Character references are decoded, white space within a
-block becomes one space, and blocks follow each other on lines of their own.
+styles and markup never belong to the text. A class name or id marks such a part only if all of its
+words do: ``cookie-notice`` does, ``notice-period`` does not. Character references are decoded, white
+space within a block becomes one space, and blocks follow each other on lines of their own.
 
-A null or empty page has an empty text. A page without containers is read as a whole. Pages without a
-host form one group; repeated pages stay separate rows, and other columns are not read.
+Tags are read as browsers read them, stray quotes included, and in time that grows with the length of
+the page. A null or empty page has an empty text. A page without containers is read as a whole. Pages
+without a host form one group; repeated pages stay separate rows, and other columns are not read.
 """
 
 from __future__ import annotations
@@ -20,12 +23,15 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratewise.llm.storage import materialise
 
-MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
+VALUE = r"""\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)"""
+# a comment, another declaration, or a tag with its attributes; all may lack their end at the end of the page
+MARKUP = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-zA-Z]))[^>]*+(?:>|\Z)"
+                    rf"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|={VALUE}|=)*+)(?:>|\Z)", re.S)
 # elements whose content is not markup
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math", "xmp", "noframes"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -34,34 +40,54 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code"
           "time", "tt", "u", "var", "wbr"}
 CONTAINERS = {"article", "body", "center", "content", "div", "main", "section", "td"}
 BOILERPLATE = {"aside", "button", "dialog", "footer", "form", "head", "menu", "nav", "object", "select"}
+TEXT_BLOCKS = {"h1", "h2", "h3", "h4", "h5", "h6", "p"}
 ROLES = {"alert", "banner", "complementary", "contentinfo", "dialog", "form", "menu", "navigation", "search"}
 # words in class names and ids that mark boilerplate
-NOISE = {"ad", "ads", "advert", "advertisement", "advertising", "adverts", "alert", "author-bio", "banner", "breadcrumb",
-         "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "discussion", "disqus", "footer", "gdpr",
-         "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pager",
-         "pagination", "popup", "promo", "promotion", "recommended", "related", "replies", "respond", "share", "sharing",
-         "sidebar", "signup", "skip", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+NOISE = {"ad", "ads", "advert", "advertisement", "advertising", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs",
+         "comment", "comments", "consent", "cookie", "cookies", "discussion", "disqus", "footer", "gdpr", "login",
+         "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pager", "pagination",
+         "popup", "promo", "promotion", "recommended", "related", "replies", "respond", "share", "sharing", "sidebar",
+         "signup", "skip", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# words that say nothing of their own beside them
+LAYOUT = {"", "area", "articles", "bar", "block", "bottom", "box", "button", "buttons", "container", "content", "fixed",
+          "form", "global", "group", "header", "inner", "item", "items", "left", "links", "list", "main", "media", "outer",
+          "page", "panel", "posts", "primary", "reader", "right", "secondary", "section", "site", "slot", "sticky",
+          "stories", "text", "thread", "top", "unit", "user", "wrap", "wrapper"}
 # an opening tag of the first kind ends an open element of the second kind
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
-          "th": {"td", "th"}, "option": {"option"}}
-ATTRIBUTE = re.compile(r"([a-zA-Z-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
+          "th": {"td", "th"}, "option": {"option"}, "a": {"a"}}
+DEPTH = 200  # deeper elements count as siblings
+LEAST_SHARE = 0.25  # of a page's running text that a path of its host must hold
+PATHS = 5  # templates of a host
+ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
+def marks_boilerplate(names: str) -> bool:
+    """Whether one of the class names or ids consists of words for boilerplate."""
+    for name in names.split():
+        words = {w.strip("0123456789").lower() for w in re.split(r"[_-]+", CAMEL.sub("-", name))}
+        if words & NOISE and words <= NOISE | LAYOUT:
+            return True
+    return False
+
+
 class Element:
     """An open element: its name, its generalised path, its container and whether it is left out."""
 
     __slots__ = ("name", "path", "container", "skip", "link")
 
     def __init__(self, name: str, parent: "Element | None", attributes: str):
-        found = {m[1].lower(): html.unescape(m[2] or m[3] or m[4] or "") for m in ATTRIBUTE.finditer(attributes)} if attributes else {}
-        classes = " ".join(found.get(k, "") for k in ("class", "id"))
-        words = {w.lower() for w in re.split(r"[\s_-]+", CAMEL.sub(" ", classes))} if classes.strip() else ()
-        on_top = parent is None or parent.name in ("", "html", "body") or "site" in words
+        found: dict[str, str] = {}
+        for m in ATTRIBUTE.finditer(attributes):
+            found.setdefault(m[1].lower(), html.unescape(m[2] or m[3] or m[4] or ""))
+        # the id of a heading or paragraph is a place to link to
+        names = found.get("class", "") + " " + (found.get("id", "") if name not in TEXT_BLOCKS else "")
+        on_top = parent is None or parent.name in ("", "html", "body") or re.search(r"\bsite\b", names) is not None
         self.name = name
         self.skip = (parent is not None and parent.skip or name in BOILERPLATE or name == "header" and on_top
                      or found.get("role", "").lower() in ROLES or "hidden" in found
-                     or name not in ("body", "html", "article", "main") and not NOISE.isdisjoint(words))
+                     or name not in ("body", "html", "article", "main") and marks_boilerplate(names))
         self.link = name == "a" or parent is not None and parent.link
         self.path, self.container = (parent.path, parent.container) if parent else ("", -1)
         if name in CONTAINERS:
@@ -108,32 +134,38 @@ class Page:
             name = tag[2].lower()
             if name in RAW:
                 if not tag[1] and not tag[3].endswith("/"):
-                    close = re.compile(f"</{name}\\s*>", re.I).search(source, last)
+                    close = re.compile(f"</{name}(?=[\\s/>])[^>]*>?", re.I).search(source, last)
                     last = close.end() if close else end
                 continue
-            if name in INLINE and name != "a":
-                if name == "br":
-                    add(" ")
-                continue
-            if name != "a":
+            if name == "br":
+                add(" ")
+            if name not in INLINE:
                 finish()
             if name in VOID:
                 continue
             if tag[1]:
-                at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name), 0)
-                if at:
-                    del stack[at:]
+                for i in range(len(stack) - 1, 0, -1):
+                    if stack[i].name == name:
+                        del stack[i:]
+                        break
+                    if name in INLINE and stack[i].name not in INLINE and stack[i].name != "p":
+                        break
                 continue
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].name in CLOSES.get(name, {"p"}) or stack[i].name == "p" and name != "a":
-                    del stack[i:]
-                    break
-                if stack[i].name in CONTAINERS or stack[i].name in ("ul", "ol", "dl", "table"):
-                    break
+            if name not in INLINE or name == "a":
+                for i in range(len(stack) - 1, 0, -1):
+                    if stack[i].name in CLOSES.get(name, ()) or stack[i].name == "p" and name != "a":
+                        del stack[i:]
+                        break
+                    if stack[i].name in CONTAINERS or stack[i].name in ("ul", "ol", "dl", "table"):
+                        break
             element = Element(name, stack[-1], tag[3])
             if name in CONTAINERS:
+                if len(stack) >= DEPTH:
+                    element.path = stack[-1].path
                 self.containers.append((stack[-1].container, element.path))
                 element.container = len(self.containers) - 1
+            if len(stack) >= DEPTH:
+                stack.pop()
             stack.append(element)
         finish()
 
@@ -141,10 +173,9 @@ class Page:
         """For each container the share of the page's running text inside it."""
         sums = [0.0] * len(self.containers)
         for container, text, links in self.blocks:
-            weight = max(0, len(text) - 2 * links)
-            while container >= 0:
-                sums[container] += weight
-                container = self.containers[container][0]
+            sums[container] += max(0, len(text) - 2 * links)
+        for i in range(len(sums) - 1, 0, -1):  # parents come before their children
+            sums[self.containers[i][0]] += sums[i]
         return [s / sums[0] if sums[0] else 0.0 for s in sums]
 
     def best(self) -> int:
@@ -152,8 +183,15 @@ class Page:
         scores = self.scores()
         return max((i for i, s in enumerate(scores) if s > 0.6), default=0)
 
-    def text(self, path: str | None) -> str:
-        """The blocks inside the containers of a path, or else inside the page's best one."""
+    def text(self, votes: dict[str, float]) -> str:
+        """The blocks inside the best path of those voted for, or else inside the page's best container."""
+        scores = self.scores()
+        shares: dict[str, float] = {}
+        for (_, path), score in zip(self.containers, scores):
+            if path in votes:
+                shares[path] = shares.get(path, 0.0) + score
+        fair = {p: (votes[p] * s, votes[p], p) for p, s in shares.items() if s >= LEAST_SHARE or not scores[0]}
+        path = max(fair, key=fair.get, default=None)
         chosen = {i for i, (_, p) in enumerate(self.containers) if p == path}
         for roots in (chosen, {self.best()}, {0}):
             inside = set(roots)
@@ -177,7 +215,8 @@ def _vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        texts = [Page(source).text(path) if source else "" for source, path in zip(batch["html"], batch["path"])]
+        texts = [Page(source).text({v["path"]: v["votes"] for v in votes}) if source else ""
+                 for source, votes in zip(batch["html"], batch["paths"])]
         yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
 
@@ -185,7 +224,7 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
                       broadcast_hosts: int = 100_000) -> DataFrame:
     """``(page_id, url, text, n_chars)`` of every page, null or empty ones included.
 
-    The winning paths of up to ``broadcast_hosts`` hosts go to every task; those of more hosts are
+    The best paths of up to ``broadcast_hosts`` hosts go to every task; those of more hosts are
     joined by host.
     """
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1), F.lit("")))
@@ -193,12 +232,15 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
     votes = (rows.filter(F.length("html") > 0).select("host", "html")
              .mapInPandas(_vote, "host string, path string, vote double")
              .groupBy("host", "path").agg(F.sum("vote").alias("votes"))
-             .groupBy("host").agg(F.max(F.struct("votes", "path"))["path"].alias("path")))
+             .withColumn("place", F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path")))
+             .filter(F.col("place") <= PATHS)
+             .groupBy("host").agg(F.collect_list(F.struct("path", "votes")).alias("paths")))
     # kept, so that the size is known before the join
     votes = materialise(votes, "paths")
     if votes.count() <= broadcast_hosts:
         votes = F.broadcast(votes)
     kind = pages.schema[page_id].dataType.simpleString()
-    return (rows.join(votes, "host", "left").select("page_id", "url", "html", "path")
+    return (rows.join(votes, "host", "left")
+            .select("page_id", "url", "html", F.coalesce("paths", F.array().cast("array<struct<path:string,votes:double>>")).alias("paths"))
             .mapInPandas(_extract, f"page_id {kind}, url string, text string")
             .withColumn("n_chars", F.length("text").cast("bigint")))

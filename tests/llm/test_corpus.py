@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -49,6 +50,39 @@ def test_main_text(spark):
     assert {r.page_id: (r.text, r.n_chars) for r in found} == {**{i: (want, len(want)) for i in range(3)}, 8: ("", 0), 9: ("", 0)}
 
 
+@pytest.mark.parametrize("markup, want", [
+    ("<p data-x=don't>One two.</p><p>Three.</p>", "One two.\nThree."),  # an apostrophe in an unquoted value
+    ('<p><a href="x"">One</a> two.</p>', "One two."),  # a stray quote
+    ('<p title="a > b">One</p><p class="two>Two</p>', "One\nTwo"),
+    ('<p>One <span class="ad">Buy <span>now</span>!</span><span hidden>no</span>two</p>', "One two"),
+    ('<section class="notice-period"><h2 id="related-work">One</h2><p id="share">Two</p></section>', "One\nTwo"),
+    ('<p>One</p><div class="cookieNotice">Two</div><div class="user-comments"><p>Three</p></div>', "One"),
+    ("<p>One<!--> two<!-- x --> three</><script>'</p>'</script ><br/>four</p><p>five <b", "One two three four\nfive"),
+])
+def test_tags_of_one_page(markup, want):
+    assert main_text.Page(f"<body><article>{markup}</article></body>").text({}) == want
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>", '<p a="', "<a = ", "<!-", "</x>", "<b><i>", "<script>"])
+def test_long_broken_pages_are_read_in_linear_time(part):
+    started = time.process_time()
+    main_text.Page("<p>One</p>" + part * 20000).text({})
+    assert time.process_time() - started < 10
+
+
+def test_pages_of_two_templates(spark):
+    """A page with a teaser in the path that most pages of its host use keeps its own article."""
+    sentence = "This sentence belongs to the article of page {} and is long enough to count. "
+    first = "<body><div class=story><p>{}</p></div><div class=more><p>More to read</p></div></body>"
+    second = "<body><div class=story><p>Teaser</p></div><main><p>{}</p></main></body>"
+    rows = [(i, "http://h.example/x", (second if i == 9 else first).format(sentence.format(i) * 5)) for i in range(10)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for hosts in (100_000, 0):
+        found = {r.page_id: r.text for r in main_text.extract_main_text(pages, broadcast_hosts=hosts).collect()}
+        assert found == {i: (sentence.format(i) * 5).strip() for i in range(10)}
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("width", [1, 7, 16, 31, 32])
 def test_packed_ids_unpack_in_any_range(width):
     ids = np.random.default_rng(1).integers(0, 1 << width, 1000, dtype=np.uint64)
