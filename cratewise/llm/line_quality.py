@@ -1,6 +1,7 @@
 """Quality rules: text measures, and line frequency across the documents of a host.
 
-A line that more than ``MOST_DOCUMENTS`` documents of one host hold is template text there. It counts
+A line is template text on a host where more than a tenth of the documents hold it, but at least
+``FEWEST_DOCUMENTS`` and at most ``MOST_DOCUMENTS``, so small hosts are judged as large ones are. It counts
 for the document with the smallest id that holds it and is left out of all others. A document that
 keeps less than ``LEAST_SHARE`` of its words is depleted and rejected, as is one that fails the base
 rules: fewer than ``LEAST_WORDS`` words, or more than half of its words in repeated windows.
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 from cratewise.llm.line_sites import line_hashes
 from cratewise.llm.storage import materialise
 
+FEWEST_DOCUMENTS = 3
 MOST_DOCUMENTS = 20
+HOST_SHARE = 0.1
 LINE_WORDS = 3
 LEAST_SHARE = 0.5
 LEAST_WORDS = 50
@@ -42,7 +45,8 @@ def with_repeats(df: DataFrame, words: str, name: str) -> DataFrame:
     """Add the number of words that lie in a window of ``WINDOW`` words found at least twice.
 
     Each window's hash gives way to its place in the lowest bits, as many as the places need. Sorted,
-    equal windows lie side by side, and the places that remain tell which words they cover.
+    equal windows lie side by side, and the places that remain tell which words they cover. Windows of
+    equal hashes are compared word by word.
     """
     n = F.size(words)
     df = with_value(df, "_mask", F.pow(F.lit(2), F.ceil(F.log2(n + 1))).cast("bigint") - 1)
@@ -51,7 +55,14 @@ def with_repeats(df: DataFrame, words: str, name: str) -> DataFrame:
         lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(WINDOW))).bitwiseAND(F.bitwise_not("_mask")).bitwiseOR(i.cast("bigint")))
     none = F.array().cast("array<bigint>")
     df = with_value(df, "_sorted", F.sort_array(F.when(n >= WINDOW, windows).otherwise(none)))
-    same = lambda x, y: F.coalesce(F.bitwise_not("_mask").bitwiseAND(x.bitwiseXOR(y)) == 0, F.lit(False))
+    word = lambda x, k: F.get(words, x.bitwiseAND(F.col("_mask")).cast("int") + k)
+
+    def same(x: Column, y: Column) -> Column:
+        equal = F.bitwise_not("_mask").bitwiseAND(x.bitwiseXOR(y)) == 0
+        for k in range(WINDOW):
+            equal = equal & (word(x, k) == word(y, k))
+        return F.coalesce(equal, F.lit(False))
+
     twice = F.filter("_sorted", lambda x, i: same(x, F.get("_sorted", i + 1)) | same(x, F.when(i > 0, F.get("_sorted", i - 1))))
     df = with_value(df, "_places", F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(F.col("_mask")))))
     covered = F.aggregate(
@@ -74,7 +85,7 @@ def text_measures(docs: DataFrame, text: str) -> DataFrame:
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"), "n_repeat_words")
 
 
-def judge(docs: DataFrame, most: int = MOST_DOCUMENTS, doc_id: str = "doc_id", text: str = "text",
+def judge(docs: DataFrame, fewest: int = FEWEST_DOCUMENTS, most: int = MOST_DOCUMENTS, doc_id: str = "doc_id", text: str = "text",
           host: str = "source") -> DataFrame:
     """``(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, template_words,
     base_failed, kept)`` for every document; repeated rows are judged alike."""
@@ -86,8 +97,12 @@ def judge(docs: DataFrame, most: int = MOST_DOCUMENTS, doc_id: str = "doc_id", t
         .select("doc_id", "hash", "host", F.col("x.line.a").alias("a"), F.col("x.line.b").alias("b"), F.col("x.words").alias("words"))
         .filter("a is not null")
         .groupBy("doc_id", "hash", "host", "a", "b").agg(F.sum("words").alias("words")), "lines")
+    hosts = materialise(rows.groupBy("host").agg(F.least(F.lit(most), F.greatest(F.lit(fewest), HOST_SHARE * F.count(F.lit(1))))
+                                                 .alias("limit")), "hosts")
+    if hosts.count() <= BROADCAST_LINES:
+        hosts = F.broadcast(hosts)
     frequent = materialise(lines.groupBy("host", "a", "b").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"))
-                           .filter(F.col("n") > most).drop("n"), "frequent")
+                           .filter(F.col("n") > fewest).join(hosts, "host").filter("n > limit").drop("n", "limit"), "frequent")
     if frequent.count() <= BROADCAST_LINES:
         frequent = F.broadcast(frequent)
     template = (lines.join(frequent, ["host", "a", "b"]).filter("doc_id != first").groupBy("doc_id", "hash")

@@ -262,11 +262,23 @@ def test_quality_measures(docs):
         covered = {k + d for k, w in enumerate(windows) if seen[w] > 1 for d in range(3)}
         lines = [x for x in (text or "").split("\n") if x.split()]
         row = found[i]
-        assert (row.n_words, row.word_chars, row.n_dup_lines, row.n_repeat_words) == (
-            len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(covered))
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == (
+            len(words), sum(map(len, words)), sum((text or "").count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)), len(covered))
         assert row.base_failed == (len(words) < 50 or 2 * len(covered) > len(words)) and not (row.base_failed and row.kept)
 
 
+def test_documents_depleted_of_template_lines(spark):
+    """Documents of mostly template lines go, but not the first to hold them nor those on other hosts."""
+    own = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n))
+    template = "\n".join(own(f"t{j}", 10) for j in range(4))
+    small = [(i, f"{template}\n{own(i, 20 if i != 5 else 60)}", "small") for i in range(6)]
+    large = [(100 + i, template + "\n" + own(i, 20) if i < 8 else own(i, 60), "large") for i in range(100)]  # 8 of 100
+    few = [(300 + i, f"{template}\n{own(i, 20)}", None) for i in range(3)]
+    found = line_quality.judge(spark.createDataFrame(small + large + few, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.template_words for r in found.filter("not kept").collect()} == dict.fromkeys(range(1, 5), 40)
+    assert not found.filter("base_failed").count()
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((400, 16)).astype(np.float32)
