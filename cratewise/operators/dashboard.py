@@ -150,16 +150,25 @@ def dashboard_kpis(star: StarSchema, commodity: str | None = None, location_code
 def inbound_exceptions(star: StarSchema, commodity: str | None = None, location_code: str | None = None,
                        delivery_date: int | str | None = None, min_variance: float = 1) -> DataFrame:
     """PO-level inbound exceptions on one delivery date (default: the latest with exceptions)."""
-    ib = slice_fact(star.fact_inbound, star, commodity, location_code)
-    ib = (ib.withColumn("_rec", F.coalesce(F.col("ReceivedQty"), F.lit(0.0)))
-          .withColumn("_var", F.col("ExpectedQty") - F.col("_rec"))
-          .filter(F.col("_var") >= F.lit(float(min_variance))))
+    ib = short_inbound_lines(slice_fact(star.fact_inbound, star, commodity, location_code), min_variance)
     if delivery_date is None:
         # a scalar subquery: Spark turns it into a run-time partition filter on the fact
         ib = ib.filter(F.col("DeliveryDateKey") == ib.select(F.max("DeliveryDateKey")).scalar())
     else:
         ib = ib.filter(F.col("DeliveryDateKey") == F.lit(_key_of(delivery_date)))
-    lines = (ib.join(star.dim_vendor.select("VendorKey", "VendorName"), "VendorKey", "left")
+    return exceptions_by_po(star, ib)
+
+
+def short_inbound_lines(inbound: DataFrame, min_variance: float = 1) -> DataFrame:
+    """Inbound lines short by ``min_variance`` or more, with what arrived and what is missing."""
+    return (inbound.withColumn("_rec", F.coalesce(F.col("ReceivedQty"), F.lit(0.0)))
+            .withColumn("_var", F.col("ExpectedQty") - F.col("_rec"))
+            .filter(F.col("_var") >= F.lit(float(min_variance))))
+
+
+def exceptions_by_po(star: StarSchema, short: DataFrame) -> DataFrame:
+    """One exception per purchase order, vendor, site and delivery date of short inbound lines."""
+    lines = (short.join(star.dim_vendor.select("VendorKey", "VendorName"), "VendorKey", "left")
              .join(star.dim_product.select("SKUKey", "SKUCode", "Commodity"), "SKUKey", "left")
              .join(star.dim_location.select("LocationKey", "LocationCode", "LocationType"), "LocationKey", "left"))
     keys = ["PONumber", "VendorName", "LocationCode", "LocationType", "DeliveryDateKey"]

@@ -19,11 +19,13 @@ from cratewise.operators import exports as ex
 from cratewise.operators import follow_up as fu
 from cratewise.operators import fulfilment as ff
 from cratewise.operators import report_changes as rc
+from cratewise.operators import briefings as br
 from cratewise.operators import dashboard as db
 from cratewise.operators import packing as pk
 from cratewise.operators import planning as pl
 from cratewise.operators import planning_report as pr
 from cratewise.operators import review as rv
+from cratewise.operators import risk
 from cratewise.operators import scenarios as sc
 from cratewise.operators import star as st
 from cratewise.operators import staging as sg
@@ -368,11 +370,13 @@ def search_exceptions(spark: SparkSession, root: str, text: str = "MPL1") -> Dat
 
 
 def risk_summary(spark: SparkSession, root: str) -> DataFrame:
-    return rv.risk_summary(db.risk_trace(_star(spark, root)))
+    """Revenue at risk and the vendors and customers concerned."""
+    return risk.risk_totals(_star(spark, root))
 
 
 def risk_summary_approx(spark: SparkSession, root: str) -> DataFrame:
-    return rv.risk_summary(db.risk_trace(_star(spark, root)), approximate=True)
+    """The same with estimated numbers of vendors and customers."""
+    return risk.risk_totals(_star(spark, root), approximate=True)
 
 
 # ---------------------------------------------------------------- packing
@@ -446,8 +450,13 @@ def alert_json_export(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_briefing(spark: SparkSession, root: str) -> DataFrame:
     star = _star(spark, root)
-    return ex.daily_briefing(db.dashboard_kpis(star), db.inbound_exceptions(star), pl.network_alerts(star),
-                             rv.risk_summary(db.risk_trace(star)))
+    return ex.daily_briefing(db.dashboard_kpis(star), db.inbound_exceptions(star), br.alert_cards(star),
+                             risk.risk_totals(star))
+
+
+def site_briefings(spark: SparkSession, root: str) -> DataFrame:
+    """The morning briefing of every planning site."""
+    return br.site_briefings(_star(spark, root))
 
 
 # ---------------------------------------------------------------- whole jobs
