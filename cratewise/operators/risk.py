@@ -9,69 +9,15 @@ first of these counts; those few pairs are listed, and what they count twice is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.functions.rounding import round_half_even as rn
 from cratewise.operators.dashboard import slice_fact
 from cratewise.operators.keys import reliable_checkpoint
+from cratewise.operators.risk_links import ITEM, counted_twice, order_rows, short_items, waiting_orders
 from cratewise.operators.star import StarSchema
 
-ITEM = ["SKUKey", "LocationKey"]
-
-
-def _short_items(star: StarSchema, inbound: DataFrame, inventory: DataFrame, min_shortage: float,
-                 by_site: bool) -> DataFrame:
-    """One row per purchase order and item that came short and runs out: its earliest delivery."""
-    shortage = F.col("ExpectedQty") - F.coalesce(F.col("ReceivedQty"), F.lit(0.0))
-    gaps = inventory.filter("NetAvailable < 0").groupBy(*ITEM).agg(F.min("NetAvailable").alias("Net"))
-    po = F.coalesce(F.concat(F.lit("="), F.col("PONumber")), F.lit(""))
-    if by_site:  # what a purchase order brings to another site is a matter of that site
-        po = F.concat_ws("@", F.col("LocationKey").cast("string"), po)
-    return (inbound.withColumn("Shortage", shortage)
-            .filter((F.col("Shortage") >= F.lit(float(min_shortage))) & F.col("DeliveryDateKey").isNotNull())
-            .join(star.dim_vendor.select("VendorKey", "VendorName"), "VendorKey", "left")
-            .groupBy(po.alias("po"), *ITEM)
-            .agg(F.min(F.struct("DeliveryDateKey", (-F.col("Shortage")).alias("Short"), "VendorName")).alias("line"))
-            .join(gaps, ITEM).select("po", *ITEM, "line.*", "Net"))
-
-
-def _waiting_orders(star: StarSchema, demand: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per sales order and item, with its rows by ship date in ``ships``."""
-    order = F.coalesce(F.concat(F.lit("="), F.col("SalesOrderNumber")), F.lit(""))
-    return (demand.filter((F.col("OutstandingQty") > 0) & F.col("ShipDateKey").isNotNull())
-            .join(items.select(*ITEM).distinct(), ITEM, "left_semi")
-            .join(star.dim_customer.select("CustomerKey", "CustomerName"), "CustomerKey", "left")
-            .groupBy(order.alias("order"), *ITEM, "ShipDateKey")
-            .agg(F.min(F.struct((-F.col("OutstandingQty")).alias("Qty"), "UnitPrice", "CustomerName")).alias("row"))
-            .groupBy("order", *ITEM)
-            .agg(F.sort_array(F.collect_list(F.struct("ShipDateKey", "row.*"))).alias("ships"))
-            .withColumn("LastShip", F.element_at("ships", -1)["ShipDateKey"]))
-
-
-def _counted_twice(star: StarSchema, lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """``(po, order, item, ShipDateKey)`` of every link beside a better one of the same two orders."""
-    def pairs(df: DataFrame, key: str, date: str) -> DataFrame:
-        one, other = (df.select(key, *(F.col(c).alias(c + side) for c in (*ITEM, date))) for side in "12")
-        return one.join(other, key).filter("struct(SKUKey1, LocationKey1) < struct(SKUKey2, LocationKey2)")
-
-    both = [c + side for c in ITEM for side in "12"]
-    shared = (pairs(lines, "po", "DeliveryDateKey").join(pairs(orders, "order", "LastShip"), both)
-              .filter("DeliveryDateKey1 <= LastShip1 and DeliveryDateKey2 <= LastShip2"))
-    links = (shared.select("po", "order", F.explode(F.array(*(F.struct(*(F.col(c + side).alias(c) for c in ITEM)) for side in "12"))).alias("x"))
-             .select("po", "order", "x.*").distinct())
-    ship = F.filter("ships", lambda s: s["ShipDateKey"] >= F.col("DeliveryDateKey"))[0]
-    first = Window.partitionBy("po", "order").orderBy(
-        "DeliveryDateKey", F.col("SKUCode").asc_nulls_last(), "ShipDateKey", "Net", "Short", "Qty", "UnitPrice",
-        "CustomerName", "VendorName", "LocationCode")
-    return (links.join(lines, ["po", *ITEM]).join(orders, ["order", *ITEM]).withColumn("ship", ship)
-            .select("po", "order", *ITEM, "DeliveryDateKey", "Net", "Short", "VendorName", "ship.*")
-            .join(star.dim_product.select("SKUKey", "SKUCode"), "SKUKey", "left")
-            .join(star.dim_location.select("LocationKey", "LocationCode"), "LocationKey", "left")
-            .withColumn("place", F.row_number().over(first)).filter("place > 1")
-            .select("po", "order", *ITEM, "ShipDateKey"))
-
-
 def _less(df: DataFrame, gone: DataFrame, keys: list[str]) -> DataFrame:
     """Take the links in ``gone`` off ``links`` and keep the rows that have any left."""
     return (df.join(gone.groupBy(*keys).agg(F.count(F.lit(1)).alias("gone")), keys, "left")
@@ -89,9 +35,9 @@ def risk_totals(star: StarSchema, commodity: str | None = None, location_code: s
     inbound, inventory, demand = (slice_fact(f, star, commodity, location_code)
                                   for f in (star.fact_inbound, star.fact_inventory, star.fact_demand))
     # each is read several times
-    lines = reliable_checkpoint(_short_items(star, inbound, inventory, min_shortage, by_site))
-    orders = reliable_checkpoint(_waiting_orders(star, demand, lines))
-    gone = reliable_checkpoint(_counted_twice(star, lines, orders))
+    lines = reliable_checkpoint(short_items(star, inbound, inventory, min_shortage, by_site))
+    orders = reliable_checkpoint(waiting_orders(star, demand, lines))
+    gone = reliable_checkpoint(counted_twice(star, lines, orders))
 
     def by_day(df: DataFrame, day: str) -> DataFrame:
         """For each item how many rows of ``df`` fall on each day."""
@@ -105,10 +51,7 @@ def risk_totals(star: StarSchema, commodity: str | None = None, location_code: s
         number = F.approx_count_distinct(name, rsd) if approximate else F.countDistinct(name)
         return number + F.max(F.col(name).isNull().cast("int"))
 
-    previous = F.transform("ships", lambda s, i: F.struct(
-        F.when(i > 0, F.get("ships", i - 1)["ShipDateKey"]).otherwise(F.lit(0)).alias("Previous"), s.alias("row")))
-    rows = (orders.select("order", *ITEM, F.inline(previous)).select("order", *ITEM, "Previous", "row.*")
-            .join(by_day(lines, "DeliveryDateKey"), ITEM)
+    rows = (order_rows(orders).join(by_day(lines, "DeliveryDateKey"), ITEM)
             .withColumn("links", links(lambda day: (day > F.col("Previous")) & (day <= F.col("ShipDateKey")))).drop("days"))
     deliveries = (lines.join(by_day(orders, "LastShip"), ITEM)
                   .withColumn("links", links(lambda day: day >= F.col("DeliveryDateKey"))).drop("days"))
