@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from cratewise.operators.staging import clean_inbound_report, clean_sales_report
+from cratewise.operators.staging import clean_inbound_report, clean_sales_report, stage_sales_rows
 from cratewise.sources.tables import RAW_TABLES
 
 
@@ -60,3 +60,8 @@ def test_sales_flag_and_types(spark):
     assert clean["SO2"].AllocatedFlag is False and clean["SO2"].SalesType == "GOOD"
     assert clean["SO3"].AllocatedFlag is False and clean["SO3"].SalesType == "Good"
     assert clean["SO3"].ReadyDate is None and clean["SO1"].CustomerName == "Store"
+
+
+def test_each_cell_is_stripped_once(spark):
+    plan = stage_sales_rows(raw(spark, "sales_lines", [{}])).clean._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("trim(") <= len(RAW_TABLES["sales_lines"]) - 2
