@@ -65,3 +65,19 @@ def test_sales_flag_and_types(spark):
 def test_each_cell_is_stripped_once(spark):
     plan = stage_sales_rows(raw(spark, "sales_lines", [{}])).clean._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.count("trim(") <= len(RAW_TABLES["sales_lines"]) - 2
+
+
+def test_newest_lines_need_one_shuffle(spark):
+    clean = clean_sales_report(raw(spark, "sales_lines", [{}])).clean
+    plan = clean._jdf.queryExecution().sparkPlan().toString() + clean._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+    assert clean._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_newest_report_keeps_all_its_rows_of_a_line_without_copies(spark):
+    line = {"shipping_location": "MPL1", "item_no": "FTAA1", "shipment_date": "2026-03-07"}  # no order number
+    rows = [{**line, "report_file": f"sales/MPL1/2026-03-0{day}.xlsx", "report_row": row}
+            for day, row in [(5, 2), (6, 3), (6, 3), (6, 4), (5, 9)]]
+    rows[1]["source_id"] = rows[2]["source_id"] = " "
+    clean = clean_sales_report(raw(spark, "sales_lines", rows)).clean.collect()
+    assert sorted((r.report_file[-6:-5], r.report_row) for r in clean) == [("6", 3), ("6", 4)]
