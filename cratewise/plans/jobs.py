@@ -25,7 +25,7 @@ from cratewise.operators import planning_report as pr
 from cratewise.operators import star as st
 from cratewise.operators.staging import Staged, latest_inbound, latest_sales, stage_inbound_rows, stage_sales_rows
 from cratewise.plans import storage
-from cratewise.plans.pipeline import Reports, reports_from, write_star
+from cratewise.plans.pipeline import Reports, publish_staged, reports_from, write_star
 from cratewise.sources.tables import read_raw
 
 REPORT_SOURCES = ("inbound_lines", "sales_lines", "planning_cells")
@@ -124,10 +124,11 @@ def _read_star(spark: SparkSession, folder: str) -> st.StarSchema:
 def build_star_schema(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Staged reports → five dimensions and four facts written under ``out``.
 
-    Returns the orphan-key report, which is also written (``Orphan_Key_Report``); orphan
+    The staged reports are written first, so they are parsed once and not for each of the nine
+    tables. Returns the orphan-key report, which is also written (``Orphan_Key_Report``); orphan
     keys are a warning, never a failure.
     """
-    write_star(reports_from(spark, root), out)
+    write_star(publish_staged(reports_from(spark, root), os.path.join(out, "staged")), out)
     written = _read_star(spark, out)
     st.orphan_key_report(written).write.mode("overwrite").parquet(os.path.join(out, "Orphan_Key_Report"))
     return spark.read.parquet(os.path.join(out, "Orphan_Key_Report"))

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from cratewise.plans import jobs
 from cratewise.plans.pipeline import write_by_date
 
 
@@ -15,3 +16,12 @@ def test_a_date_has_one_file_however_many_tasks_wrote_it(spark, scratch_dir):
     write_by_date(spark.range(0, 600, 1, 8).select("id", (F.col("id") % 3).alias("DateKey")), "DateKey", path)
     assert len(glob.glob(os.path.join(path, "DateKey=*", "*.parquet"))) == 3
     assert spark.read.parquet(path).count() == 600
+
+
+def test_the_star_is_built_from_the_written_staged_reports(spark, small_dir, scratch_dir, monkeypatch):
+    seen = []
+    write = jobs.write_star
+    monkeypatch.setattr(jobs, "write_star", lambda reports, out: (seen.append(reports), write(reports, out)))
+    jobs.build_star_schema(spark, small_dir, scratch_dir)
+    for staged in (seen[0].sales.clean, seen[0].inbound.clean):
+        assert all(scratch_dir in file for file in staged.inputFiles())
