@@ -13,6 +13,7 @@ The dates of those lines are written anew as well. Dimensions are small and rewr
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from cratewise.operators import star as st
 from cratewise.operators.keys import with_dense_key
 from cratewise.operators.staging import latest_inbound, latest_sales
 from cratewise.plans import jobs, storage
-from cratewise.plans.pipeline import build_dimensions
+from cratewise.plans.pipeline import build_dimensions, write_by_date
 
 COMPLETE_MARKER = "_COMPLETE"
 CODES = {"dim_product": ("SKUCode", "SKUKey"), "dim_location": ("LocationCode", "LocationKey"),
@@ -107,6 +108,10 @@ def incremental_star_refresh(spark: SparkSession, root: str, out: str) -> DataFr
     number = storage.next_version(spark, versions)
     folder = storage.version_path(versions, number)
     reports = jobs.reports_from_staged(spark, staged)
+    # every dimension reads the newest lines; written once, they are not searched for again each time
+    lines = {name: replace(table, clean=_put(table.clean, os.path.join(folder, "Lines", name)))
+             for name, table in (("inbound", reports.inbound), ("sales", reports.sales))}
+    reports = replace(reports, **lines)
     dims = build_dimensions(reports)
     # "the last item of a finished code" goes by the order of first appearance, which stored keys don't follow
     aliases = _put(st.raw_sku_aliases(reports.sku_map, dims["dim_product"]), os.path.join(folder, "Item_Aliases"))
@@ -129,7 +134,7 @@ def incremental_star_refresh(spark: SparkSession, root: str, out: str) -> DataFr
     _put(places, os.path.join(folder, "Fact_Dates"))
     for table, fact in _facts(spark, staged, dims, aliases, touched).items():
         _put(fact.limit(0), os.path.join(folder, table))  # names and types, for dates without rows
-        fact.write.mode("overwrite").partitionBy(FACTS[table][0]).parquet(os.path.join(out, "facts", table, f"Refresh={number}"))
+        write_by_date(fact, FACTS[table][0], os.path.join(out, "facts", table, f"Refresh={number}"))
     jobs.planning_run(spark, read_version(spark, out, number), folder)
     _put(runs, os.path.join(folder, "Runs"))
     spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(os.path.join(folder, COMPLETE_MARKER))

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from cratewise.plans import jobs
+from cratewise.plans import jobs, refresh
 from cratewise.plans.pipeline import write_by_date
 
 
@@ -25,3 +25,12 @@ def test_the_star_is_built_from_the_written_staged_reports(spark, small_dir, scr
     jobs.build_star_schema(spark, small_dir, scratch_dir)
     for staged in (seen[0].sales.clean, seen[0].inbound.clean):
         assert all(scratch_dir in file for file in staged.inputFiles())
+
+
+def test_a_refresh_searches_for_the_newest_lines_once(spark, small_dir, scratch_dir, monkeypatch):
+    seen = []
+    build = refresh.build_dimensions
+    monkeypatch.setattr(refresh, "build_dimensions", lambda reports: (seen.append(reports), build(reports))[1])
+    refresh.incremental_star_refresh(spark, small_dir, scratch_dir)
+    for lines in (seen[0].sales.clean, seen[0].inbound.clean):
+        assert all("/Lines/" in file for file in lines.inputFiles())
