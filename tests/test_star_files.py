@@ -7,8 +7,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from cratewise.operators import planning as pl
 from cratewise.plans import jobs, refresh
 from cratewise.plans.pipeline import write_by_date
+from tests.demo_star import demo_star
 
 
 def test_a_date_has_one_file_however_many_tasks_wrote_it(spark, scratch_dir):
@@ -34,3 +36,9 @@ def test_a_refresh_searches_for_the_newest_lines_once(spark, small_dir, scratch_
     refresh.incremental_star_refresh(spark, small_dir, scratch_dir)
     for lines in (seen[0].sales.clean, seen[0].inbound.clean):
         assert all("/Lines/" in file for file in lines.inputFiles())
+
+
+def test_demand_is_summed_before_it_is_shuffled(spark):
+    lines = pl.alert_customers(demo_star(spark))
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
