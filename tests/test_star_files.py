@@ -42,3 +42,8 @@ def test_demand_is_summed_before_it_is_shuffled(spark):
     lines = pl.alert_customers(demo_star(spark))
     plan = lines._jdf.queryExecution().optimizedPlan().toString()
     assert "strategy=broadcast" in plan
+
+
+def test_allocation_reads_the_demand_lines_once(spark):
+    allocation = pl.tier_allocation(pl.alert_customers(demo_star(spark)))
+    assert allocation._jdf.queryExecution().optimizedPlan().toString().count("avg(") == 1
