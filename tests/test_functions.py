@@ -15,6 +15,7 @@ from cratewise.functions import (
     round_half_even,
     round_half_up,
 )
+from cratewise.functions.text import strip_ws
 
 
 def one(spark, *cols):
@@ -54,3 +55,11 @@ def test_tiers_and_severity(spark):
 def test_lots(spark):
     df = spark.createDataFrame([(1.0,), (50.0,), (51.0,), (855.0,)], "x double")
     assert [r[0] for r in df.select(lot_up("x")).collect()] == [50, 50, 100, 900]
+
+
+def test_strip_equals_python_and_looks_up_white_space_only_when_needed(spark):
+    cells = ["", " ", "a", " a", "a\t", "é", "é　", "\xa0a b\x1f", "a\x85", "~", "\x7fa", " ", "a é"]
+    df = spark.createDataFrame([(c,) for c in [*cells, None]], "c string").select("c", strip_ws("c").alias("s"))
+    assert [r.s for r in df.collect()] == [*(c.strip() for c in cells), None]
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "CASE WHEN" in plan and plan.index("CASE WHEN") < plan.index("trim(")
