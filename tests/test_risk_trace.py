@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from cratewise.operators import dashboard
+from cratewise.operators import dashboard, risk, risk_links
 from cratewise.operators.star import StarSchema
 
 
@@ -65,3 +65,23 @@ def test_pairs_are_neither_shuffled_nor_sorted(spark):
     plan = trace._jdf.queryExecution().executedPlan().toString()
     after_join = plan[:plan.index("Join")]
     assert not any(step in after_join for step in ("Exchange", "Sort ", "Window"))
+
+
+def test_totals_are_those_of_the_trace(spark, monkeypatch):
+    totals = [F.sum("Revenue_At_Risk"), *(F.countDistinct(c) + F.max(F.col(c).isNull().cast("int")) for c in ("VendorName", "CustomerName"))]
+    for seed, most in ((1, 8), (2, 8), (3, 2), (4, 8)):
+        monkeypatch.setattr(risk, "MOST_ITEMS", most)
+        star = _star(spark, *_tables(seed))
+        assert tuple(risk.risk_totals(star).first()) == tuple(dashboard.risk_trace(star).agg(*totals).first())
+
+
+def test_links_through_several_items_are_counted_not_listed(spark):
+    # 30 purchase orders and 30 sales orders, made up for the test, that all share the same three items
+    inbound = [(f"P{n}", sku, 1, 1, 20260301, 400.0, None) for n in range(30) for sku in (1, 2, 3)]
+    demand = [(f"S{n}", sku, 1, 1, 20260305, 5.0, 10.0) for n in range(30) for sku in (1, 2, 3)]
+    star = _star(spark, inbound, demand, [(sku, 1, 20260301, -5.0) for sku in (1, 2, 3)])
+    lines = risk_links.short_items(star, star.fact_inbound, star.fact_inventory, 100)
+    for counts in risk.counted_again(star, lines, risk_links.waiting_orders(star, star.fact_demand, lines)):
+        assert counts.count() <= 30 * 4  # the sets of two or three items of each order, not 900 pairs of orders
+        assert counts.agg(F.sum("n")).first()[0] == 30 * 30 * 2
+    assert risk.risk_totals(star).first().RevenueAtRisk == 30 * 30 * 50.0
