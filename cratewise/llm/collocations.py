@@ -1,14 +1,16 @@
-"""Phrases whose words belong together, mined from frequent phrases of growing length.
+"""Phrases whose words belong together, mined from the places where frequent words follow each other.
 
 The texts become an occurrence relation: word after word, sorted by piece (the text between two marks
 of punctuation) and position. The relation is written in chunks of a bounded size, as arrays with one
-empty place between pieces, so that a phrase and the word that follows it are neighbours. Each round
-merges the occurrences of phrases of one length with the words at the next position, counts the longer
-phrases over all chunks, and keeps only occurrences of frequent ones (a semi-join) before the next
-round. A phrase can only be frequent if all its parts are, so nothing frequent is lost.
+empty place between pieces. Words found often enough get a number over all chunks; the others end a
+phrase like a mark does, as a phrase can only be frequent if all its words are.
 
-Only counts and frequent phrases are shuffled by phrase, after each chunk has summed its own; texts are
-never grouped by language or word.
+Each place then gives one window: its word and up to three that follow. A chunk sorts and counts its
+windows and sends them on as packed columns, dealt by their first two words. All phrases that begin
+with the same two words so meet in one group, which counts the phrases of every length at once. Pairs of
+very common words are dealt by their third word too, and their counts are summed afterwards.
+
+Phrases stay lists of word numbers until the best are known; only those are spelled out.
 
 Texts are lower-cased in ASCII only. Null texts have no words; a null language counts as ``und``.
 Repeated rows count each time.
@@ -16,8 +18,7 @@ Repeated rows count each time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +34,11 @@ LEAST_COUNT = 30
 COVERED = 80  # percent of its occurrences that a longer phrase may hold before a phrase goes
 SCALE = 2_000_000
 CHUNK_BYTES = 1 << 21
-BROADCAST_PHRASES = 1_000_000  # more frequent words or phrases than these are joined by shuffling
+BROADCAST_WORDS = 1_000_000  # more frequent words than these are joined by shuffling
+GROUP_WINDOWS = 1 << 20
+COMMON = 256  # pairs of words among the most frequent are too many for one group
 MARKS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")
-# the phrases of one word are the words themselves and left out
-RELATION = "chunk bigint, words binary, phrases binary"
+WINDOWS = ["part", "first", "second", "third", "fourth", "times"]
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -108,115 +110,97 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield chunk(lang)
 
 
-def _keep_words(frequent: pa.Table, relation: pa.Table) -> pa.Table:
-    """The relation with the frequent words' keys in place of the chunk's own numbers."""
-    keys = np.zeros(1, np.int64)
-    if frequent.num_rows:
-        places = frequent["place"].to_numpy() + 1
-        keys = np.zeros(places.max() + 1, np.int64)
-        keys[places] = frequent["key"].to_numpy()
-    out = []
-    for packed in relation["phrases"].to_pylist():
-        numbers = unpack(packed)
-        out.append(pack(np.where(numbers < len(keys), keys[np.minimum(numbers, len(keys) - 1)], 0)))
-    return pa.table([relation["chunk"], pa.array(out, pa.binary()), pa.nulls(len(out), pa.binary())], names=["chunk", "words", "phrases"])
-
-
-def _adjacent(words: np.ndarray, phrases: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places where a phrase of ``length - 1`` words is followed by a word, with their keys."""
-    following = words[length - 1:]
-    places = np.flatnonzero((phrases[:len(following)] != 0) & (following != 0))
-    return places, phrases[places], following[places]
-
-
-def _count_longer(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for chunk, words, phrases in zip(*(batch.column(c) for c in ("chunk", "words", "phrases"))):
-            _, starts, ends = _adjacent(unpack(words.as_py()), unpack(phrases.as_py() or words.as_py()), length)
-            (start_keys, starts), (end_keys, ends) = (np.unique(x, return_inverse=True) for x in (starts, ends))
-            pairs, counts = np.unique(starts * max(len(end_keys), 1) + ends, return_counts=True)
-            starts, ends = np.divmod(pairs, max(len(end_keys), 1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(pairs), chunk.as_py()), pa.int64()), pa.array(start_keys[starts]), pa.array(end_keys[ends]),
-                 pa.array(counts, pa.int64())], names=["chunk", "start", "end", "count"])
-
-
-def _find(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The index of each value among the sorted keys, -1 if it isn't there."""
-    at = np.minimum(np.searchsorted(keys, values), len(keys) - 1)
-    return np.where(keys[at] == values, at, -1)
-
-
-def _keep_longer(frequent: pa.Table, relation: pa.Table, length: int) -> pa.Table:
-    """Occurrences of the frequent phrases of ``length`` words, and of the words that end them."""
-    if not frequent.num_rows:
-        return relation.slice(0, 0)
-    starts, ends, keys = (frequent[c].to_numpy() for c in ("start", "end", "key"))
-    start_keys, end_keys = np.unique(starts), np.unique(ends)
-    pairs = _find(start_keys, starts) * len(end_keys) + _find(end_keys, ends)
-    order = np.argsort(pairs)
+def _numbered(frequent: pa.Table, relation: np.ndarray) -> np.ndarray:
+    """The relation with the frequent words' keys in place of the chunk's own numbers, 0 for the others."""
+    keys = np.zeros(int(relation.max(initial=0)) + 1, np.int64)
+    keys[frequent["place"].to_numpy() + 1] = frequent["key"].to_numpy()
+    return keys[relation]
+
+
+def _changes(*sorted_columns: np.ndarray) -> np.ndarray:
+    """Where runs of equal rows start."""
+    new = np.zeros(len(sorted_columns[0]), bool)
+    new[:1] = True
+    for column in sorted_columns:
+        new[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(new)
+
+
+def windows(words: np.ndarray, parts: int, common: int) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """The distinct windows of two to four words in each part, as columns of words and how often each occurs."""
+    padded = np.append(words, np.zeros(LONGEST - 1, np.int64))
+    at = np.flatnonzero((words != 0) & (padded[1:len(words) + 1] != 0))
+    first, second, third = padded[at], padded[at + 1], padded[at + 2]
+    fourth = np.where(third != 0, padded[at + 3], 0)
+    dealt = (first * 0x9E3779B1 + second * 0x85EBCA77) ^ np.where((first <= common) & (second <= common), third * 0xC2B2AE3D, 0)
+    part = (dealt ^ dealt >> 15) % parts
+    heads, tails = first << 32 | second, third << 32 | fourth
+    order = np.lexsort((tails, heads, part))
+    part, heads, tails = part[order], heads[order], tails[order]
+    starts = _changes(part, heads, tails)
+    times = np.diff(np.append(starts, len(order)))
+    part, heads, tails = part[starts], heads[starts], tails[starts]
+    bounds = _changes(part)
+    for start, end in zip(bounds, [*bounds[1:], len(part)]):
+        some = slice(start, end)
+        yield int(part[start]), [heads[some] >> 32, heads[some] & 0xFFFFFFFF, tails[some] >> 32, tails[some] & 0xFFFFFFFF, times[some]]
+
+
+def _deal(frequent: pa.Table, relation: pa.Table, parts: int, common: int) -> pa.Table:
+    rows = [(part, pack(np.diff(first, prepend=0)), *map(pack, others)) for packed in relation["phrases"].to_pylist()
+            for part, (first, *others) in windows(_numbered(frequent, unpack(packed)), parts, common)]
+    columns = zip(*rows) if rows else [[]] * len(WINDOWS)
+    return pa.table([pa.array(c, pa.binary() if i else pa.int64()) for i, c in enumerate(columns)], names=WINDOWS)
+
+
+def _count(dealt: pa.Table, least: int, common: int) -> pa.Table:
+    """Phrases of a part with at least ``least`` occurrences, and all pairs of common words."""
+    first = np.concatenate([np.cumsum(unpack(v)) for v in dealt["first"].to_pylist()])
+    second, third, fourth, times = (np.concatenate([unpack(v) for v in dealt[c].to_pylist()]) for c in WINDOWS[2:])
+    heads, tails = first << 32 | second, third << 32 | fourth
+    order = np.lexsort((tails, heads))
+    words = np.stack([c[order] for c in (first, second, third, fourth)], axis=1)
+    sums = np.append(0, np.cumsum(times[order]))
     out = []
-    for words, phrases in zip(relation["words"].to_pylist(), relation["phrases"].to_pylist()):
-        phrases = unpack(phrases or words)
-        words = unpack(words)
-        places, starts, ends = _adjacent(words, phrases, length)
-        starts, ends = _find(start_keys, starts), _find(end_keys, ends)
-        found = _find(pairs[order], np.where((starts < 0) | (ends < 0), -1, starts * len(end_keys) + ends))
-        longer, last = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
-        places, found = places[found >= 0], found[found >= 0]
-        longer[places] = keys[order][found]
-        last[places + length - 1] = words[places + length - 1]
-        out.append((pack(last), pack(longer)))
-    return pa.table([relation["chunk"], *(pa.array(c, pa.binary()) for c in zip(*out))], names=["chunk", "words", "phrases"])
-
-
-def _keeper(length: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    return lambda frequent, relation: _keep_longer(frequent, relation, length)
-
-
-def _frequent(counted: DataFrame, by: list[str], least: int) -> DataFrame:
-    """Groups with at least ``least`` occurrences, numbered from the most frequent on."""
-    kept = counted.groupBy(*by).agg(F.sum("count").alias("a")).filter(F.col("a") >= least)
-    return materialise(with_dense_key(kept, "key", [F.desc("a"), *by]), "frequent")
+    for length in range(2, LONGEST + 1):
+        starts = _changes(*words[:, :length].T)
+        a = np.diff(sums[np.append(starts, len(words))])
+        phrases = words[starts, :length]
+        kept = (phrases[:, -1] != 0) & ((a >= least) | ((length == 2) & (phrases <= common).all(axis=1)))
+        offsets = np.arange(kept.sum() + 1, dtype=np.int32) * length
+        out.append(pa.table([pa.ListArray.from_arrays(offsets, pa.array(phrases[kept].ravel(), pa.int32())), pa.array(a[kept], pa.int64())],
+                            names=["phrase", "a"]))
+    return pa.concat_tables(out)
 
 
 def _small(frequent: DataFrame) -> DataFrame:
-    """Frequent phrases, marked for a broadcast join if their number allows it."""
-    return F.broadcast(frequent) if frequent.count() <= BROADCAST_PHRASES else frequent
+    """Frequent words, marked for a broadcast join if their number allows it."""
+    return F.broadcast(frequent) if frequent.count() <= BROADCAST_WORDS else frequent
 
 
-def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, text: str = "text", lang: str = "lang") -> tuple[DataFrame, DataFrame]:
-    """``(lang, length, phrase, a)`` of all phrases found at least ``least`` times, and ``(lang, n)``."""
+def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, text: str = "text",
+                     lang: str = "lang") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Phrases of two to four words and single words found at least ``least`` times, and each language's size.
+
+    Returns ``(phrase, a)`` with phrases as lists of word keys, ``(lang, word, a, key)`` and ``(lang, n)``.
+    A key belongs to a word of one language.
+    """
     rows = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).cast("binary").alias("text"))
     chunks = materialise(rows.filter("text is not null").mapInArrow(
         _chunks, "chunk bigint, lang string, phrases binary, names array<string>, counts array<bigint>"), "occurrences")
-    words = (chunks.select("chunk", "lang", F.posexplode(F.arrays_zip("names", "counts")).alias("place", "word"))
-             .select("chunk", "lang", "place", F.col("word.names").alias("phrase"), F.col("word.counts").alias("count")))
-    frequent = _frequent(words, ["lang", "phrase"], least)
-    kept = words.join(_small(frequent), ["lang", "phrase"]).select(F.col("chunk").alias("within"), "place", "key")
-    relation = materialise(kept.groupBy("within").cogroup(chunks.select("chunk", "phrases").groupBy("chunk"))
-                           .applyInArrow(_keep_words, RELATION), "words")
-    single = frequent.select(F.col("key").alias("end"), F.col("phrase").alias("word"))
-    phrases, found = frequent, [frequent.select("lang", F.lit(1).alias("length"), "phrase", "a")]
-    for length in range(2, LONGEST + 1):
-        longer = relation.mapInArrow(partial(_count_longer, length=length), "chunk bigint, start bigint, end bigint, count bigint")
-        frequent = _frequent(longer, ["start", "end"], least)
-        if length < LONGEST:
-            kept = longer.join(_small(frequent), ["start", "end"]).select(F.col("chunk").alias("within"), "start", "end", "key")
-            relation = materialise(kept.groupBy("within").cogroup(relation.groupBy("chunk"))
-                                   .applyInArrow(_keeper(length), RELATION), "phrases")
-        phrases = materialise(
-            frequent.join(phrases.select(F.col("key").alias("start"), "lang", "phrase"), "start").join(single, "end")
-            .select("lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "a", "key"), "named")
-        found.append(phrases.select("lang", F.lit(length).alias("length"), "phrase", "a"))
-    everything = found[0]
-    for more in found[1:]:
-        everything = everything.unionByName(more)
-    return everything, words.groupBy("lang").agg(F.sum("count").alias("n"))
-
-
-def _parts(words: F.Column, start: F.Column, length: F.Column) -> F.Column:
-    return F.array_join(F.slice(words, start, length), " ")
+    found = (chunks.select("chunk", "lang", F.posexplode(F.arrays_zip("names", "counts")).alias("place", "found"))
+             .select("chunk", "lang", "place", F.col("found.names").alias("word"), F.col("found.counts").alias("count")))
+    often = found.groupBy("lang", "word").agg(F.sum("count").alias("a")).filter(F.col("a") >= least)
+    words = materialise(with_dense_key(often, "key", [F.desc("a"), "lang", "word"]), "words")
+    parts = 1 + (words.agg(F.sum("a")).first()[0] or 0) // GROUP_WINDOWS
+    common = COMMON
+    kept = found.join(_small(words.drop("a")), ["lang", "word"]).select(F.col("chunk").alias("within"), "place", "key")
+    dealt = (kept.groupBy("within").cogroup(chunks.select("chunk", "phrases").groupBy("chunk"))
+             .applyInArrow(lambda frequent, relation: _deal(frequent, relation, parts, common),
+                           ", ".join(f"{c} {'binary' if i else 'bigint'}" for i, c in enumerate(WINDOWS))))
+    counted = dealt.groupBy("part").applyInArrow(lambda some: _count(some, least, common), "phrase array<int>, a bigint")
+    phrases = materialise(counted.groupBy("phrase").agg(F.sum("a").alias("a")).filter(F.col("a") >= least), "phrases")
+    return phrases, words, found.groupBy("lang").agg(F.sum("count").alias("n"))
 
 
 def collocations(docs: DataFrame, best: int = 2000, least: int = LEAST_COUNT, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -226,19 +210,27 @@ def collocations(docs: DataFrame, best: int = 2000, least: int = LEAST_COUNT, te
     language. The score is ``2000000 * a / (l + r)``, rounded down. A phrase goes if a longer one that
     holds it has at least ``COVERED`` percent of its occurrences.
     """
-    phrases, totals = frequent_phrases(docs, least, text, lang)
-    counts = phrases.select("lang", F.col("phrase").alias("part"), F.col("a").alias("f"))
-    longer = phrases.filter("length > 1").withColumn("words", F.split("phrase", " "))
-    cuts = longer.select("lang", "phrase", "a", "words", "length", F.explode(F.sequence(F.lit(1), F.col("length") - 1)).alias("cut"))
-    for name, part in (("l", _parts(F.col("words"), F.lit(1), F.col("cut"))), ("r", _parts(F.col("words"), F.col("cut") + 1, F.col("length")))):
-        cuts = cuts.withColumn("part", part).join(counts, ["lang", "part"]).withColumnRenamed("f", name).drop("part")
+    phrases, words, totals = frequent_phrases(docs, least, text, lang)
+    length = F.size("phrase")
+    counts = (phrases.unionByName(words.select(F.array(F.col("key").cast("int")).alias("phrase"), "a"))
+              .select(F.col("phrase").alias("part"), F.col("a").alias("f")))
+    cuts = phrases.select("phrase", "a", F.explode(F.sequence(F.lit(1), length - 1)).alias("cut"))
+    for name, part in (("l", F.slice("phrase", F.lit(1), F.col("cut"))), ("r", F.slice("phrase", F.col("cut") + 1, length))):
+        cuts = cuts.withColumn("part", part).join(counts, "part").withColumnRenamed("f", name).drop("part")
     score = F.expr(f"(cast(a as decimal(20, 0)) * {SCALE}) div cast(l + r as decimal(20, 0))")
-    scored = (cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("weakest")))
-    held = (longer.filter("length > 2").select("lang", "a", "words", "length", F.explode(F.sequence(F.lit(2), F.col("length") - 1)).alias("size"))
-            .select("lang", "a", "words", "size", F.explode(F.sequence(F.lit(1), F.col("length") - F.col("size") + 1)).alias("start"))
-            .groupBy("lang", _parts(F.col("words"), F.col("start"), F.col("size")).alias("phrase")).agg(F.max("a").alias("most")))
-    kept = (scored.join(held, ["lang", "phrase"], "left").filter(F.coalesce(100 * F.col("most") < COVERED * F.col("a"), F.lit(True)))
-            .select("lang", "phrase", "a", "weakest.*"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (kept.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= best).join(totals, "lang")
+    scored = cuts.groupBy("phrase", "a").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("weakest"))
+    held = (phrases.filter(length > 2).select("phrase", "a", F.explode(F.sequence(F.lit(2), length - 1)).alias("size"))
+            .select("phrase", "a", "size", F.explode(F.sequence(F.lit(1), length - F.col("size") + 1)).alias("start"))
+            .groupBy(F.slice("phrase", F.col("start"), F.col("size")).alias("phrase")).agg(F.max("a").alias("most")))
+    kept = (scored.join(held, "phrase", "left").filter(F.coalesce(100 * F.col("most") < COVERED * F.col("a"), F.lit(True)))
+            .select("phrase", "a", "weakest.*", F.col("phrase")[0].alias("key")).join(words.select("key", "lang"), "key"))
+    order = [F.desc("score"), F.desc("a")]
+    # phrases with equal figures are told apart by their spelling, so all of them are spelled out
+    leading = (kept.withColumn("rank", F.rank().over(Window.partitionBy("lang").orderBy(*order))).filter(F.col("rank") <= best)
+               .select("lang", "phrase", "a", "l", "r", "score", F.posexplode("phrase").alias("place", "key")))
+    spelled = (leading.join(words.select("key", "word"), "key").groupBy("lang", "phrase", "a", "l", "r", "score")
+               .agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("words"))
+               .withColumn("phrase", F.array_join("words.word", " ")))
+    return (spelled.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order, "phrase")))
+            .filter(F.col("rank") <= best).join(totals, "lang")
             .select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score"))

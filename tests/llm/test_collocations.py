@@ -59,6 +59,22 @@ def test_nothing_frequent(spark):
     assert mined(spark, [("a, a, b", "en")], 2, 10) == []
 
 
+def test_small_groups_and_few_common_words(spark, monkeypatch):
+    monkeypatch.setattr(co, "GROUP_WINDOWS", 500)
+    monkeypatch.setattr(co, "COMMON", 2)
+    rng = random.Random(5)
+    rows = [(" ".join(rng.choices("abcdefgh", range(8, 0, -1), k=60)) + ".", lang) for lang in ("en", "de") * 40]
+    assert mined(spark, rows, 20, 200) == brute_force(rows, 20, 200) != []
+
+
+def test_a_chunk_sends_each_part_one_row_of_counted_windows():
+    words = np.array([1, 2, 3, 4, 0, 5] + [1, 2, 0] * 50)
+    found = {row: part for part, columns in co.windows(words, 7, 0) for row in zip(*(c.tolist() for c in columns))}
+    assert sorted(found) == [(1, 2, 0, 0, 50), (1, 2, 3, 4, 1), (2, 3, 4, 0, 1), (3, 4, 0, 0, 1), (5, 1, 2, 0, 1)]
+    assert found[1, 2, 0, 0, 50] == found[1, 2, 3, 4, 1]
+    assert len(list(co.windows(words, 7, 0))) == len(set(found.values()))
+
+
 def test_packed_numbers_come_back():
     for values in ([], [0, 0], [3], [0, 255, 256], [2 ** 40, 1, 0]):
         assert co.unpack(co.pack(np.array(values, np.int64))).tolist() == values
