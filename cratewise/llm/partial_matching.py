@@ -6,9 +6,10 @@ byte that never followed them escapes to the next shorter context, which leaves
 longer one already ruled out (symbol exclusion). Escapes are estimated from how many continuations
 each context length has seen only once or twice.
 
-All contexts of the training part are kept, in a table that grows with the corpus. Texts are taken in
-chunks of about ``CHUNK_BYTES``; each chunk gets the values of its own distinct contexts and words by
-joins, so no task holds the whole model.
+All contexts of the training part are kept. Texts are taken in chunks of about ``CHUNK_BYTES``. A chunk
+sends its distinct contexts, packed and dealt by their last two bytes, to the groups that add up the
+counts of all chunks, and gets their values back; its words' counts come by a join. No task holds the
+whole model.
 
 The word counts also give a plain word model with add-one smoothing as a yardstick.
 """
@@ -24,11 +25,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cratewise.llm.collocations import pack, unpack
 from cratewise.llm.storage import materialise
 
 ORDER = 5  # with the byte that follows, a context fits into a 64-bit number
 CHUNK_BYTES = 32_000_000
-GROUP_GRAMS = 100_000
+PARTS = 512
+HELD_GRAMS = 1 << 22  # added up before more are unpacked
 TEXTS = 1000
 END = b"\n"
 LOG10 = np.log(10.0)
@@ -59,14 +62,41 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (b.slice(start, TEXTS) for b in batches for start in range(0, b.num_rows, TEXTS))
 
 
+def pack_texts(batch: pa.RecordBatch) -> bytes:
+    """Rows compressed together, as texts take most of the space that a chunk needs."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
 def _summed(keys: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     distinct, group = np.unique(np.concatenate(keys), return_inverse=True)
     return distinct, np.bincount(group, np.concatenate(times), len(distinct)).astype(np.int64)
 
 
+def pack_grams(gram: np.ndarray) -> bytes:
+    """Grams with their last bytes first: sorted like this, neighbours share most bytes."""
+    return pack((gram.byteswap().view(np.uint64) >> np.uint64(16)).view(np.int64))
+
+
+def unpack_grams(packed: bytes) -> np.ndarray:
+    return (unpack(packed) << 16).byteswap()
+
+
+def dealt(gram: np.ndarray, n: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
+    """Grams and their counts, packed in one piece for each part; a part has all that share the last two bytes of their contexts."""
+    part = (((gram >> 8) & 0xFFFF) * 0x9E3779B1 >> 16) % PARTS
+    order = np.lexsort((gram.byteswap().view(np.uint64), part))
+    part, gram, n = part[order], gram[order], n[order]
+    bounds = np.flatnonzero(np.diff(part, prepend=-1))
+    for start, end in zip(bounds, [*bounds[1:], len(part)]):
+        yield int(part[start]), pack_grams(gram[start:end]), pack(n[start:end])
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts with the number of their chunk, and after them the chunk's distinct grams and words,
-    each with its count in training texts."""
+    """The texts, packed, with the number of their chunk, and after them the chunk's distinct grams, packed by
+    part, and words, each with its count in training texts."""
     from pyspark import TaskContext
 
     chunk, size, keys, times, words = TaskContext.get().partitionId() << 33, 0, [], [], Counter()
@@ -78,16 +108,16 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           names=["chunk", *kinds])
 
     def counted() -> Iterator[pa.RecordBatch]:
-        gram, n = _summed(keys, times)
-        yield out(len(gram), gram=pa.array(gram), n=pa.array(n))
+        parts, packed, counts = zip(*dealt(*_summed(keys, times)))
+        yield out(len(parts), part=pa.array(parts, pa.int64()), grams=pa.array(packed, pa.binary()), counts=pa.array(counts, pa.binary()))
         yield out(len(words), word=pa.array(words.keys(), pa.binary()), n=pa.array(words.values(), pa.int64()))
 
     for batch in _slices(batches):
-        kinds = {"doc_id": batch.column("doc_id").type, "held_out": pa.bool_(), "text": pa.binary(),
-                 "gram": pa.int64(), "word": pa.binary(), "n": pa.int64()}
+        kinds = {"texts": pa.binary(), "part": pa.int64(), "grams": pa.binary(), "counts": pa.binary(), "word": pa.binary(), "n": pa.int64()}
         raw = batch.column("text").cast(pa.binary()).fill_null(b"")
         held = batch.column("held_out")
-        yield out(len(raw), doc_id=batch.column("doc_id"), held_out=held, text=raw)
+        rows = pa.RecordBatch.from_arrays([batch.column("doc_id"), held, raw], names=["doc_id", "held_out", "text"])
+        yield out(1, texts=pa.array([pack_texts(rows)], pa.binary()))
         texts = [tokens(t) for t in raw.to_pylist()]
         for learned in (True, False):
             some = [t for t, h in zip(texts, held.to_pylist()) if (h is False) == learned]
@@ -164,43 +194,66 @@ class Contexts:
         return out / LOG10
 
 
-def _values(table: pa.Table, short: list[tuple[np.ndarray, np.ndarray]], less: list[float]) -> pa.Table:
-    """Score grams, given all that share the last two bytes of their contexts, and the nodes with less context."""
-    gram, n = (table.column(c).to_numpy() for c in ("gram", "n"))
-    seen = n > 0
-    nodes = short + [_summed([cut(gram[seen], k)], [n[seen]]) for k in range(len(short), ORDER + 1)]
-    return pa.table({"gram": gram, "value": Contexts(nodes, less).score(gram)})
-
-
-def gram_values(counts: DataFrame) -> DataFrame:
-    """``(gram, value)``: log10 probabilities of all grams of a table ``(gram, n)``, learned from its counts."""
-    levels = F.explode(F.array(*(F.struct(F.lit(k).alias("k"), F.col("gram").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("node"))
-                                 for k in range(ORDER + 1))))
-    nodes = materialise(counts.filter("n > 0").select(levels.alias("at"), "n").groupBy("at.k", "at.node")
-                        .agg(F.sum("n").alias("n")), "nodes")
-    rare = {r["k"]: (r["one"], r["two"]) for r in nodes.groupBy("k").agg(
-        F.count_if(F.col("n") == 1).alias("one"), F.count_if(F.col("n") == 2).alias("two")).collect()}
-    less = [min(0.9, max(0.1, one / (one + 2 * two))) if one else 0.5
-            for one, two in (rare.get(k, (0, 0)) for k in range(ORDER + 1))]
+def _nodes(part: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Counts of a part's grams over all chunks, for each length of context."""
+    keys, times, held = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+    for grams_, counts in zip(part["grams"], part["counts"]):
+        gram, n = unpack_grams(grams_.as_py()), unpack(counts.as_py())
+        keys.append(gram[n > 0])
+        times.append(n[n > 0])
+        held += len(keys[-1])
+        if held >= HELD_GRAMS:
+            (gram, n), held = _summed(keys, times), 0
+            keys, times = [gram], [n]
+    nodes = [_summed(keys, times)]
+    for k in range(ORDER - 1, -1, -1):
+        gram, n = nodes[0]
+        nodes.insert(0, _summed([cut(gram, k)], [n]))
+    return nodes
+
+
+def _levels(part: pa.Table) -> pa.Table:
+    """The nodes with contexts of less than two bytes, which other parts have too; how many of the others were seen once or twice."""
+    nodes = _nodes(part)
+    rows = [(k, node, n, 0, 0) for k in range(2) for node, n in zip(*(c.tolist() for c in nodes[k]))]
+    rows += [(k, None, 0, int((nodes[k][1] == 1).sum()), int((nodes[k][1] == 2).sum())) for k in range(2, ORDER + 1)]
+    return pa.table([pa.array(c, pa.int64()) for c in zip(*rows)], names=["k", "node", "n", "one", "two"])
+
+
+def _values(part: pa.Table, short: list[tuple[np.ndarray, np.ndarray]], less: list[float]) -> pa.Table:
+    """The log10 probabilities of each chunk's grams."""
+    model = Contexts(short + _nodes(part)[len(short):], less)
+    values = [model.score(unpack_grams(packed.as_py())).tobytes() for packed in part["grams"]]
+    return pa.table([part["chunk"], part["grams"], pa.array(values, pa.binary())], names=["of", "grams", "scores"])
+
+
+def gram_values(packed: DataFrame) -> DataFrame:
+    """``(of, grams, scores)``: log10 probabilities of the grams of each chunk, learned from the counts of all.
+
+    ``packed`` has the columns ``(chunk, part, grams, counts)``.
+    """
+    levels = (packed.select("part", "grams", "counts").groupBy("part")
+              .applyInArrow(_levels, "k bigint, node bigint, n bigint, one bigint, two bigint")
+              .groupBy("k", "node").agg(*(F.sum(c).alias(c) for c in ("n", "one", "two"))))
     # pairs of bytes at most, at any size of the corpus
-    few = nodes.filter("k < 2").toArrow().to_pandas().sort_values("node")
+    few = levels.toArrow().to_pandas().sort_values(["k", "node"])
     short = [tuple(few.loc[few["k"] == k, c].to_numpy(np.int64) for c in ("node", "n")) for k in range(2)]
-    groups = 1 + counts.count() // GROUP_GRAMS
-    group = F.pmod(F.xxhash64(F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))), F.lit(groups))
-    return counts.groupBy(group.alias("group")).applyInArrow(
-        lambda table: _values(table, short, less), "gram bigint, value double")
+    rare = [((n == 1).sum(), (n == 2).sum()) for _, n in short]
+    rare += [tuple(few.loc[few["k"] == k, c].sum() for c in ("one", "two")) for k in range(2, ORDER + 1)]
+    less = [float(min(0.9, max(0.1, one / (one + 2 * two)))) if one else 0.5 for one, two in rare]
+    return packed.groupBy("part").applyInArrow(lambda part: _values(part, short, less), "of bigint, grams binary, scores binary")
 
 
 def _score(texts: pa.Table, known: pa.Table, places: float) -> pa.Table:
     """Score the texts of a chunk with the values of its grams and the counts of its words."""
-    is_gram = known.column("gram").is_valid()
-    of_grams, of_words = known.filter(is_gram), known.filter(known.column("word").is_valid())
-    index, values = pd.Index(of_grams.column("gram").to_numpy()), of_grams.column("value").to_numpy()
+    of_grams, of_words = known.filter(known.column("grams").is_valid()), known.filter(known.column("word").is_valid())
+    index = pd.Index(np.concatenate([unpack_grams(g.as_py()) for g in of_grams.column("grams")]))
+    values = np.concatenate([np.frombuffer(v.as_py()) for v in of_grams.column("scores")])
     at = {w: i for i, w in enumerate(of_words.column("word").to_pylist())}
-    seen = of_words.column("value").to_numpy()
+    seen = of_words.column("n").to_numpy()
     base = np.log10((seen + 1) / places)
     out = []
-    for batch in _slices(texts.to_batches()):
+    for batch in (b for packed in texts.column("texts") for b in pa.ipc.open_stream(packed.as_buffer())):
         words = [tokens(t) for t in batch.column("text").to_pylist()]
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         found, first = np.fromiter((at[w] for ws in words for w in ws), np.int64), np.cumsum(lengths) - lengths
@@ -223,19 +276,15 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     """
     kind = docs.schema[doc_id].dataType.simpleString()
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), held_out.alias("held_out"))
-    parts = materialise(rows.mapInArrow(_chunks, f"chunk bigint, doc_id {kind}, held_out boolean, text binary, "
-                                                 "gram bigint, word binary, n bigint"), "chunks")
-    by_gram, by_word = parts.filter("gram is not null"), parts.filter("word is not null")
-    grams_ = materialise(by_gram.groupBy("gram").agg(F.sum("n").alias("n")), "grams")
+    parts = materialise(rows.mapInArrow(_chunks, "chunk bigint, texts binary, part bigint, grams binary, counts binary, word binary, n bigint"), "chunks")
+    by_word = parts.filter("word is not null")
     words = materialise(by_word.groupBy("word").agg(F.sum("n").alias("n")), "words")
     sizes = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count_if(F.col("n") > 0).alias("kinds")).first()
-    known = (by_gram.select("chunk", "gram").join(gram_values(grams_), "gram")
-             .select(F.col("chunk").alias("of"), "gram", F.lit(None).cast("binary").alias("word"), "value")
-             .unionByName(by_word.select("chunk", "word").join(words, "word")
-                          .select(F.col("chunk").alias("of"), F.lit(None).cast("bigint").alias("gram"), "word",
-                                  F.col("n").cast("double").alias("value"))))
+    known = (gram_values(parts.filter("grams is not null").select("chunk", "part", "grams", "counts"))
+             .unionByName(by_word.select("chunk", "word").join(words, "word").select(F.col("chunk").alias("of"), "word", "n"),
+                          allowMissingColumns=True))
     places = float(sizes["total"] + sizes["kinds"] + 1)
-    scored = (parts.filter("text is not null").select("chunk", "doc_id", "held_out", "text").groupBy("chunk")
+    scored = (parts.filter("texts is not null").select("chunk", "texts").groupBy("chunk")
               .cogroup(known.groupBy("of"))
               .applyInArrow(lambda texts, of_chunk: _score(texts, of_chunk, places),
                             f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"))

@@ -169,6 +169,17 @@ def test_scores_depend_on_the_order_of_words(spark):
     assert found[100] > found[101] + 5
 
 
+def test_grams_travel_packed():
+    text = "The cat sat on the mat, and a cat with a hat sat by Zo\u00eb. ".encode() * 3
+    gram, n = np.unique(partial_matching.grams([partial_matching.tokens(text)])[0], return_counts=True)
+    pieces = list(partial_matching.dealt(gram, n))
+    back = {g: c for _, grams, counts in pieces
+            for g, c in zip(partial_matching.unpack_grams(grams).tolist(), partial_matching.unpack(counts).tolist())}
+    assert back == dict(zip(gram.tolist(), n.tolist()))
+    ends = [{g >> 8 & 0xFFFF for g in partial_matching.unpack_grams(grams).tolist()} for _, grams, _ in pieces]
+    assert sum(map(len, ends)) == len(set().union(*ends))
+
+
 def test_what_may_follow_a_context_adds_up_to_one():
     texts = [partial_matching.tokens(t) for t in (b"the cat sat on the mat", b"a cat and a hat", b"")]
     gram = partial_matching.grams(texts)[0]
